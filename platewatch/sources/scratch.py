@@ -1,0 +1,37 @@
+"""Intermediate results in the shared folder that `spark.checkpoint.dir` names.
+
+What is kept there outlives any executor, so losing one never repeats finished work.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the session's shared folder."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and return them as a table with no lineage.
+
+    Unlike a checkpoint, a written table tells Spark its true size, which join planning relies
+    on, and later readers can skip columns.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="platewatch-"))
+    return context.getCheckpointDir()
