@@ -38,7 +38,8 @@ def upsert_regional_statistics(
     staged: DataFrame, store: Store, batch: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Add a delivery's valid rows to the counts per region, leaving other regions as they are."""
-    if not store.find(batch):
+    label = f"regional_statistics-{batch}"
+    if not store.find(label):
         accepted, _ = validate_reports(staged)
         delivered = region_counts(accepted).withColumnRenamed("report_count", "added")
         added, count = F.col("added"), F.col("report_count")
@@ -49,7 +50,7 @@ def upsert_regional_statistics(
             F.coalesce(F.zeroifnull(count) + added, count).alias("report_count"),
             updated.alias("last_updated"),
         )
-        store.replace("regional_statistics", merged, batch)
+        store.replace("regional_statistics", merged, label)
     return read_regional_statistics(store)
 
 
@@ -67,7 +68,8 @@ def rebuild_monthly_counts(reports: DataFrame, store: Store) -> DataFrame:
 
 def merge_monthly_counts(new_reports: DataFrame, store: Store, batch: str) -> DataFrame:
     """Add newly loaded reports to the counts of their months, however old those are."""
-    if not store.find(batch):
+    label = f"monthly_counts-{batch}"
+    if not store.find(label):
         stored = read_monthly_counts(store).withColumn("added", F.lit(0))
         added = monthly_counts(new_reports).withColumn("added", F.col("report_count"))
         merged = (
@@ -75,12 +77,13 @@ def merge_monthly_counts(new_reports: DataFrame, store: Store, batch: str) -> Da
             .groupBy("report_month", "region_code")
             .agg(F.sum("report_count").alias("report_count"), F.sum("added").alias("added"))
         )
-        store.replace("monthly_counts", merged, batch)
+        store.replace("monthly_counts", merged, label)
     return read_monthly_counts(store)
 
 
 def append_daily_sketches(new_reports: DataFrame, store: Store, batch: str) -> DataFrame:
     """Store one sketch per day of the new reports. Sketches of one day merge when they are read."""
-    if not store.find(batch):
-        store.append("daily_sketches", daily_sketches(new_reports), batch)
+    label = f"daily_sketches-{batch}"
+    if not store.find(label):
+        store.append("daily_sketches", daily_sketches(new_reports), label)
     return store.read("daily_sketches", DAILY_SKETCHES)

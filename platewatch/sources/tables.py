@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from platewatch import schemas
 from platewatch.operators.lookups import find_reports
 from platewatch.schemas import FIRST_PAGE, LAST_PAGE
+from platewatch.sources.page_files import read_page_files
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "reports": schemas.REPORTS,
     "feed_pages": schemas.FEED_PAGES,
     "crawl_runs": schemas.CRAWL_RUNS,
@@ -28,14 +29,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset folder."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_pages(
-    spark: SparkSession, path: str, start_page: int = FIRST_PAGE, end_page: int = LAST_PAGE
+    spark: SparkSession,
+    path: str,
+    start_page: int = FIRST_PAGE,
+    end_page: int = LAST_PAGE,
+    source_format: str = "parquet",
 ) -> DataFrame:
-    """The downloaded pages of an inclusive page range. Null `html` marks a failed fetch."""
-    pages = spark.read.schema(schemas.FEED_PAGES).parquet(path)
+    """The downloaded pages of an inclusive range, from a `parquet` table or from `html` files.
+
+    Null `html` marks a failed fetch.
+    """
+    if source_format == "html":
+        return read_page_files(spark, path, start_page, end_page)
+    pages = spark.read.format(source_format).schema(schemas.FEED_PAGES).load(path)
     return pages.where(F.col("page_num").between(start_page, end_page))
 
 
