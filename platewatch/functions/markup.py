@@ -8,16 +8,18 @@ import re
 import sys
 from collections import defaultdict
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 # The elements that may hold a record, and those that HTML never lets hold anything.
 _RECORD_TAGS = frozenset({"div", "p", "span"})
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _ASCII_SPACE = " \t\n\f\r"
 
 # Every branch may run to the end of the page, so no input makes the scan quadratic.
@@ -32,15 +34,38 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _RECORD_TAG = re.compile(r"<(?:div|p|span)[\s/>]", re.IGNORECASE)
+_CONTEXT_TAG = re.compile(r"<(?:pre|textarea|template)", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 
-def _decode(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # Python won't convert thousands of digits; eight are enough to be out of range.
-        return unescape(_LONG_NUMBER.sub(r"\1", text))
+def _split(markup: str) -> tuple[list[str], list[str], list[str | None]]:
+    """The text nodes, and between each two of them a piece of markup and its tag name, if any."""
+    pieces = _MARKUP.split(markup)
+    nodes, sources, tags = pieces[::4], pieces[1::4], pieces[3::4]
+    if tags and tags[-1] and not sources[-1].endswith(">"):
+        # A tag that the end of the page cuts off is text.
+        nodes[-2:] = [nodes[-2] + sources.pop()]
+        tags.pop()
+    return nodes, sources, tags
+
+
+def _node_text(node: str, verbatim: bool = False) -> str:
+    if "&" in node:
+        try:
+            node = unescape(node)
+        except ValueError:
+            # Python won't convert thousands of digits; eight are enough to be out of range.
+            node = unescape(_LONG_NUMBER.sub(r"\1", node))
+    if verbatim or not node or node.strip(_ASCII_SPACE):
+        return node
+    return "\n" if "\n" in node else " "
+
+
+def read_text(markup: str) -> str:
+    """The visible text alone. On most pages nesting doesn't affect it, which halves the work."""
+    if _CONTEXT_TAG.search(markup):
+        return read_markup(markup)[0]
+    return "".join(map(_node_text, filter(None, _split(markup)[0])))
 
 
 def read_markup(markup: str) -> tuple[str, list[str]]:
@@ -55,15 +80,9 @@ def read_markup(markup: str) -> tuple[str, list[str]]:
     chain, sole_text = 1, None
 
     # The end of the page acts as the end tag of a nameless element that holds everything.
-    pieces = iter(_MARKUP.split(markup) + ["</>", None, "/"])
-    for text, source, _, tag in zip(pieces, pieces, pieces, pieces):
-        if tag and source[-1] != ">":
-            text, tag = text + source, "/"
+    for text, source, tag in zip_longest(*_split(markup), fillvalue="/"):
         if text and not open_count["template"]:
-            if "&" in text:
-                text = _decode(text)
-            if not (text.strip(_ASCII_SPACE) or open_count["pre"] or open_count["textarea"]):
-                text = "\n" if "\n" in text else " "
+            text = _node_text(text, open_count["pre"] + open_count["textarea"] > 0)
             visible.append(text)
             if sole_text is not None:
                 chain = len(stack)
@@ -91,34 +110,28 @@ def read_markup(markup: str) -> tuple[str, list[str]]:
     return "".join(visible), elements
 
 
-def _parse_batch(pages: pa.Array) -> pa.Array:
-    parsed = []
-    for html in pages.to_pylist():
-        if html is None:
-            parsed.append((None, [], []))
-            continue
-        text, elements = read_markup(html)
-        escaped = read_markup(text)[1] if _RECORD_TAG.search(text) else []
-        parsed.append((text, elements, escaped))
-    texts = pa.list_(pa.string())
-    fields = {"text": pa.string(), "elements": texts, "escaped_elements": texts}
-    return pa.array(parsed, pa.struct(fields))
+def _parse(html: str | None, with_elements: bool) -> tuple:
+    if html is None:
+        return None, [], []
+    text, elements = read_markup(html) if with_elements else (read_text(html), None)
+    return text, elements, read_markup(text)[1] if _RECORD_TAG.search(text) else []
 
 
-def parse_page(html: Column) -> Column:
+def parse_page(html: Column, with_elements: bool = False) -> Column:
     """A struct that describes the page; no content makes it fail.
 
     * `text`: the page without markup, with entities decoded; null for null html.
-    * `elements`: the texts of the div, p and span elements that hold just one text node.
+    * `elements`, if asked for: the texts of the div, p and span elements with one text node.
     * `escaped_elements`: the same, found by reading `text` as markup once more.
     """
-    result = (
-        StructType()
-        .add("text", StringType())
-        .add("elements", ArrayType(StringType()))
-        .add("escaped_elements", ArrayType(StringType()))
-    )
-    return F.arrow_udf(_parse_batch, result)(F.make_valid_utf8(html))
+    texts = pa.list_(pa.string())
+    result = pa.struct({"text": pa.string(), "elements": texts, "escaped_elements": texts})
+
+    @F.arrow_udf("text string, elements array<string>, escaped_elements array<string>")
+    def parse_pages(pages: pa.Array) -> pa.Array:
+        return pa.array([_parse(page, with_elements) for page in pages.to_pylist()], result)
+
+    return parse_pages(F.make_valid_utf8(html))
 
 
 # The functions travel with their tasks, so executors don't need this package installed.

@@ -8,8 +8,8 @@ from platewatch.functions.text import SPACE
 UNKNOWN_REGION = "UNK"
 
 # A plate in running text. Before a record's delimiter the prefix may be shorter or longer.
-PLATE = rf"[A-Z]{{2,3}}{SPACE}*[0-9]{{1,5}}[A-Z]*"
-DELIMITED_PLATE = rf"[A-Z]{{1,4}}{SPACE}*[0-9]{{1,5}}[A-Z]*"
+PLATE = rf"[A-Z]{{2,3}}+{SPACE}*+[0-9]{{1,5}}+[A-Z]*+"
+DELIMITED_PLATE = rf"[A-Z]{{1,4}}+{SPACE}*+[0-9]{{1,5}}+[A-Z]*+"
 
 
 def region_of(plate: Column) -> Column:
@@ -20,7 +20,7 @@ def region_of(plate: Column) -> Column:
 
 def vehicle_of(plate: Column) -> Column:
     """What all spellings of a plate share: its ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(plate, "[^A-Za-z0-9]+", ""))
+    return F.upper(F.regexp_replace(plate, r"\P{Alnum}", ""))
 
 
 def plates_in(text: Column) -> Column:

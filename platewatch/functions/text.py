@@ -7,7 +7,7 @@ spaces and separators. Here white space is Unicode's plus U+001C to U+001F.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 

@@ -15,6 +15,11 @@ from platewatch.sources.scratch import materialize
 VOCABULARY_SIZE = 20_000
 WORDS_PER_THEME = 8
 
+# Online training makes this many updates. Their batches add up to the whole table, or to several
+# times a small one.
+_UPDATES = 20
+_MIN_BATCH = 4000
+
 
 @dataclass(frozen=True)
 class Themes:
@@ -42,11 +47,12 @@ def discover_themes(
             "id", "region_code", F.array_distinct(words(F.col("comment_text"))).alias("words")
         )
     )
+    total = comments.count()
     frequent = (
         comments.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count").between(min_comments, comments.count() * max_share))
+        .where(F.col("count").between(min_comments, total * max_share))
         .orderBy(F.desc("count"), "word")
     )
     vocabulary = [row.word for row in frequent.take(VOCABULARY_SIZE)]
@@ -61,8 +67,8 @@ def discover_themes(
     learner = LDA(
         k=themes,
         seed=seed,
-        maxIter=20,
-        subsamplingRate=0.1,
+        maxIter=_UPDATES,
+        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_BATCH / total)),
         learningOffset=2.0,
         optimizeDocConcentration=False,
     )

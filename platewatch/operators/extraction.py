@@ -41,7 +41,8 @@ def extract_nearby(pages: DataFrame) -> DataFrame:
 
 def extract_elements(pages: DataFrame) -> DataFrame:
     """A record for each div, p or span of the html whose only text holds a plate and a time."""
-    return _record_rows(_parsed(pages), element_records(F.col("_page.elements")), "words")
+    parsed = _parsed(pages, with_elements=True)
+    return _record_rows(parsed, element_records(F.col("_page.elements")), "words")
 
 
 def extract_comments(
@@ -66,7 +67,8 @@ def extract_comments(
         .otherwise(F.col("_elements"))
     )
     mode = F.when(strategy == DELIMITED, "space").otherwise("words")
-    return _record_rows(_tried_in_order(pages, element_source), records, mode, keep_empty)
+    parsed = _parsed(pages, with_elements=element_source == "html")
+    return _record_rows(_tried_in_order(parsed, element_source), records, mode, keep_empty)
 
 
 def recover_empty_pages(pages: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def recover_empty_pages(pages: DataFrame) -> DataFrame:
     empty = F.col("strategy").isNull()
     by_elements = F.col("method") == "elements"
     tried = (
-        _tried_in_order(pages, "text")
+        _tried_in_order(_parsed(pages, with_elements=True), "text")
         .withColumn("_elements", F.when(empty, element_records(F.col("_page.elements"))))
         .withColumn("method", F.when(_any("_elements"), "elements").otherwise("other_dates"))
     )
@@ -117,15 +119,15 @@ def strategy_yield(pages: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_page", parse_page(F.col("html")))
+def _parsed(pages: DataFrame, with_elements: bool = False) -> DataFrame:
+    return pages.withColumn("_page", parse_page(F.col("html"), with_elements))
 
 
 def _any(records: str) -> Column:
     return F.array_size(records) > 0
 
 
-def _tried_in_order(pages: DataFrame, element_source: str) -> DataFrame:
+def _tried_in_order(parsed: DataFrame, element_source: str) -> DataFrame:
     """Run each strategy only on the pages where the earlier ones found nothing."""
     text, elements = F.col("_page.text"), F.col(_ELEMENT_SOURCES[element_source])
     strategy = (
@@ -134,8 +136,7 @@ def _tried_in_order(pages: DataFrame, element_source: str) -> DataFrame:
         .when(_any("_elements"), ELEMENTS)
     )
     return (
-        _parsed(pages)
-        .withColumn("_delimited", delimited_records(text))
+        parsed.withColumn("_delimited", delimited_records(text))
         .withColumn("_nearby", F.when(~_any("_delimited"), nearby_records(text)))
         .withColumn("_elements", F.when(~_any("_nearby"), element_records(elements)))
         .withColumn("strategy", strategy)

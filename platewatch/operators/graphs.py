@@ -4,6 +4,8 @@ The algorithms repeat joins and aggregations until nothing changes. Each pass is
 shared folder, which keeps plans short and lets a lost executor cost one pass at most.
 """
 
+from itertools import cycle, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,12 @@ from platewatch.operators.skew import crowded_keys, rows_per_key, salted_join
 from platewatch.operators.vehicles import mention_links
 from platewatch.sources.scratch import materialize
 
-# Steps that are chained into one plan between two writes.
-_STEPS_PER_PASS = 6
+# The most steps that are chained into one plan between two writes. Early passes are shorter,
+# because they shrink the tables that all later steps read.
+_MAX_STEPS = 8
+
+# The two kinds of ring member, each with its opposite.
+_SIDES = {"author": "plate", "plate": "author"}
 
 
 def mention_groups(reports: DataFrame) -> DataFrame:
@@ -37,31 +43,30 @@ def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
     Dropping a weak plate weakens its authors and so on, so the two sides are pruned in turns.
     """
     named = reports.where(is_named(F.col("author_name")))
-    pairs = named.select(F.col("author_name").alias("author"), F.col("license_plate").alias("plate"))
-    links = materialize(pairs.distinct())
-    crowded = {side: crowded_keys(links, side) for side in links.columns}
-    opposite = {"author": "plate", "plate": "author"}
+    links = materialize(named.select("author_name", "license_plate").toDF(*_SIDES).distinct())
+    crowded = {side: crowded_keys(links, side) for side in _SIDES}
 
     def degrees(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(side).agg(F.count("*").alias("links"))
 
-    size_before, size = None, links.count()
-    while size != size_before:
+    def of_strong(rows: DataFrame, side: str, judged_by: DataFrame) -> DataFrame:
+        strong = degrees(judged_by, side).where(F.col("links") >= min_links).select(side)
+        return salted_join(rows, strong, side, crowded[side], _SIDES[side], "left_semi")
+
+    size, steps = links.count(), 2
+    while True:
+        # Each step filters `links` afresh, so the plan grows by one join and doesn't double.
         kept = links
-        for side in ("plate", "author") * (_STEPS_PER_PASS // 2):
-            strong = degrees(kept, side).where(F.col("links") >= min_links).select(side)
-            kept = salted_join(links, strong, side, crowded[side], opposite[side], "left_semi")
-        # The last step vouches for the authors, and the first step of a pass for the plates.
-        strong = degrees(kept, "plate").where(F.col("links") >= min_links).select("plate")
-        kept = salted_join(kept, strong, "plate", crowded["plate"], "author", "left_semi")
-        links = materialize(kept)
+        for side in islice(cycle(("plate", "author")), steps - 1):
+            kept = of_strong(links, side, judged_by=kept)
+        links = materialize(of_strong(kept, "author", judged_by=kept))
         size_before, size = size, links.count()
+        if size == size_before:
+            break
+        steps = min(2 * steps, _MAX_STEPS)
 
-    authors, plates = (
-        degrees(links, side).select(F.lit(side).alias("member_type"), F.col(side).alias("member"), "links")
-        for side in ("author", "plate")
-    )
-    return authors.unionByName(plates)
+    authors, plates = (degrees(links, side).select(F.lit(side), "*") for side in _SIDES)
+    return authors.union(plates).toDF("member_type", "member", "links")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -108,10 +113,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0008) -> DataFrame:
     """For distinct edges from `source` to `target`: each `vertex`, its `in_degree` and `score`.
 
-    Restarts and dead ends both spread score evenly, so the scores are proportional to the
-    solution of `mass = 1 + damping * inflow`, which needs no global sum per step. If a step
-    changes no mass by more than e, every mass is within a share e of its limit. So every score,
-    the smallest too, ends up within `tolerance` of its own limit.
+    Restarts and dead ends both spread score evenly, so they only scale the result. Each vertex
+    starts with one unit and keeps passing on `damping` of what it last received; its score is
+    proportional to all it has ever held. Vertices that receive nothing more drop out of the joins.
+
+    Once no vertex receives more than e, every total is within a share e of its limit. So every
+    score, the smallest too, ends up within `tolerance` of its own limit.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
@@ -123,31 +130,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0008
         .agg(F.sum("is_target").alias("in_degree"))
     )
     weighted = salted_join(edges, edges.groupBy("source").count(), "source", crowded, "target")
-    # A weightless loop keeps each vertex in play and hands it its previous mass.
+    # A weightless loop carries each vertex's gains from one step to the next.
     flows = materialize(
         weighted.select("source", "target", (damping / F.col("count")).alias("weight")).union(
             vertices.select("vertex", "vertex", F.lit(0.0))
         )
     )
 
-    mass, weight = F.col("mass"), F.col("weight")
-    state = flows.where(weight == 0).select("source", F.lit(1.0).alias("mass"))
-    change = 1.0
-    while change > tolerance / (2 + tolerance):
-        for _ in range(_STEPS_PER_PASS):
+    received, weight = F.col("received"), F.col("weight")
+    active = flows.where(weight == 0).select("source", F.lit(1.0).alias("received"))
+    gains, steps = active.toDF("source", "gained"), 2
+    while True:
+        state = active.withColumn("gained", F.lit(0.0))
+        for _ in range(steps):
+            gained = F.when(weight == 0, F.col("gained")).otherwise(received * weight)
             state = (
                 salted_join(flows, state, "source", crowded, "target")
                 .groupBy(F.col("target").alias("source"))
-                .agg(
-                    (1 + F.sum(mass * weight)).alias("mass"),
-                    F.sum(F.when(weight == 0, mass)).alias("previous"),
-                )
+                .agg(F.sum(received * weight).alias("received"), F.sum(gained).alias("gained"))
             )
         state = materialize(state)
-        change = state.agg(F.max(F.abs(mass - F.col("previous")))).first()[0] or 0.0
-
-    score = (mass / grand_total(state, "mass")).alias("score")
-    return vertices.join(state.select(F.col("source").alias("vertex"), score), "vertex")
+        gains = gains.union(state.select("source", "gained"))
+        if state.where(received > tolerance).isEmpty():
+            break
+        active = state.where(received > 0).drop("gained")
+        if steps < _MAX_STEPS:
+            flows = materialize(salted_join(flows, active, "source", crowded, "target", "left_semi"))
+            steps *= 2
+
+    totals = gains.groupBy(F.col("source").alias("vertex")).agg(F.sum("gained").alias("total"))
+    score = (F.col("total") / grand_total(totals, "total")).alias("score")
+    return vertices.join(totals.select("vertex", score), "vertex")
 
 
 def _mention_edges(reports: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.times import seconds_between
-from platewatch.operators.skew import MAX_PIECES, crowded_keys, with_preceding
+from platewatch.operators.skew import split_by_crowding, with_preceding
 from platewatch.sources.scratch import materialize
 
 # A report stops being recent one microsecond after it is thirty days old.
@@ -20,14 +20,7 @@ def plate_history(reports: DataFrame) -> DataFrame:
     ranges of time and id, which splits even a flood of copies with one and the same time.
     """
     rows = reports.select("id", "license_plate", "report_date")
-    crowded = crowded_keys(rows, "license_plate")
-    if crowded is None:
-        history = _whole_plates(rows)
-    else:
-        ordinary = _whole_plates(rows.join(crowded, "license_plate", "left_anti"))
-        blocks = crowded.agg(F.sum("pieces")).first()[0]
-        split = _split_plates(rows.join(crowded, "license_plate", "left_semi"), blocks)
-        history = ordinary.unionByName(split.select(ordinary.columns))
+    history = split_by_crowding(rows, "license_plate", _whole_plates, _split_plates)
     return history.select(
         *rows.columns,
         "report_no",
@@ -54,7 +47,7 @@ def _whole_plates(rows: DataFrame) -> DataFrame:
     )
 
 
-def _split_plates(rows: DataFrame, blocks: int) -> DataFrame:
+def _split_plates(rows: DataFrame) -> DataFrame:
     """Put each change of the 30-day count on a timeline with the reports, and sum along it."""
     time, count, is_report = F.col("report_date"), F.col("count"), F.col("id").isNotNull()
     arrival = F.struct(time.alias("report_date"), count.alias("change"))
@@ -66,7 +59,7 @@ def _split_plates(rows: DataFrame, blocks: int) -> DataFrame:
     order = ["report_date", "id"]
     timeline = materialize(
         rows.unionByName(changes, allowMissingColumns=True)
-        .repartitionByRange(min(blocks, MAX_PIECES), "license_plate", *order)
+        .repartitionByRange("license_plate", *order)
         .withColumn("block", F.spark_partition_id())
     )
     summed = with_preceding(

@@ -1,6 +1,6 @@
 """Joins and running values that hold up when one key has a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,21 @@ def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
 
 
+def split_by_crowding(
+    rows: DataFrame,
+    key: str,
+    for_ordinary: Callable[[DataFrame], DataFrame],
+    for_crowded: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute one result in two ways: a cheap one with a task per key, and one for crowded keys."""
+    crowded = crowded_keys(rows, key)
+    if crowded is None:
+        return for_ordinary(rows)
+    ordinary = for_ordinary(rows.join(crowded, key, "left_anti"))
+    split = for_crowded(rows.join(crowded, key, "left_semi"))
+    return ordinary.unionByName(split.select(ordinary.columns))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,6 +1,6 @@
 """Vehicles behind the plates: spellings, typing errors and mentions in comments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.measures import leader
@@ -12,7 +12,7 @@ from platewatch.sources.scratch import materialize
 def with_vehicle(rows: DataFrame) -> DataFrame:
     """Add `vehicle`, leaving out the rows whose plate has no ASCII letter or digit."""
     plate = F.col("license_plate")
-    return rows.where(plate.rlike("[A-Za-z0-9]")).withColumn("vehicle", vehicle_of(plate))
+    return rows.where(plate.rlike(r"\p{Alnum}")).withColumn("vehicle", vehicle_of(plate))
 
 
 def vehicle_counts(reports: DataFrame) -> DataFrame:
@@ -38,23 +38,32 @@ def vehicle_spellings(reports: DataFrame) -> DataFrame:
 def plate_typo_candidates(reports: DataFrame, factor: int = 5) -> DataFrame:
     """For each vehicle, the most reported one that is one edit away and `factor` times as common.
 
-    Two vehicles are one edit apart exactly if they fit a common pattern such as `QA7?7`, where
-    `?` is one character or none. Only each pattern's most reported vehicle can win, so every
-    vehicle meets at most one other per pattern and no candidate is missed.
+    A common vehicle lists what it can be mistyped as: itself with one character left out, or with
+    `?` for one that was changed or added. Only the most reported vehicle behind such a pattern
+    can win, so each vehicle meets at most one other per pattern and no candidate is missed.
     """
     if factor < 2:
         raise ValueError("factor must be at least 2")
     vehicles = materialize(vehicle_counts(reports))
+    vehicle, cut = F.col("vehicle"), F.col("cut")
+    cuts = vehicles.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(vehicle))))
+
+    def edited(new: str, removed: int) -> Column:
+        return F.overlay(vehicle, F.lit(new), cut + 1, removed)
+
+    mistakes = F.array(edited("", 1), edited("?", 1), edited("?", 0))
     favourites = (
-        _with_patterns(vehicles.where(F.col("report_count") >= factor))
+        cuts.where(F.col("report_count") >= factor)
+        .withColumn("pattern", F.explode(mistakes))
         .groupBy("pattern")
         .agg(
             leader("vehicle", "report_count").alias("likely_vehicle"),
             F.max("report_count").alias("likely_count"),
         )
     )
+    fitting = F.when(cut < F.length(vehicle), edited("?", 1)).otherwise(vehicle)
     return (
-        _with_patterns(vehicles)
+        cuts.withColumn("pattern", fitting)
         .join(materialize(favourites), "pattern")
         .where(F.col("likely_count") >= F.col("report_count") * factor)
         .groupBy("vehicle", "report_count")
@@ -82,13 +91,4 @@ def plate_mentions(reports: DataFrame) -> DataFrame:
     links = materialize(mention_links(reports))
     counts = vehicle_counts(reports).toDF(key, "mentioned_reports")
     joined = salted_join(links, counts, key, crowded_keys(links, key), "vehicle", "left")
-    return joined.select(*links.columns, F.zeroifnull("mentioned_reports").alias("mentioned_reports"))
-
-
-def _with_patterns(vehicles: DataFrame) -> DataFrame:
-    """One row per way to put `?` between two characters (even slots) or in place of one (odd)."""
-    vehicle, slot = F.col("vehicle"), F.col("slot")
-    head = F.left(vehicle, F.shiftright(slot, 1))
-    tail = F.substr(vehicle, F.shiftright(slot + 1, 1) + 1)
-    slots = F.explode(F.sequence(F.lit(0), F.length(vehicle) * 2))
-    return vehicles.withColumn("slot", slots).withColumn("pattern", F.concat(head, F.lit("?"), tail))
+    return joined.select(*links.columns, "mentioned_reports").fillna({"mentioned_reports": 0})

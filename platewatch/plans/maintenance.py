@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from platewatch import schemas
 from platewatch.functions.plates import region_of
-from platewatch.functions.times import month_of
 from platewatch.operators.quality import distinct_reports
 from platewatch.sources.report_store import ReportStore
 from platewatch.sources.scratch import materialize
-from platewatch.sources.store import Store
 
 
 def write_deduplicated(reports: DataFrame, store: ReportStore) -> DataFrame:
     """Replace the store's report table with one row per distinct report, and return it."""
-    store.replace("reports", distinct_reports(reports))
+    store.rewrite(distinct_reports(reports))
     return store.reports().select(*schemas.REPORT_COLUMNS, "copies")
 
 
@@ -30,25 +28,18 @@ def repair_region_codes(store: ReportStore) -> DataFrame:
     )
     wrong = materialize(wrong)
     if not wrong.isEmpty():
-        store.replace("reports", before.withColumn("region_code", right_code))
+        store.rewrite(before.withColumn("region_code", right_code))
     repaired = store.reports().join(wrong, "id")
     return repaired.select("id", "license_plate", "old_region_code", "region_code")
 
 
-def write_by_month(reports: DataFrame, store: Store) -> DataFrame:
+def write_by_month(reports: DataFrame, store: ReportStore) -> DataFrame:
     """Replace the store's report table with one that has a folder per month, and return it.
 
-    Date filters then skip folders. Within a file, rows are sorted by region and plate, so those
-    filters skip row groups. Rebalancing splits large months and merges small ones.
+    Given the store's own reports, this also compacts the small files that many loads leave.
     """
-    arranged = (
-        reports.withColumn("report_month", month_of("report_date"))
-        .hint("rebalance", "report_month")
-        .sortWithinPartitions("report_month", "region_code", "license_plate")
-    )
-    with store.commit("replace") as commit:
-        arranged.write.partitionBy("report_month").parquet(commit.table_folder("reports"))
-    return store.read("reports", f"{schemas.REPORTS}, report_month date")
+    store.rewrite(reports, by_month=True)
+    return store.reports()
 
 
 def month_inventory(by_month: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from platewatch.functions.text import SPACE
 from platewatch.sources.report_store import ReportStore
 from platewatch.sources.scratch import scratch_folder
 from platewatch.sources.tables import read_table
@@ -12,6 +11,7 @@ from platewatch.sources.tables import read_table
 AS_OF = datetime(2024, 1, 29, 12)
 
 NOW = f"TIMESTAMP '{AS_OF}'"
+SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 NAMED_AUTHOR = "author_name NOT IN ('', 'Anonymous', 'Anonim')"
 REJECT_REASON = """CASE
     WHEN license_plate IS NULL THEN 'null_license_plate'
@@ -28,7 +28,7 @@ END"""
 def copy_of_reports(spark: SparkSession, data_dir: str) -> ReportStore:
     """A new store that holds the dataset's reports, for jobs that change the table."""
     store = ReportStore(spark, scratch_folder(spark, "reports"))
-    store.replace("reports", read_table(spark, data_dir, "reports"))
+    store.rewrite(read_table(spark, data_dir, "reports"))
     return store
 
 

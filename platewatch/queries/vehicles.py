@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.plates import PLATE
 from platewatch.operators import graphs, vehicles
-from platewatch.queries.common import sql_vehicle
+from platewatch.queries.common import SPACE, sql_vehicle
 from platewatch.sources.tables import read_table
 
+_PLATE = f"[A-Z]{{2,3}}{SPACE}*[0-9]{{1,5}}[A-Z]*"
 _WITH_VEHICLE = f"""
     SELECT *, {sql_vehicle("license_plate")} AS vehicle FROM reports WHERE vehicle <> ''
 """
@@ -49,7 +49,8 @@ def plate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 PLATE_MENTIONS_SQL = f"""
 WITH known AS ({_WITH_VEHICLE}), named AS (
     SELECT id, vehicle, report_date,
-           {sql_vehicle(f"unnest(regexp_extract_all(comment_text, '{PLATE}'))")} AS mentioned_vehicle
+           {sql_vehicle(f"unnest(regexp_extract_all(comment_text, '{_PLATE}'))")}
+               AS mentioned_vehicle
     FROM known
 )
 SELECT vehicle, mentioned_vehicle, count(DISTINCT id) AS mentions, min(report_date) AS first_mention,

@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch import schemas
-from platewatch.functions.times import wall_clock
+from platewatch.functions.times import month_of, wall_clock
 from platewatch.operators.cleaning import with_reject_reason
 from platewatch.sources.store import Commit, Store
 
@@ -45,8 +46,8 @@ class ReportStore(Store):
     """A store whose loads commit reports, rejected rows and progress together."""
 
     def reports(self) -> DataFrame:
-        """The report table, followed by the columns that say where each row came from."""
-        return self.read("reports", _REPORTS)
+        """The report table, followed by where each row came from and by its `report_month`."""
+        return reduce(DataFrame.unionByName, map(_with_month, self._parts("reports", _REPORTS)))
 
     def quarantine(self) -> DataFrame:
         """The rows that broke a constraint, with their `reject_reason`."""
@@ -87,6 +88,26 @@ class ReportStore(Store):
         log.info("%s: %s, %d errors", self.path, summary, summary.errors)
         return summary
 
+    def rewrite(self, reports: DataFrame, by_month: bool | None = None) -> None:
+        """Replace the report table, by default in the layout that it has.
+
+        With a folder per month, date filters skip folders, and as each file is sorted by region
+        and plate, those filters skip row groups. Rebalancing splits large months over several
+        tasks. Loads append without any of this, since it takes a shuffle.
+        """
+        if by_month is None:
+            by_month = "report_month" in self._parts("reports", _REPORTS)[0].columns
+        writer = reports.drop("report_month").write
+        if by_month:
+            writer = (
+                _with_month(reports)
+                .hint("rebalance", "report_month")
+                .sortWithinPartitions("report_month", "region_code", "license_plate")
+                .write.partitionBy("report_month")
+            )
+        with self.commit("replace") as commit:
+            writer.parquet(commit.table_folder("reports"))
+
     def _highest_id(self) -> int:
         # Ids rise from commit to commit, so the last commit with any rows has the highest.
         for commit in reversed(self.commits("reports")):
@@ -108,6 +129,12 @@ class ReportStore(Store):
         return LoadSummary(commit.number, **counts.first().asDict())
 
 
+def _with_month(reports: DataFrame) -> DataFrame:
+    if "report_month" in reports.columns:
+        return reports
+    return reports.withColumn("report_month", month_of("report_date"))
+
+
 def _routed(rows: DataFrame) -> DataFrame:
     checked = with_reject_reason(rows)
     destination = F.when(F.col("reject_reason").isNull(), "reports").otherwise("quarantine")

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,13 +59,7 @@ class Store:
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A table's current rows. Given a schema, a table that was never written is empty."""
-        paths = []
-        for commit in reversed(self.commits(table)):
-            paths.append(commit.table_folder(table))
-            if commit.mode == "replace":
-                break
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*paths)
+        return reduce(DataFrame.unionByName, self._parts(table, schema))
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table."""
@@ -93,3 +88,14 @@ class Store:
         if any(commit.number >= number for commit in self.commits()):
             raise RuntimeError(f"another writer changed {self.path}; run the job again")
         folders.rename(self.spark, hidden.folder, f"{self.path}/commit={number:08}-{mode}-{label}")
+
+    def _parts(self, table: str, schema: str | None) -> list[DataFrame]:
+        """The last replacement and the appends since, read apart as their layouts may differ."""
+        base, appends = [], []
+        for commit in self.commits(table):
+            if commit.mode == "replace":
+                base, appends = [commit.table_folder(table)], []
+            else:
+                appends.append(commit.table_folder(table))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return [reader.parquet(*paths) for paths in (base, appends) if paths] or [reader.parquet()]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platewatch.functions.markup import read_markup
+from platewatch.functions.markup import read_markup, read_text
 from tests import brute_force
 
 TAGS = ["div", "p", "span", "b", "pre", "template"]
@@ -33,12 +33,13 @@ PIECES = [
         ("1 < 2 <3 \r\0 ", "1 < 2 <3 \r\0 "),
         ("a<script>never closed <p>b</p>", "a"),
         ("a<!-- never closed <p>b</p>", "a"),
+        ("a <b c <p>d", "a d"),
         ("a <b and the page is cut", "a <b and the page is cut"),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
     ],
 )
 def test_text(html, text):
-    assert read_markup(html)[0] == text
+    assert read_text(html) == read_markup(html)[0] == text
 
 
 @pytest.mark.parametrize(
@@ -61,11 +62,13 @@ def test_elements_with_one_text_node(html, elements):
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_agrees_with_a_document_tree(html):
     text, elements = read_markup(html)
-    assert text == brute_force.parse(html).text()
+    assert text == read_text(html) == brute_force.parse(html).text()
     assert [*filter(str.strip, elements)] == [*filter(str.strip, brute_force.element_texts(html))]
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a x='", "<!--", "<script ", "<b></i>", "<script x/>"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<a x='", "<a x='<a ' ", "<!--", "<script ", "<b></i>", "<script x/>"],
+)
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     read_markup(piece * 100_000)

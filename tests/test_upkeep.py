@@ -18,7 +18,7 @@ def store(spark, tmp_path):
 
 def test_a_store_can_be_deduplicated_in_place(spark, store):
     rows = [report(author=None), report(author=None, region="XE"), report(author="")]
-    store.replace("reports", reports_frame(spark, rows))
+    store.rewrite(reports_frame(spark, rows))
     once = maintenance.write_deduplicated(store.reports(), store)
     assert sorted(rows_of(once, "id", "region_code", "copies")) == [(1, "QA", 2), (3, "QA", 1)]
     twice = maintenance.write_deduplicated(store.reports(), store)
@@ -47,6 +47,18 @@ def test_date_lookups_skip_the_months_of_a_rewritten_table(spark, store):
     assert "PartitionFilters: [isnotnull(report_month" in physical_plan(november)
 
 
+def test_a_store_arranged_by_month_takes_loads_and_repairs(spark, store):
+    store.load(reports_frame(spark, [report(region="qa"), report(time=datetime(1970, 1, 1))]))
+    maintenance.write_by_month(store.reports(), store)
+    store.load(reports_frame(spark, [report()]))
+    assert find_reports(store.reports(), since=NOON).count() == 2
+    maintenance.repair_region_codes(store)
+    recent = find_reports(store.reports(), since=NOON)
+    assert bag(recent, "region_code") == {("QA",): 2}
+    assert "PartitionFilters: [isnotnull(report_month" in physical_plan(recent)
+    assert store.reports().select("id").distinct().count() == 3
+
+
 def test_a_rebuild_forgets_regions_without_reports(spark, store):
     summaries.rebuild_regional_statistics(reports_frame(spark, [report(region="XE")]), store)
     table = summaries.rebuild_regional_statistics(reports_frame(spark, [report()]), store, NOON)
