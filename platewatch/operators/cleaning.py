@@ -23,6 +23,22 @@ def with_report_date(rows: DataFrame, text_col: str = "date_text") -> DataFrame:
     return rows.withColumn("report_date", parse_time(F.col(text_col)))
 
 
+def unreadable_dates(raw: DataFrame) -> DataFrame:
+    """The date texts that give no time, counted by shape, with the smallest as an example.
+
+    A shape has `9` for each digit and `a` for each word, so a format that the feed has newly
+    taken up shows as one large row.
+    """
+    text = F.col("date_text")
+    shape = F.regexp_replace(F.regexp_replace(squeeze(text), r"\p{L}+", "a"), r"\d", "9")
+    return (
+        raw.where(text.isNotNull() & parse_time(text).isNull())
+        .groupBy(shape.alias("shape"))
+        .agg(F.count("*").alias("records"), F.min(text).alias("example"))
+        .orderBy(F.desc("records"), "shape")
+    )
+
+
 def with_author_comment(
     rows: DataFrame, mode: str | Column = "words", body_col: str = "body"
 ) -> DataFrame:

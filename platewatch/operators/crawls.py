@@ -6,7 +6,8 @@ Pages are boiled down to counts or records before any shuffle, so HTML never cro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.measures import percentage
+from platewatch.functions.measures import percentage, ratio, wide
+from platewatch.functions.times import seconds_between
 from platewatch.operators.cleaning import with_region_code, with_reject_reason
 from platewatch.operators.extraction import extract_comments
 from platewatch.operators.skew import crowded_keys, salted_join, with_preceding
@@ -159,6 +160,30 @@ def crawl_progress(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     return progress.drop("start_page", "end_page")
 
 
+def crawl_pace(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per crawl: time from its start to its last fetch, seconds per page, and time still needed.
+
+    The estimate assumes that the unprocessed pages take as long as the processed ones did. A
+    crawl that has processed none has no pace.
+    """
+    processed, elapsed = F.col("processed_pages"), F.col("elapsed_seconds")
+    duration = seconds_between(F.col("started_at"), F.col("last_fetch"))
+    progress = crawl_progress(page_attempts(pages), runs)
+    return (
+        _closed(runs)
+        .join(progress, "crawl_id", "left")
+        .fillna({"processed_pages": 0})
+        .select(
+            "crawl_id",
+            processed,
+            (_expected_pages() - processed).alias("remaining_pages"),
+            F.greatest(duration, F.lit(0)).alias("elapsed_seconds"),
+        )
+        .withColumn("seconds_per_page", ratio(elapsed, processed))
+        .withColumn("eta_seconds", ratio(wide("remaining_pages") * elapsed, processed, places=0))
+    )
+
+
 def crawl_novelty(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per crawl: its records, its distinct records, and those that no earlier crawl had."""
     sightings = materialize(extract_comments(pages).groupBy("crawl_id", *REPORT_IDENTITY).count())

@@ -45,6 +45,20 @@ FROM parsed
 """
 
 
+def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the scraped dates that can't be read, commonest first."""
+    return cleaning.unreadable_dates(read_table(spark, data_dir, "raw_comments"))
+
+
+UNREADABLE_DATES_SQL = rf"""
+SELECT regexp_replace(regexp_replace({sql_squeeze("date_text")}, '\pL+', 'a', 'g'), '\d', '9', 'g')
+           AS shape,
+       count(*) AS records, min(date_text) AS example
+FROM ({REPORT_DATES_SQL}) WHERE date_text IS NOT NULL AND report_date IS NULL
+GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+
 def with_author_comment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraped body split into author and comment, once in each mode."""
     modes = F.explode(F.lit(list(cleaning.SPLIT_MODES))).alias("mode")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.operators import crawls
+from platewatch.queries.common import sql_ratio, sql_seconds
 from platewatch.sources.tables import read_table, spread
 
 
@@ -63,6 +64,26 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.ingest_summary(spread(pages, "fetch_id"), runs)
 
 
+def crawl_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each crawl has run, its seconds per page, and how long the rest would take."""
+    return crawls.crawl_pace(*_pages_and_runs(spark, data_dir))
+
+
+CRAWL_PACE_SQL = f"""
+WITH counted AS (
+    SELECT crawl_id, count(DISTINCT page_num) FILTER (html IS NOT NULL) AS processed_pages,
+           count(DISTINCT page_num) - processed_pages AS remaining_pages,
+           greatest({sql_seconds("started_at", "max(fetched_at)")}, 0) AS elapsed_seconds
+    FROM crawl_runs LEFT JOIN ({PAGE_MANIFEST_SQL}) USING (crawl_id)
+    LEFT JOIN feed_pages USING (crawl_id, page_num)
+    GROUP BY crawl_id, started_at
+)
+SELECT *, {sql_ratio("elapsed_seconds", "processed_pages")} AS seconds_per_page,
+       {sql_ratio("remaining_pages * elapsed_seconds", "processed_pages", 0)} AS eta_seconds
+FROM counted
+"""
+
+
 def crawl_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each crawl was new, given that the feed shifts and crawls overlap."""
     pages, runs = _pages_and_runs(spark, data_dir)
