@@ -4,9 +4,9 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +32,21 @@ def predict_repeats(reports: DataFrame, cutoff: date, horizon_days: int = 90) ->
     Later reports only fill in `reported_again` and score the result.
     """
     horizon = timedelta(days=horizon_days)
-    plate_days = materialize(
+    plates = materialize(
         dated_before(reports, F.lit(cutoff + horizon))
         .groupBy("license_plate", day_of("report_date").alias("day"))
         .count()
+        .groupBy("license_plate")
+        .agg(
+            _example(cutoff - horizon, horizon_days).alias("earlier"),
+            _example(cutoff, horizon_days).alias("current"),
+        )
     )
-    training = materialize(_examples(plate_days, cutoff - horizon, horizon_days))
-    predictions = materialize(
-        _examples(plate_days, cutoff, horizon_days)
-        .withColumn("risk", _learn_risk(training))
-        .drop("history")
+    training, current = (
+        plates.select("license_plate", f"{when}.*").where(F.col("past_reports") > 0)
+        for when in ("earlier", "current")
     )
+    predictions = current.withColumn("risk", _learn_risk(training)).drop("history")
     ordered_pairs = None
     if 0 < _return_rate(predictions) < 1:
         area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
@@ -51,24 +55,20 @@ def predict_repeats(reports: DataFrame, cutoff: date, horizon_days: int = 90) ->
     return RepeatRisk(predictions, ordered_pairs)
 
 
-def _examples(plate_days: DataFrame, today: date, horizon_days: int) -> DataFrame:
-    """Per plate known before `today`: its `history` as numbers, and whether it came back."""
+def _example(today: date, horizon_days: int) -> Column:
+    """Aggregate over a plate's daily counts: its `history` before `today`, and what followed."""
     age = F.datediff(F.lit(today), "day")
     past_age = F.when(age > 0, age)
     past_reports = F.sum(F.when(age > 0, F.col("count")))
-    history = [
-        past_reports,
-        F.count(past_age),
-        *(F.count_if(past_age <= days) for days in (30, 90, 365)),
-        F.min(past_age),
-        F.max(past_age) - F.min(past_age),
-    ]
-    plates = plate_days.groupBy("license_plate").agg(
+    active_days = F.count(past_age)
+    recently_active_days = [F.count_if(past_age <= days) for days in (30, 90, 365)]
+    days_since_last, days_spanned = F.min(past_age), F.max(past_age) - F.min(past_age)
+    history = [past_reports, active_days, *recently_active_days, days_since_last, days_spanned]
+    return F.struct(
         past_reports.alias("past_reports"),
         F.bool_or((age <= 0) & (age > -horizon_days)).alias("reported_again"),
         F.array(*map(F.log1p, history)).alias("history"),
     )
-    return plates.where(F.col("past_reports") > 0)
 
 
 def _learn_risk(training: DataFrame) -> Column:
@@ -77,7 +77,8 @@ def _learn_risk(training: DataFrame) -> Column:
     if not 0 < rate < 1:
         return F.lit(rate)
     examples = training.select(array_to_vector("history").alias("features"), _label())
-    model = LogisticRegression(regParam=0.001, maxIter=25).fit(examples)
+    # With so few features, this solver needs far fewer passes than gradient descent.
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
     terms = (F.col("history")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.trends import slot_counts
@@ -29,7 +29,7 @@ def cluster_regions_by_hour(
     )
     centres = F.lit(_centres(profiles, clusters, seed)).cast("array<array<double>>")
 
-    def distance_to(centre):
+    def distance_to(centre: Column) -> Column:
         squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
@@ -48,8 +48,9 @@ def _centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]
     if len(few) <= clusters:
         return sorted(row.profile for row in few)
     points = profiles.select(array_to_vector("profile").alias("features"))
+    learner = KMeans(k=clusters, tol=1e-12, maxIter=_MAX_ITERATIONS)
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed + attempt, tol=1e-12, maxIter=_MAX_ITERATIONS).fit(points)
+        model = learner.setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes) and model.summary.numIter < _MAX_ITERATIONS:
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means found no {clusters} stable clusters in {_ATTEMPTS} attempts")

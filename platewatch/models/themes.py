@@ -91,18 +91,21 @@ def region_theme_mix(themes: Themes) -> DataFrame:
     weight = F.col("weight")
     per_theme = themes.mixes.select("*", F.posexplode("weights").alias("theme_id", "weight"))
     leading = F.col("theme_id") + 1 == F.array_position("weights", F.array_max("weights"))
-    national = F.sum("total").over(Window.partitionBy("theme_id")) / F.sum("comments").over(
-        Window.partitionBy("theme_id")
-    )
+    theme = Window.partitionBy("theme_id")
     return (
         per_theme.groupBy("region_code", "theme_id")
         .agg(
             F.count("*").alias("comments"),
             F.count_if(leading).alias("leading_comments"),
-            F.sum(weight).alias("total"),
+            F.sum(weight).alias("weight"),
         )
-        .withColumn("share", F.col("total") / F.col("comments"))
-        .withColumn("national_share", national)
         .join(F.broadcast(themes.descriptions), "theme_id")
-        .select("region_code", "theme_id", "top_words", "leading_comments", "share", "national_share")
+        .select(
+            "region_code",
+            "theme_id",
+            "top_words",
+            "leading_comments",
+            (weight / F.col("comments")).alias("share"),
+            (F.sum(weight).over(theme) / F.sum("comments").over(theme)).alias("national_share"),
+        )
     )

@@ -29,7 +29,8 @@ def author_types(reports: DataFrame) -> DataFrame:
 def author_activity(reports: DataFrame) -> DataFrame:
     """Per named author: reports, plates, active days, longest daily streak and usual region."""
     named = reports.where(is_named(F.col("author_name")))
-    first, last = F.min("first_report").alias("first_report"), F.max("last_report").alias("last_report")
+    first = F.min("first_report").alias("first_report")
+    last = F.max("last_report").alias("last_report")
     days = named.groupBy("author_name", day_of("report_date").alias("day")).agg(
         F.min("report_date").alias("first_report"), F.max("report_date").alias("last_report")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.measures import wide
 from platewatch.functions.text import squeeze, words
+from platewatch.operators.skew import crowded_among, salted_join
 from platewatch.sources.scratch import materialize
 
 
@@ -19,11 +20,12 @@ def copied_comments(reports: DataFrame, min_length: int = 30, min_plates: int =
         # Normalising never leaves more code points than the comment had bytes.
         reports.where(F.octet_length("comment_text") >= min_length)
         .withColumn("normalised_comment", F.lower(squeeze(F.col("comment_text"))))
-        .withColumn("text_hash", F.xxhash64(text))
+        .select("id", "license_plate", "author_name", "report_date", text)
+        .withColumn("hash", F.xxhash64(text))
     )
-    repeated = comments.groupBy("text_hash").count().where(F.col("count") >= min_plates)
+    repeated = materialize(comments.groupBy("hash").count().where(F.col("count") >= min_plates))
     return (
-        comments.join(materialize(repeated.select("text_hash")), "text_hash")
+        salted_join(comments, repeated, "hash", crowded_among(repeated, "hash"))
         .groupBy(text)
         .agg(
             F.count("*").alias("report_count"),

@@ -47,7 +47,7 @@ def requested_fetches(pages: DataFrame, runs: DataFrame) -> DataFrame:
         F.length("html").cast("long").alias("html_chars"),
     )
     crowded = crowded_keys(pages, "crawl_id")
-    return _in_range(fetches, runs, crowded, "fetch_id").select(fetches.columns)
+    return _in_range(fetches, runs, crowded).select(fetches.columns)
 
 
 def page_attempts(pages: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def ingest_summary(pages: DataFrame, runs: DataFrame) -> DataFrame:
     Errors are failed fetches and rejected records. Progress is given against the crawl's own
     range and against the whole feed.
     """
-    outcomes = _in_range(_page_outcomes(pages), runs, crowded_keys(pages, "crawl_id"), "page_num")
+    outcomes = _in_range(_page_outcomes(pages), runs, crowded_keys(pages, "crawl_id"))
     totals = outcomes.groupBy("crawl_id").agg(
         F.count_if("processed").alias("processed_pages"),
         F.sum("saved").alias("total_records"),
@@ -104,9 +104,11 @@ def refetch_ranges(pages: DataFrame, runs: DataFrame) -> DataFrame:
     The gaps are read off the pages that were tried, so a huge untried range costs one row.
     """
     page, processed = F.col("page_num"), F.col("processed")
-    tried = _in_range(page_attempts(pages), runs, crowded_keys(pages, "crawl_id"), "page_num")
+    tried = _in_range(page_attempts(pages), runs, crowded_keys(pages, "crawl_id"))
     # A success just past the end of each range closes its last gap.
-    past_end = _ranges(runs).withColumns({"page_num": F.col("end_page") + 1, "processed": F.lit(True)})
+    past_end = _ranges(runs).withColumns(
+        {"page_num": F.col("end_page") + 1, "processed": F.lit(True)}
+    )
     marks = tried.select(past_end.columns).unionByName(past_end)
     marks = with_preceding(
         materialize(marks.withColumn("block", F.floor(page / PAGES_PER_BLOCK))),
@@ -136,7 +138,7 @@ def crawl_progress(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     `attempts` are rows of `page_attempts`; a page may occur in several of them.
     """
     page, processed = F.col("page_num"), F.col("processed")
-    tried = _in_range(attempts, runs, crowded_keys(attempts, "crawl_id"), "page_num")
+    tried = _in_range(attempts, runs, crowded_keys(attempts, "crawl_id"))
     # The first unprocessed page is the start page or follows a tried one.
     candidate = F.explode(F.array_distinct(F.array("start_page", page, page + 1)))
     own = F.col("candidate") == page
@@ -192,7 +194,7 @@ def crawl_novelty(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
     starts = runs.select("crawl_id", "started_at")
     first_finds = (
-        salted_join(sightings, starts, "crawl_id", crowded_keys(sightings, "crawl_id"), "report_date")
+        salted_join(sightings, starts, "crawl_id", crowded_keys(sightings, "crawl_id"))
         .groupBy(*REPORT_IDENTITY)
         .agg(F.min(F.struct("started_at", "crawl_id"))["crawl_id"].alias("crawl_id"))
         .groupBy("crawl_id")
@@ -218,11 +220,9 @@ def _expected_pages() -> Column:
     return F.greatest(F.col("end_page") - F.col("start_page") + 1, F.lit(0))
 
 
-def _in_range(
-    rows: DataFrame, runs: DataFrame, crowded: DataFrame | None, spread_by: str
-) -> DataFrame:
+def _in_range(rows: DataFrame, runs: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """The rows whose page their crawl asked for, with that crawl's range."""
-    joined = salted_join(rows, _ranges(runs), "crawl_id", crowded, spread_by)
+    joined = salted_join(rows, _ranges(runs), "crawl_id", crowded)
     return joined.where(F.col("page_num").between(F.col("start_page"), F.col("end_page")))
 
 

@@ -19,8 +19,7 @@ from platewatch.sources.scratch import materialize
 # because they shrink the tables that all later steps read.
 _MAX_STEPS = 8
 
-# The two kinds of ring member, each with its opposite.
-_SIDES = {"author": "plate", "plate": "author"}
+_SIDES = ("plate", "author")
 
 
 def mention_groups(reports: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def mention_groups(reports: DataFrame) -> DataFrame:
     members = connected_components(_mention_edges(reports)).toDF("vehicle", "group_vehicle")
     sizes = members.groupBy("group_vehicle").agg(F.count("*").alias("group_size"))
     crowded = crowded_keys(members, "group_vehicle")
-    sized = salted_join(members, sizes, "group_vehicle", crowded, "vehicle")
+    sized = salted_join(members, sizes, "group_vehicle", crowded)
     return sized.select("vehicle", "group_vehicle", "group_size")
 
 
@@ -43,7 +42,7 @@ def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
     Dropping a weak plate weakens its authors and so on, so the two sides are pruned in turns.
     """
     named = reports.where(is_named(F.col("author_name")))
-    links = materialize(named.select("author_name", "license_plate").toDF(*_SIDES).distinct())
+    links = materialize(named.select("license_plate", "author_name").toDF(*_SIDES).distinct())
     crowded = {side: crowded_keys(links, side) for side in _SIDES}
 
     def degrees(rows: DataFrame, side: str) -> DataFrame:
@@ -51,13 +50,13 @@ def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
 
     def of_strong(rows: DataFrame, side: str, judged_by: DataFrame) -> DataFrame:
         strong = degrees(judged_by, side).where(F.col("links") >= min_links).select(side)
-        return salted_join(rows, strong, side, crowded[side], _SIDES[side], "left_semi")
+        return salted_join(rows, strong, side, crowded[side], "left_semi")
 
     size, steps = links.count(), 2
     while True:
         # Each step filters `links` afresh, so the plan grows by one join and doesn't double.
         kept = links
-        for side in islice(cycle(("plate", "author")), steps - 1):
+        for side in islice(cycle(_SIDES), steps - 1):
             kept = of_strong(links, side, judged_by=kept)
         links = materialize(of_strong(kept, "author", judged_by=kept))
         size_before, size = size, links.count()
@@ -65,7 +64,7 @@ def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
             break
         steps = min(2 * steps, _MAX_STEPS)
 
-    authors, plates = (degrees(links, side).select(F.lit(side), "*") for side in _SIDES)
+    plates, authors = (degrees(links, side).select(F.lit(side), "*") for side in _SIDES)
     return authors.union(plates).toDF("member_type", "member", "links")
 
 
@@ -101,11 +100,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         # Large star: a vertex hands its larger neighbours to the least vertex it knows.
         least_of_low = vertices.select(F.col("vertex").alias("low"), least)
-        moved = salted_join(links, least_of_low, "low", crowded["low"], "high")
+        moved = salted_join(links, least_of_low, "low", crowded["low"])
         moved = moved.select(high, least.alias("low")).distinct()
         # Small star: a vertex and its smaller neighbours all attach to the least of them.
         least_of_high = moved.groupBy(high).agg(F.min(low).alias("least"))
-        moved = salted_join(moved, least_of_high, "high", crowded["high"], "low")
+        moved = salted_join(moved, least_of_high, "high", crowded["high"])
         leaf = F.when(low == least, high).otherwise(low)
         links = materialize(moved.select(leaf.alias("high"), least.alias("low")).distinct())
 
@@ -129,7 +128,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0008
         .groupBy("vertex")
         .agg(F.sum("is_target").alias("in_degree"))
     )
-    weighted = salted_join(edges, edges.groupBy("source").count(), "source", crowded, "target")
+    weighted = salted_join(edges, edges.groupBy("source").count(), "source", crowded)
     # A weightless loop carries each vertex's gains from one step to the next.
     flows = materialize(
         weighted.select("source", "target", (damping / F.col("count")).alias("weight")).union(
@@ -145,7 +144,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0008
         for _ in range(steps):
             gained = F.when(weight == 0, F.col("gained")).otherwise(received * weight)
             state = (
-                salted_join(flows, state, "source", crowded, "target")
+                salted_join(flows, state, "source", crowded)
                 .groupBy(F.col("target").alias("source"))
                 .agg(F.sum(received * weight).alias("received"), F.sum(gained).alias("gained"))
             )
@@ -155,7 +154,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0008
             break
         active = state.where(received > 0).drop("gained")
         if steps < _MAX_STEPS:
-            flows = materialize(salted_join(flows, active, "source", crowded, "target", "left_semi"))
+            flows = materialize(salted_join(flows, active, "source", crowded, "left_semi"))
             steps *= 2
 
     totals = gains.groupBy(F.col("source").alias("vertex")).agg(F.sum("gained").alias("total"))

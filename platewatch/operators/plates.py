@@ -66,7 +66,8 @@ def plate_cohorts(reports: DataFrame) -> DataFrame:
     # Every plate is active in its first month, so a cohort's greatest count is its size.
     cohort_size = F.max("active_plates").over(Window.partitionBy("cohort_month"))
     return (
-        plates.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        plates.withColumn("cohort_month", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy("cohort_month", months_later)
         .agg(F.count("*").alias("active_plates"))
         .withColumn("cohort_plates", cohort_size)

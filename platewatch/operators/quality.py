@@ -10,6 +10,7 @@ from platewatch.functions.plates import UNKNOWN_REGION
 from platewatch.functions.times import day_of, seconds_between, wall_clock
 from platewatch.operators.regions import region_counts
 from platewatch.schemas import REPORT_COLUMNS, REPORT_IDENTITY
+from platewatch.sources.scratch import materialize
 
 OLDEST_PLAUSIBLE_YEAR = 2020
 
@@ -71,33 +72,40 @@ def load_lag(reports: DataFrame, late_seconds: int = 86400) -> DataFrame:
     One backfill day can hold most of the table, so no day is sorted. Counts per band of lags
     show which band holds the median, and only that band is then counted second by second.
     """
-    lag, count = F.col("lag"), F.col("count")
-    lags = reports.where(F.col("created_at").isNotNull()).select(
-        day_of("created_at").alias("load_day"),
-        seconds_between(F.col("report_date"), F.col("created_at")).alias("lag"),
+    lag, band, count = F.col("lag"), F.col("band"), F.col("count")
+    lags = (
+        reports.where(F.col("created_at").isNotNull())
+        .withColumn("lag", seconds_between(F.col("report_date"), F.col("created_at")))
+        .select(day_of("created_at").alias("load_day"), lag)
+        .withColumn("band", F.when(lag >= 0, F.shiftright(lag, _LAG_BAND_BITS)))
     )
-    days = lags.groupBy("load_day").agg(
+    bands = lags.groupBy("load_day", band).agg(
         F.count("*").alias("loaded"),
-        F.count_if(lag < 0).alias("future_dated"),
+        F.count(band).alias("count"),
         F.count_if(lag > late_seconds).alias("late"),
-        F.max(F.when(lag >= 0, lag)).alias("max_lag_seconds"),
+        F.max(F.when(lag >= 0, lag)).alias("longest"),
     )
 
     day = Window.partitionBy("load_day")
-    banded = lags.where(lag >= 0).withColumn("band", F.shiftright(lag, _LAG_BAND_BITS))
     middle = F.shiftright(F.sum(count).over(day) + 1, 1)
-    in_lower_bands = F.sum(count).over(day.orderBy("band")) - count
-    median_bands = (
-        banded.groupBy("load_day", "band")
-        .count()
-        .withColumn("place", middle - in_lower_bands)
-        .where(F.col("place").between(1, count))
-        .drop("count")
+    in_lower_bands = F.sum(count).over(day.orderBy(band)) - count
+    holds_median = F.col("place").between(1, count)
+    days = materialize(
+        bands.withColumn("place", middle - in_lower_bands)
+        .groupBy("load_day")
+        .agg(
+            F.sum("loaded").alias("loaded"),
+            F.sum(F.col("loaded") - count).alias("future_dated"),
+            F.sum("late").alias("late"),
+            F.max("longest").alias("max_lag_seconds"),
+            F.max(F.when(holds_median, F.struct(band, "place"))).alias("median"),
+        )
     )
     medians = (
-        banded.groupBy("load_day", "band", lag)
+        # One row per calendar day, however many reports there are.
+        lags.join(F.broadcast(days.select("load_day", "median.*")), ["load_day", "band"])
+        .groupBy("load_day", "place", lag)
         .count()
-        .join(median_bands, ["load_day", "band"])
         .withColumn("reached", F.sum(count).over(day.orderBy(lag)) >= F.col("place"))
         .groupBy("load_day")
         .agg(F.min(F.when(F.col("reached"), lag)).alias("median_lag_seconds"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.measures import grand_total, leader, percentage, ratio, wide
+from platewatch.operators.skew import lookup_join
 
 # Severity labels, each for report counts above its threshold, and the label for all others.
 BEHAVIOR_LEVELS = {
@@ -122,11 +123,9 @@ def region_density(totals: DataFrame, directory: DataFrame) -> DataFrame:
 
 def province_rollup(reports: DataFrame, directory: DataFrame) -> DataFrame:
     """Reports, distinct plates and share per region, per province and for the whole country."""
-    per_plate = (
-        _plate_counts(reports)
-        .join(directory.select("region_code", "province"), "region_code", "left")
-        .fillna({"province": "Unknown"})
-    )
+    provinces = directory.select("region_code", "province")
+    per_plate = lookup_join(_plate_counts(reports), provinces, "region_code", "left")
+    per_plate = per_plate.fillna({"province": "Unknown"})
     level = (
         F.when(F.grouping("province") == 1, "country")
         .when(F.grouping("region_code") == 1, "province")
@@ -149,7 +148,7 @@ def province_rollup(reports: DataFrame, directory: DataFrame) -> DataFrame:
 
 def unlisted_region_codes(reports: DataFrame, directory: DataFrame) -> DataFrame:
     """The region codes in use that the directory lacks, each with its most reported plate."""
-    unlisted = reports.join(directory, "region_code", "left_anti")
+    unlisted = lookup_join(reports, directory.select("region_code"), "region_code", "left_anti")
     return (
         _plate_counts(unlisted)
         .groupBy("region_code")
@@ -168,7 +167,8 @@ def region_concentration(reports: DataFrame, min_reports: int = 10) -> DataFrame
     most sqrt(2n) different counts, so no plates are ever sorted or paired.
     """
     count, plates = F.col("reports"), F.col("plates")
-    histogram = _plate_counts(reports).groupBy("region_code", count).agg(F.count("*").alias("plates"))
+    per_plate = _plate_counts(reports)
+    histogram = per_plate.groupBy("region_code", count).agg(F.count("*").alias("plates"))
     region = Window.partitionBy("region_code")
     up_to_here = F.sum(plates).over(region.orderBy(count))
     below, above = up_to_here - plates, F.sum(plates).over(region) - up_to_here

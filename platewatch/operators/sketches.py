@@ -12,6 +12,9 @@ DAILY_SKETCHES = "report_day date, reports bigint, plates binary"
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8% and takes at most 16 KB.
 _REGISTER_BITS = 14
 
+# The tasks' sketches are merged in this many groups first, so no one task receives them all.
+_MERGE_GROUPS = 1000
+
 
 def approx_region_plates(reports: DataFrame) -> DataFrame:
     """Per region: its reports, and estimates of its distinct plates and authors."""
@@ -50,12 +53,16 @@ def approx_frequent_plates(reports: DataFrame, share: float = 0.001) -> DataFram
     A frequent-items sketch with m counters is never off by more than 3.5 / m of the rows. With
     16 / `share` counters, cutting at three quarters of `share` therefore meets both bounds.
     """
-    counters, longest_list = math.ceil(16 / share), math.ceil(2 / share)
-    top = F.call_function(
-        "approx_top_k", F.col("license_plate"), F.lit(longest_list), F.lit(counters)
-    )
+    counters, longest_list = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("license_plate"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, longest_list)
     return (
-        reports.agg(top.alias("top"), F.count("*").alias("total_reports"))
+        reports.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("reports"))
+        # Without a key, a task with no rows would still emit a sketch, and Spark can't merge that.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("reports").alias("total_reports"))
         .select(F.inline("top").alias("license_plate", "approx_reports"), "total_reports")
         .where(F.col("approx_reports") >= F.col("total_reports") * (0.75 * share))
     )

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 ROWS_PER_KEY_SETTING = "spark.platewatch.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
 
+# Pieces are a tenth of that size, so that several can share a task without overloading it.
+_FINENESS = 10
+
 # Bounds on what is broadcast. A key that misses the list has under 1 / 100,000 of the rows.
 MAX_CROWDED_KEYS = 100_000
 MAX_PIECES = 10_000
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def rows_per_key(rows: DataFrame) -> int:
@@ -25,17 +28,21 @@ def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
 
     This runs a count over the key column. The result is bounded and marked for broadcast.
     """
-    limit = rows_per_key(rows)
+    return crowded_among(rows.groupBy(key).count(), key)
+
+
+def crowded_among(counts: DataFrame, key: str) -> DataFrame | None:
+    """`crowded_keys` for a table that already has each key's `count`."""
+    count, limit = F.col("count"), rows_per_key(counts)
+    pieces = F.least(F.ceil(count * _FINENESS / limit), F.lit(MAX_PIECES))
     crowded = (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"), key)
+        counts.where(count > limit)
+        .orderBy(count.desc(), key)
         .limit(MAX_CROWDED_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / limit), F.lit(MAX_PIECES)).alias("pieces"))
+        .select(key, pieces.alias("pieces"))
         .toArrow()
     )
-    return F.broadcast(rows.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
+    return F.broadcast(counts.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
 
 
 def split_by_crowding(
@@ -54,16 +61,11 @@ def split_by_crowding(
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    crowded: DataFrame | None,
-    spread_by: str,
-    how: str = "inner",
+    rows: DataFrame, lookup: DataFrame, key: str, crowded: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
     """Join rows to a table with one row per key, as an inner, left, semi or anti join.
 
-    The rows of each crowded key are split by a hash of `spread_by`, and its lookup row is
+    The rows of each crowded key are split by a hash of their values, and its lookup row is
     copied to every piece. Adaptive execution can't do this when a side comes straight from an
     aggregation or the next step reuses the join's partitioning.
     """
@@ -71,7 +73,7 @@ def salted_join(
         return rows.join(lookup, key, how)
     pieces = F.coalesce("pieces", F.lit(1))
     split = rows.join(crowded, key, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(spread_by), pieces).alias("_piece")
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), pieces).alias("_piece")
     )
     copied = lookup.join(crowded, key, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
@@ -80,10 +82,17 @@ def salted_join(
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
-    """Count a table of fixed-width keys and say whether it may be sent to every executor."""
+    """Count a narrow table and say whether it may be sent to every executor."""
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a narrow table with one row per key: by broadcast if it fits, else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, crowded_keys(rows, key), how)
+
+
 def with_preceding(
     rows: DataFrame,
     key: str,
@@ -94,19 +103,19 @@ def with_preceding(
 ) -> DataFrame:
     """Add sums and maxima over all earlier rows of the same key; null where there are none.
 
-    `block` cuts each key's rows into stretches and must not fall along `order`. A task sees
-    only one block of a key, plus one row that sums up the blocks before it.
+    `block` cuts each key's rows into stretches and must never decrease along `order`. A task
+    sees only one block of a key, plus one row that sums up the blocks before it.
     """
     sums, maxima = sums or {}, maxima or {}
-    measures = [(name, F.sum, value) for name, value in sums.items()]
-    measures += [(name, F.max, value) for name, value in maxima.items()]
+    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    folded = {name: folds[name](value) for name, value in {**sums, **maxima}.items()}
     earlier = (Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(key, block).orderBy(*order).rowsBetween(*earlier)
     earlier_blocks = Window.partitionBy(key).orderBy(block).rowsBetween(*earlier)
 
-    local = rows.withColumns({name: fold(value).over(earlier_rows) for name, fold, value in measures})
-    blocks = rows.groupBy(key, block).agg(*(fold(value).alias(name) for name, fold, value in measures))
-    carry = F.struct(*(fold(name).over(earlier_blocks).alias(name) for name, fold, _ in measures))
+    local = rows.withColumns({name: value.over(earlier_rows) for name, value in folded.items()})
+    blocks = rows.groupBy(key, block).agg(*(value.alias(name) for name, value in folded.items()))
+    carry = F.struct(*(fold(name).over(earlier_blocks).alias(name) for name, fold in folds.items()))
     joined = local.join(blocks.select(key, block, carry.alias("_carry")), [key, block])
 
     carried = F.col("_carry")

@@ -90,5 +90,5 @@ def plate_mentions(reports: DataFrame) -> DataFrame:
     key = "mentioned_vehicle"
     links = materialize(mention_links(reports))
     counts = vehicle_counts(reports).toDF(key, "mentioned_reports")
-    joined = salted_join(links, counts, key, crowded_keys(links, key), "vehicle", "left")
+    joined = salted_join(links, counts, key, crowded_keys(links, key), "left")
     return joined.select(*links.columns, "mentioned_reports").fillna({"mentioned_reports": 0})

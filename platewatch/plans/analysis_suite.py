@@ -43,12 +43,12 @@ def publish_analyses(reports: DataFrame, output: str, as_of: datetime | None = N
     store = Store(spark, output)
     results = standard_analyses(reports, as_of or datetime.now())
     with store.commit("replace") as commit, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(rows.write.parquet), commit.table_folder(name))
-            for name, rows in results.items()
-        ]
-        for write in writes:
-            write.result()
+        writes = []
+        for name, rows in results.items():
+            write = inheritable_thread_target(spark)(rows.write.parquet)
+            writes.append(pool.submit(write, commit.table_folder(name)))
+        for pending in writes:
+            pending.result()
 
     counts = [
         store.read(name, rows.schema.toDDL()).agg(

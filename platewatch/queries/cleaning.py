@@ -35,7 +35,8 @@ WITH tidied AS (
         WHEN regexp_full_match(timed, '\d{{4}}-\d\d?-\d\d? \d\d?:\d\d?:[0-5]?\d')
             THEN try_strptime(timed, '%Y-%m-%d %H:%M:%S')
         WHEN regexp_full_match(timed, '\d\d?\D\d\d?\D\d{{4}} \d\d?:\d\d?:[0-5]?\d')
-            THEN try_strptime(timed, ['%d.%m.%Y %H:%M:%S', '%d-%m-%Y %H:%M:%S', '%d/%m/%Y %H:%M:%S'])
+            THEN try_strptime(
+                timed, ['%d.%m.%Y %H:%M:%S', '%d-%m-%Y %H:%M:%S', '%d/%m/%Y %H:%M:%S'])
         END AS moment
     FROM tidied
 )

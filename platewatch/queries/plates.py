@@ -42,7 +42,8 @@ WITH of_plate AS (FROM reports WHERE license_plate = 'QA 707XQJ'),
 SELECT 'plate' AS lookup, * FROM of_plate
 UNION ALL SELECT 'region', * FROM of_region
 UNION ALL SELECT 'period', * FROM of_period
-UNION ALL SELECT 'combined', * FROM (FROM of_plate INTERSECT FROM of_region INTERSECT FROM of_period)
+UNION ALL SELECT 'combined', *
+FROM (FROM of_plate INTERSECT FROM of_region INTERSECT FROM of_period)
 """
 
 
@@ -101,7 +102,8 @@ WITH gaps AS (
     SELECT *, report_date > lag(report_date) OVER plate + INTERVAL 24 HOURS AS opens
     FROM reports WINDOW plate AS (PARTITION BY license_plate ORDER BY report_date)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY license_plate ORDER BY report_date) AS burst
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY license_plate ORDER BY report_date) AS burst
     FROM gaps
 )
 SELECT license_plate, min(report_date) AS burst_start, max(report_date) AS burst_end,

@@ -87,8 +87,8 @@ def refresh_monthly_counts(
 
 
 MONTHLY_COUNTS_SQL = """
-SELECT date_trunc('month', report_date)::DATE AS report_month, region_code, count(*) AS report_count,
-       count(*) - count(*) FILTER (year(created_at) < 2024) AS added
+SELECT date_trunc('month', report_date)::DATE AS report_month, region_code,
+       count(*) AS report_count, count(*) - count(*) FILTER (year(created_at) < 2024) AS added
 FROM reports GROUP BY 1, 2
 """
 

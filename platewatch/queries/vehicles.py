@@ -53,7 +53,8 @@ WITH known AS ({_WITH_VEHICLE}), named AS (
                AS mentioned_vehicle
     FROM known
 )
-SELECT vehicle, mentioned_vehicle, count(DISTINCT id) AS mentions, min(report_date) AS first_mention,
+SELECT vehicle, mentioned_vehicle, count(DISTINCT id) AS mentions,
+       min(report_date) AS first_mention,
        (SELECT count(*) FROM known WHERE known.vehicle = mentioned_vehicle) AS mentioned_reports
 FROM named WHERE vehicle <> mentioned_vehicle GROUP BY 1, 2
 """

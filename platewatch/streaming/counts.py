@@ -20,7 +20,9 @@ from platewatch.streaming.batches import (
     upserted,
 )
 
-_DAILY_ACTIVITY = "report_day date, daily_reports bigint, regions_active bigint, unique_plates bigint"
+_DAILY_ACTIVITY = """
+    report_day date, daily_reports bigint, regions_active bigint, unique_plates bigint
+"""
 _TRAILING_COUNTS = "window_end timestamp_ntz, report_count bigint"
 
 
@@ -39,26 +41,27 @@ def start_regional_statistics(
     return commit_batches(totals, store, settings, commit)
 
 
-def start_daily_activity(reports: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
+def start_daily_activity(
+    reports: DataFrame, store: Store, settings: StreamSettings
+) -> StreamingQuery:
     """Keep each day's reports and exact numbers of distinct regions and plates current.
 
     The state remembers which regions and plates each day has had, so a batch adds only its new
     ones and never recounts a day.
     """
-    no_value = F.lit(None).cast("string")
-    facts = F.array(no_value, F.col("region_code"), F.col("license_plate"))
-    day, region, plate = (F.col("fact") == position for position in range(3))
-    seen = sightings(
-        reports.select(day_of("report_date").alias("report_day"), F.posexplode(facts).alias("fact", "value")),
-        ["report_day", "fact", "value"],
-        F.count("*").alias("reports"),
+    # Every report states three facts about its day: that it happened, its region and its plate.
+    values = F.array(F.lit(None), F.col("region_code"), F.col("license_plate"))
+    happened, region, plate = (F.col("fact") == position for position in range(3))
+    facts = reports.select(
+        day_of("report_date").alias("report_day"), F.posexplode(values).alias("fact", "value")
     )
+    seen = sightings(facts, facts.columns, F.count("*").alias("reports"))
 
     def commit(changed: DataFrame, label: str) -> None:
         is_new = F.col("is_new") & F.col("value").isNotNull()
         increments = changed.select(
             "report_day",
-            F.when(day, F.col("reports")).alias("daily_reports"),
+            F.when(happened, F.col("reports")).alias("daily_reports"),
             (region & is_new).cast("long").alias("regions_active"),
             (plate & is_new).cast("long").alias("unique_plates"),
         )

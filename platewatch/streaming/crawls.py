@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.crawls import crawl_progress, page_attempts
+from platewatch.operators.skew import lookup_join
 from platewatch.sources.store import Store
-from platewatch.streaming.batches import StreamSettings, commit_batches, latest_versions
+from platewatch.streaming.batches import StreamSettings, commit_batches, latest_versions, read_log
 
 _ATTEMPTS = """
     crawl_id bigint, page_num bigint, processed boolean, failed_fetches bigint,
@@ -28,12 +29,13 @@ def start_crawl_progress(
     """
 
     def commit(rows: DataFrame, label: str) -> None:
-        logged = store.read("page_attempts", _ATTEMPTS)
+        logged = read_log(store, "page_attempts", _ATTEMPTS)
         with store.commit("append", label) as change:
-            page_attempts(rows).write.parquet(change.table_folder("page_attempts"))
-            arrived = store.spark.read.schema(_ATTEMPTS).parquet(change.table_folder("page_attempts"))
+            folder = change.table_folder("page_attempts")
+            page_attempts(rows).write.parquet(folder)
+            arrived = store.spark.read.schema(_ATTEMPTS).parquet(folder)
             touched = arrived.select("crawl_id").distinct()
-            attempts = logged.join(touched, "crawl_id", "left_semi").unionByName(arrived)
+            attempts = lookup_join(logged, touched, "crawl_id", "left_semi").unionByName(arrived)
             progress = crawl_progress(attempts, runs).withColumn("version", F.lit(change.number))
             progress.write.parquet(change.table_folder("crawl_progress"))
 

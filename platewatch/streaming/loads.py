@@ -37,7 +37,9 @@ def start_delivery_load(
     )
 
 
-def start_deduplication(reports: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
+def start_deduplication(
+    reports: DataFrame, store: Store, settings: StreamSettings
+) -> StreamingQuery:
     """Store each report when it is first seen and never again."""
     unseen = sightings(reports, REPORT_IDENTITY).where("is_new").drop("is_new")
     return commit_batches(

@@ -15,7 +15,7 @@ from tests.helpers import NOON, arrow_table
 PLATES = [
     *["QA 707XQJ"] * 8,
     *["QA707XQJ", "qa-707xqj", "QA 707XQ", "QA 7O7XQJ", "QA 7707XQJ", "AQ 707XQJ"],
-    *["XE 31", "XE 31", "XE 32", "JO 5", "JO 6", "ZZZ 1", " xe 31\t", "ŁD 12", "", "--", "ß1"],
+    *["XE 31", "XE 31", "XE 32", "JO 5", "JO 6", "ZZZ 1", "\u00a0xe 31\t", "ŁD 12", "", "--", "ß1"],
 ]
 REGIONS = [*["QA"] * 5, "XE", "XE", "JO", "JO", "qa", "QA ", "UNK", "", "ZZZ", "Ａ", "🚗"]
 AUTHORS = [
@@ -27,12 +27,12 @@ COMMENTS = [
     None,
     "",
     " \n",
-    "saw XE 31 and XE31, then JO 5",
+    "saw XE 31 and XE31, then JO\u00a05",
     "again QA 707XQJ with NEW 99",
     "ZZZ 1 JO 6 AB1CD2",
     "Buy cheap  winter tyres today, only here",
-    " buy CHEAP winter\ttyres today, only here\x1c",
-    "żółw zółw ŻÓŁW ab abc 😡 " * 3,
+    "\u2003buy CHEAP winter\ttyres today, only here\x1c",
+    "żółw zo\u0301łw ŻÓŁW ab abc 😡 " * 3,
     "x" * 50,
     "y" * 51,
 ]
@@ -56,14 +56,14 @@ SHIFTS = [
     timedelta(hours=7, milliseconds=500),
 ]
 DATE_TEXTS = [
-    *["2024-03-05 07:08:09", "5.3.2024", "05-03-2024  7:8:9", "\x1f29/02/2024\n"],
+    *["2024-03-05 07:08:09", "5.3.2024", "05-03-2024\u00a0 7:8:9", "\x1f29/02/2024\n"],
     *["2023-03-26 02:30:00", "1582-10-10", "0001-01-01", "9999-12-31 23:59:59"],
     *["29/02/2023", "0000-01-01", "2024-03-05 24:00:00", "2024-03-05 07:08:60", "5.3-2024"],
     *["2024-03-05T07:08:09", "2024-03-05 07:08", "٢٠٢٤-03-05", "yesterday", "", None],
 ]
 PAGE_PIECES = [
-    *["QA 1", "XE31", "ABCDE 123456", "A 7Z", "JO 5AB", "QA 1" + "X" * 20, "PL "],
-    *[" · ", " &middot; ", "•", " ", " ", "\n", "\n", "\r\n", "\x1c", " "],
+    *["QA 1", "XE31", "ABCDE 123456", "A 7Z", "JO\u00a05AB", "QA 1" + "X" * 20, "PL "],
+    *[" · ", " &middot; ", "•", " ", " ", "\n", "\n", "\r\n", "\x1c", "\u2028"],
     *["2024-03-05 07:08:09", "2023-03-26\n02:30:00", "2024-02-30 07:08:09", "05.03.2024"],
     *["QA 2 · 2024-03-05 07:08:09 ", "XE 3 • 31/12/2023 23:59:59 ", "2024-03-05 07:08:09 a JO 4"],
     *["Ola ", "bad  parking", "😡" * 90, "." * 170, "w" * 300, "nul\0", "&amp", "&lt;3", "1 < 2"],
@@ -108,12 +108,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
     ids = dice.sample(range(-1000, 2**40), len(stored))
     staged = [delivery(number) for number in range(150)]
     ranges = [(1, 30), (1, 9000), (85510, None), (9, 3), (5, 5), (-2, 2), (40, 44), (1, 3)]
+    crawl_ids = [0, 0, 1, 1, 1, 2, 3, 4, 5, 7, 99]
     page_numbers = [*range(-1, 34), *range(4090, 4100), 8192, 9000, *range(85512, 85522)]
     bodies = [*COMMENTS, "one", " a\tb  c ", "n\0 x", "a" * 300 + " " + "😡" * 1200 + "\0"]
     return {
         "reports": [(id, *row, pick([moment(), NOON, NOON, None])) for id, row in zip(ids, stored)],
         "feed_pages": [
-            (2**50 + n, pick([0, 0, 1, 1, 1, 2, 3, 4, 5, 7, 99]), pick(page_numbers), "u", moment(), page())
+            (2**50 + n, pick(crawl_ids), pick(page_numbers), "u", moment(), page())
             for n in range(900)
         ],
         "crawl_runs": [

@@ -66,8 +66,9 @@ def test_a_day_exactly_on_the_spike_limit_is_no_spike(spark):
 
 def test_author_types(spark):
     # The names are made up for the test.
-    names = ["Anonim", "", "Ola", "Jan Testowy", "Jan Testowy\n", "Łucja Testowa", "anonymous", None]
-    types = authors.author_types(reports_frame(spark, [report(author=name) for name in names]))
+    names = ["Anonim", "", "Ola", "Jan Testowy", "Jan Testowy\n", "Łucja Testowa", "anonymous"]
+    rows = [report(author=name) for name in [*names, None]]
+    types = authors.author_types(reports_frame(spark, rows))
     expected = [("Other", 3), ("Short Name/Initials", 2), ("Anonymous", 1), ("Full Name", 1)]
     assert rows_of(types, "author_type", "report_count") == expected
 

@@ -12,7 +12,7 @@ def test_region_codes(spark):
     cases = {
         "WA 1234": "WA",
         "WWL1234": "WWL",
-        "\x1c kr  55a ": "KR",
+        "\x1c\u00a0kr  55a ": "KR",
         "ABCD 12": "ABC",
         "W A12": "W",
         "WŁ 123": "W",
@@ -20,7 +20,7 @@ def test_region_codes(spark):
         "ıx 1": "IX",
         "1234": "UNK",
         "ŁD 123": "UNK",
-        "​QA 1": "UNK",
+        "\u200bQA 1": "UNK",
         "": "UNK",
         None: None,
     }
@@ -37,7 +37,7 @@ def test_dates(spark):
     ]
     cases = {
         **dict.fromkeys(days, datetime(2024, 3, 5)),
-        **{f"\t{day}  7:08:9\n": datetime(2024, 3, 5, 7, 8, 9) for day in days},
+        **{f"\t{day}\u00a0 7:08:9\n": datetime(2024, 3, 5, 7, 8, 9) for day in days},
         **dict.fromkeys(unreadable),
         "2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30),
         "10.10.1582": datetime(1582, 10, 10),
@@ -49,8 +49,8 @@ def test_dates(spark):
 @pytest.mark.parametrize(
     ("mode", "cases"),
     [
-        ("space", {" a  b\tc ": ("a", " b\tc"), "a\tb": ("a\tb", "a\tb"), " ": ("", "")}),
-        ("words", {" a  b\tc ": ("a", "b c"), "a\x1d": ("a", ""), " ": ("Anonymous", "")}),
+        ("space", {" a  b\tc ": ("a", " b\tc"), "a\tb": ("a\tb", "a\tb"), "\u2003": ("", "")}),
+        ("words", {" a  b\tc ": ("a", "b c"), "a\x1d": ("a", ""), "\u2003": ("Anonymous", "")}),
     ],
 )
 def test_author_and_comment(spark, mode, cases):
@@ -65,7 +65,10 @@ def test_unknown_mode_is_refused(spark):
 
 
 def test_rows_are_rejected_for_the_first_broken_constraint(spark):
-    valid = [report("🚗" * 20, "🚗" * 10, author="🚗" * 255), report("", "", comment=None, author=None)]
+    valid = [
+        report("🚗" * 20, "🚗" * 10, author="🚗" * 255),
+        report("", "", comment=None, author=None),
+    ]
     invalid = {
         "null_license_plate": report(plate=None, region=None),
         "null_region_code": report(region=None, time=None),
@@ -75,6 +78,7 @@ def test_rows_are_rejected_for_the_first_broken_constraint(spark):
         "long_author_name": report(author="x" * 256, comment="\0"),
         "nul_character": report(comment="a\0", author=None),
     }
-    accepted, rejected = cleaning.validate_reports(reports_frame(spark, [*valid, *invalid.values()]))
+    rows = reports_frame(spark, [*valid, *invalid.values()])
+    accepted, rejected = cleaning.validate_reports(rows)
     assert [row[1:] for row in sorted(rows_of(accepted))] == valid
     assert {row[-1]: row[1:-1] for row in rows_of(rejected)} == invalid

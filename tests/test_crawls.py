@@ -25,7 +25,8 @@ def audit_by_hand(data_dir) -> dict[int, list[tuple]]:
             failed = pages.count(None)
             processed = failed < len(pages)
             no_data = processed and not saved and number > 5
-            lines.append((number, failed, processed, strategy, found, saved, found - saved, no_data))
+            rejected = found - saved
+            lines.append((number, failed, processed, strategy, found, saved, rejected, no_data))
     return audit
 
 
@@ -52,9 +53,9 @@ def test_crawl_novelty(spark, data_dir):
     records = defaultdict(list)
     for page in table_rows(data_dir, "feed_pages"):
         records[page["crawl_id"]] += brute_force.comments(page["html"])[1]
-    runs = sorted((run["started_at"], run["crawl_id"]) for run in table_rows(data_dir, "crawl_runs"))
+    runs = table_rows(data_dir, "crawl_runs")
     expected, seen = Counter(), set()
-    for _, crawl in runs:
+    for _, crawl in sorted((run["started_at"], run["crawl_id"]) for run in runs):
         distinct = set(records[crawl])
         expected[crawl, len(records[crawl]), len(distinct), len(distinct - seen)] += 1
         seen |= distinct

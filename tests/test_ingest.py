@@ -90,7 +90,7 @@ def test_merging_and_resuming_work_when_nothing_may_be_broadcast(spark, store, m
 
 
 def test_page_files_are_read_whole_and_named_by_their_file(spark, tmp_path):
-    html = "﻿żółw\r\n\0\rlast line\n"
+    html = "\ufeffżółw\r\n\0\rlast line\n"
     for name in ["7_2_30.html", "7_3_31.html", "7_9_32.html", "notes.html", "7_2_33.txt"]:
         (tmp_path / name).write_bytes(html.encode())
     pages = read_page_files(spark, str(tmp_path), start_page=2, end_page=3)

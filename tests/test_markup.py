@@ -15,7 +15,8 @@ PIECES = [
     *(f"</{tag}>" for tag in TAGS),
     *["<P class=x>", "</P >", '<div title="a > b">', "<span/>", "<br>", "<br/>", "<img src='>'>"],
     *["<!-- <p> -->", "<!DOCTYPE html>", "<script>1 < 2 '</p>'</script>", "<style>p > b</style>"],
-    *["word", " ", "\n\t", "\r", " ", "\0", "< ", "<3", ">", "&amp;", "&amp ", "&#322;", "&#32;"],
+    *["word", " ", "\n\t", "\r", "\u00a0", "\0", "< ", "<3", ">"],
+    *["&amp;", "&amp ", "&#322;", "&#32;"],
 ]
 
 
@@ -30,12 +31,12 @@ PIECES = [
         ("a<template>b<template>c</template>d</template>e", "ae"),
         ("&amp;lt;p&amp;gt; &amp x &#x17C; &nosuch;", "&lt;p&gt; & x ż &nosuch;"),
         ("&am<b></b>p;", "&amp;"),
-        ("1 < 2 <3 \r\0 ", "1 < 2 <3 \r\0 "),
+        ("1 < 2 <3 \r\0\u00a0", "1 < 2 <3 \r\0\u00a0"),
         ("a<script>never closed <p>b</p>", "a"),
         ("a<!-- never closed <p>b</p>", "a"),
         ("a <b c <p>d", "a d"),
         ("a <b and the page is cut", "a <b and the page is cut"),
-        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
+        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
     ],
 )
 def test_text(html, text):

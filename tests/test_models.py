@@ -27,7 +27,8 @@ def test_topics_beat_the_commonest_guess_without_seeing_the_test_labels(spark, s
         f"""SELECT id, topic FROM reports JOIN report_labels ON id = report_id
         WHERE topic IS NOT NULL AND comment_text <> '' AND report_date >= '{TEST_FROM}'""",
     )
-    assert result.accuracy == pytest.approx(np.mean([guesses[id] == topic for id, topic in held_out]))
+    right = [guesses[id] == topic for id, topic in held_out]
+    assert result.accuracy == pytest.approx(np.mean(right))
     assert result.accuracy >= result.baseline_accuracy + 0.2
 
     earlier_labels = labels.where(~F.col("report_id").isin([id for id, _ in held_out]))
@@ -121,8 +122,10 @@ def test_every_region_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir)
     clusters, distances = (np.array([row[column] for row in rows]) for column in (2, 3))
     assert set(clusters) == {0, 1, 2, 3}
     centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(4)])
-    assert distances == pytest.approx(np.linalg.norm(profiles - centres[clusters], axis=1), abs=1e-6)
-    assert distances == pytest.approx(np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1))
+    to_own = np.linalg.norm(profiles - centres[clusters], axis=1)
+    to_nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1)
+    assert distances == pytest.approx(to_own, abs=1e-6)
+    assert distances == pytest.approx(to_nearest)
 
 
 def test_few_distinct_profiles_get_a_cluster_each(spark):

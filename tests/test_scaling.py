@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed tables."""
 
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewatch import schemas
 from platewatch.operators import crawls, extraction, skew
-from platewatch.queries import plates, quality, regions
+from platewatch.queries import authors, plates, quality, regions
 from platewatch.sources.tables import read_table
 from tests.helpers import NOON, bag, frame, pages_frame, physical_plan, rows_of
 
@@ -31,13 +32,21 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, split_keys, skewed, how):
     lookup = spark.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    joined = skew.salted_join(skewed, lookup, "key", skew.crowded_keys(skewed, "key"), "id", how)
+    joined = skew.salted_join(skewed, lookup, "key", skew.crowded_keys(skewed, "key"), how)
     assert bag(joined) == bag(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "salted"), [(100, False), (99, True)])
+def test_a_lookup_is_broadcast_if_it_fits(spark, split_keys, skewed, monkeypatch, limit, salted):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    joined = skew.lookup_join(skewed, spark.range(100).toDF("key"), "key")
+    assert ("_piece" in physical_plan(joined)) == salted
+    assert joined.count() == 2050
+
+
 def test_a_salted_join_spreads_a_hot_key_over_all_tasks(split_keys, no_broadcasts, skewed):
     crowded = skew.crowded_keys(skewed, "key")
-    joined = skew.salted_join(skewed, skewed.groupBy("key").count(), "key", crowded, "id")
+    joined = skew.salted_join(skewed, skewed.groupBy("key").count(), "key", crowded)
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 4000 / 5
 
 
@@ -90,5 +99,6 @@ def test_lookups_reach_the_scan(spark, sample_dir):
     assert "EqualTo(license_plate" in plan and "EqualTo(region_code" in plan
 
 
-def test_top_plates_are_cut_down_before_their_region_is_ranked(spark, sample_dir):
-    assert "row_number(), 3, Partial" in physical_plan(plates.top_plates_per_region(spark, sample_dir))
+@pytest.mark.parametrize("query", [plates.top_plates_per_region, authors.region_top_words])
+def test_candidates_are_cut_down_before_their_region_is_ranked(spark, sample_dir, query):
+    assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir)))

@@ -38,7 +38,8 @@ def test_a_repair_changes_only_wrong_codes_and_only_once(spark, store):
 
 
 def test_date_lookups_skip_the_months_of_a_rewritten_table(spark, store):
-    reports = reports_frame(spark, [report(time=datetime(2023, month, 1)) for month in (10, 11, 12)])
+    times = [datetime(2023, month, 1) for month in (10, 11, 12)]
+    reports = reports_frame(spark, [report(time=time) for time in times])
     maintenance.write_by_month(reports, store)
     by_month = maintenance.write_by_month(reports, store)
     assert bag(by_month, *reports.columns) == bag(reports)
