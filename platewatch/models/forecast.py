@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 _LEVEL_WEEKS = 8
 _PATTERN_WEEKS = 52
 
+# A day counts for at most this many times the mean of its region's active days.
+_SPIKE_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -34,59 +37,63 @@ def forecast_regions(
     A forecast is the product of three things that are learned from the daily counts:
 
     * the national level, the median of the last eight weekly totals, which a spike can't move;
-    * the weekday's share of a week, over the last year;
-    * the region's share of the last year, with its spike days trimmed.
+    * the weekday's share of the last year's reports, with spike days trimmed;
+    * the region's share of the same.
 
     The baseline is each region's daily mean over the last 365 days.
     """
-    count, age = F.col("report_count"), F.col("age")
     counts = materialize(daily_counts(reports))
+    age = F.col("age")
     history = counts.withColumn("age", F.datediff(F.lit(first_day), "report_day")).where(age > 0)
-    year = history.where(age <= 7 * _PATTERN_WEEKS)
-
-    week_totals = [_sum_if(F.ceil(age / 7) == week + 1) for week in range(_LEVEL_WEEKS)]
-    middle_weeks = F.slice(F.sort_array(F.array(*week_totals)), _LEVEL_WEEKS // 2, 2)
-    level = (middle_weeks[0] + middle_weeks[1]) / 2
-    weekdays = [_sum_if(F.weekday("report_day") == day) / F.sum(count) for day in range(7)]
-    national_week = year.agg(F.array(*(level * share for share in weekdays))).scalar()
-
-    # A region has at most 364 rows here. A day is trimmed to four times its region's daily mean.
-    ceiling = F.avg(count).over(Window.partitionBy("region_code")) * 4
-    weights = (
-        year.withColumn("trimmed", F.least(count, ceiling))
-        .groupBy("region_code")
-        .agg(F.sum("trimmed").alias("weight"))
-    )
+    year = _with_trimmed_counts(history.where(age <= 7 * _PATTERN_WEEKS))
+    weights = year.groupBy("region_code").agg(F.sum("trimmed").alias("weight"))
     regions = (
         history.groupBy("region_code")
-        .agg(F.sum(count).alias("reports"), (_sum_if(age <= 365) / 365).alias("baseline"))
+        .agg(
+            F.sum("report_count").alias("reports"),
+            (_sum_if(age <= 365, "report_count") / 365).alias("baseline"),
+        )
         .where(F.col("reports") >= min_reports)
         .join(weights, "region_code", "left")
     )
 
     horizon = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
-    share = F.col("weight") / grand_total(weights, "weight")
-    predicted = F.coalesce(share * F.get(national_week, F.weekday("report_day")), F.lit(0.0))
-    scored = (
+    national = F.get(_national_week(year), F.weekday("report_day"))
+    predicted = national * F.col("weight") / grand_total(weights, "weight")
+    scored = materialize(
         regions.withColumn("report_day", F.explode(horizon))
         .join(counts, ["region_code", "report_day"], "left")
         .select(
             "region_code",
             "report_day",
-            F.zeroifnull(count).alias("actual_reports"),
-            predicted.alias("predicted_reports"),
+            F.zeroifnull("report_count").alias("actual_reports"),
+            F.zeroifnull(predicted).alias("predicted_reports"),
             "baseline",
         )
     )
-    errors = [
-        F.zeroifnull(F.sum((F.col(guess) - F.col("actual_reports")) ** 2))
-        for guess in ("predicted_reports", "baseline")
-    ]
-    scored = materialize(scored)
-    error, baseline_error = scored.agg(*errors).first()
-    log.info("squared forecast error: %.1f, baseline: %.1f", error, baseline_error)
-    return Forecast(scored.drop("baseline"), error, baseline_error)
-
-
-def _sum_if(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("report_count")).otherwise(0))
+    errors = scored.agg(_squared_error("predicted_reports"), _squared_error("baseline")).first()
+    log.info("squared forecast error: %.1f, baseline: %.1f", *errors)
+    return Forecast(scored.drop("baseline"), *errors)
+
+
+def _with_trimmed_counts(year: DataFrame) -> DataFrame:
+    usual = F.avg("report_count").over(Window.partitionBy("region_code"))
+    return year.withColumn("trimmed", F.least("report_count", F.ceil(usual * _SPIKE_FACTOR)))
+
+
+def _national_week(year: DataFrame) -> Column:
+    """The reports expected in all regions together, as an array from Monday to Sunday."""
+    weeks_ago, weekday = F.ceil(F.col("age") / 7), F.weekday("report_day")
+    weeks = [_sum_if(weeks_ago == week, "report_count") for week in range(1, _LEVEL_WEEKS + 1)]
+    middle_weeks = F.slice(F.sort_array(F.array(*weeks)), _LEVEL_WEEKS // 2, 2)
+    level = (middle_weeks[0] + middle_weeks[1]) / 2
+    shares = [_sum_if(weekday == day, "trimmed") / F.sum("trimmed") for day in range(7)]
+    return year.agg(F.array(*(level * share for share in shares))).scalar()
+
+
+def _sum_if(condition: Column, count: str) -> Column:
+    return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
+
+def _squared_error(guess: str) -> Column:
+    return F.zeroifnull(F.sum((F.col(guess) - F.col("actual_reports")) ** 2))

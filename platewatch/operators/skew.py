@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is split over several tasks. The setting overrides the default.
 ROWS_PER_KEY_SETTING = "spark.platewatch.rowsPerKey"
-DEFAULT_ROWS_PER_KEY = 100_000
+DEFAULT_ROWS_PER_KEY = 10_000
 
 # Pieces are a tenth of that size, so that several can share a task without overloading it.
 _FINENESS = 10
