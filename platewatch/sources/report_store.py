@@ -68,7 +68,7 @@ class ReportStore(Store):
 
         Accepted rows get `as_of` as `created_at` and ids above all earlier ones, with gaps.
         Nothing is deduplicated, but a load whose label is already stored is not made again.
-        Rows from `extract_comments(keep_empty=True)` also extend the log of fetches.
+        A row with a value in a `fetched` column is no report but an entry for the log of fetches.
 
         One write routes every row to its table, so the input is computed once and not shuffled.
         """
@@ -136,14 +136,7 @@ def _with_month(reports: DataFrame) -> DataFrame:
 
 
 def _routed(rows: DataFrame) -> DataFrame:
-    checked = with_reject_reason(rows)
-    destination = F.when(F.col("reject_reason").isNull(), "reports").otherwise("quarantine")
-    if "fetched" not in rows.columns:
-        return checked.withColumn("table", destination)
-    # A fetch is logged through its first record, or through the placeholder of an empty page.
-    destinations = (
-        F.when(F.col("pos") > 0, F.array(destination))
-        .when(F.col("pos") == 0, F.array(destination, F.lit("fetches")))
-        .otherwise(F.array(F.lit("fetches")))
-    )
-    return checked.withColumn("table", F.explode(destinations))
+    logs_a_fetch = F.col("fetched").isNotNull() if "fetched" in rows.columns else F.lit(False)
+    valid = F.col("reject_reason").isNull()
+    table = F.when(logs_a_fetch, "fetches").when(valid, "reports").otherwise("quarantine")
+    return with_reject_reason(rows).withColumn("table", table)

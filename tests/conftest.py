@@ -15,8 +15,9 @@ ZONE = "Europe/Warsaw"
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that gives a failed task a second attempt, as a cluster would."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": ZONE,

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from platewatch.plans import ingest
@@ -11,7 +12,16 @@ from platewatch.schemas import REPORT_COLUMNS, REPORT_IDENTITY, REPORT_VALUES
 from platewatch.sources.page_files import read_page_files
 from platewatch.sources.report_store import LoadSummary, ReportStore
 from tests import brute_force
-from tests.helpers import NOON, bag, pages_frame, rows_of, sql_rows, table_rows
+from tests.helpers import (
+    NOON,
+    bag,
+    pages_frame,
+    report,
+    reports_frame,
+    rows_of,
+    sql_rows,
+    table_rows,
+)
 
 TIME = "2024-03-05 07:08:09"
 GOOD = f"QA 1 · {TIME} Jan fine\n"
@@ -70,6 +80,18 @@ def test_a_load_that_dies_in_mid_write_is_resumed_without_loss_or_doubling(spark
     assert ingest.unloaded_pages(pages, store).isEmpty()
 
 
+def test_tasks_that_are_lost_and_retried_leave_each_row_once(spark, store):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    reports = reports_frame(spark, [report(plate=f"QA {n}") for n in range(100)]).repartition(4)
+    assert store.load(reports.mapInArrow(lose_first_attempt, reports.schema)).saved == 100
+    assert bag(store.reports(), "license_plate") == bag(reports, "license_plate")
+    assert_unique_ids(store.reports())
+
+
 def test_a_repeated_merge_changes_nothing(spark, store):
     ingest.load_pages(pages_frame(spark, [GOOD, GOOD]), store)
     pages = pages_frame(spark, [GOOD, MIXED, MIXED], first_id=10)
@@ -81,6 +103,13 @@ def test_a_repeated_merge_changes_nothing(spark, store):
     assert_unique_ids(store.reports())
 
 
+def test_a_later_crawl_of_the_same_content_merges_nothing(spark, store):
+    assert ingest.merge_pages(pages_frame(spark, [GOOD]), store).count() == 1
+    later = pages_frame(spark, [GOOD], first_id=2)
+    assert ingest.merge_pages(later, store).isEmpty()
+    assert ingest.unloaded_pages(later, store).isEmpty()
+
+
 def test_merging_and_resuming_work_when_nothing_may_be_broadcast(spark, store, monkeypatch):
     monkeypatch.setattr("platewatch.operators.skew.MAX_BROADCAST_KEYS", -1)
     pages = pages_frame(spark, [MIXED, GOOD, GOOD])
