@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans import ingest
 from platewatch.plans.analysis_suite import publish_analyses
@@ -36,6 +36,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         options.as_of,
         resume=options.resume,
         source_format=options.format,
+        commits=options.commits,
     )
     print(f"{summary.processed_pages} pages, {summary.saved} reports, {summary.errors} errors")
 
@@ -54,13 +55,25 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = ReportStore(spark, options.reports)
-    reports = store.reports() if store.commits() else read_reports(spark, options.reports)
+    reports = _reports_at(spark, options.reports)
     publish_analyses(reports, options.output, options.as_of).show(truncate=False)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    _reports_at(spark, options.reports).createOrReplaceTempView("reports")
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data_dir)
+    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+
+
+def _reports_at(spark: SparkSession, path: str) -> DataFrame:
+    store = ReportStore(spark, path)
+    return store.reports() if store.commits() else read_reports(spark, path)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -77,12 +90,16 @@ def _parser() -> argparse.ArgumentParser:
     ranged.add_argument("--start-page", type=int, default=FIRST_PAGE)
     ranged.add_argument("--end-page", type=int, default=LAST_PAGE)
     ranged.add_argument("--format", choices=("parquet", "html"), default="parquet")
+    asking = argparse.ArgumentParser(add_help=False)
+    asking.add_argument("--output", help="write the result to this new Parquet folder")
+    asking.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="platewatch")
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", parents=[ranged], help="append a range of pages")
     load.add_argument("--resume", action="store_true", help="skip fetches that are already loaded")
+    load.add_argument("--commits", type=int, default=1, help="save progress this many times")
     load.set_defaults(run=_load)
 
     merge = commands.add_parser("merge", parents=[ranged], help="insert only unknown reports")
@@ -99,10 +116,13 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("output", help="the store for the results")
     analyse.set_defaults(run=_analyse)
 
-    query = commands.add_parser("query", help="run a named query on a dataset folder")
+    sql = commands.add_parser("sql", parents=[asking], help="run Spark SQL on the view `reports`")
+    sql.add_argument("reports", help="a report store or a Parquet table")
+    sql.add_argument("statement")
+    sql.set_defaults(run=_sql)
+
+    query = commands.add_parser("query", parents=[asking], help="run a named query on a dataset")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     query.set_defaults(run=_query)
     return parser

@@ -41,6 +41,15 @@ class LoadSummary:
     def errors(self) -> int:
         return self.rejected + self.failed_fetches
 
+    def __add__(self, later: "LoadSummary") -> "LoadSummary":
+        return LoadSummary(
+            later.load_no,
+            self.saved + later.saved,
+            self.rejected + later.rejected,
+            self.processed_pages + later.processed_pages,
+            self.failed_fetches + later.failed_fetches,
+        )
+
 
 class ReportStore(Store):
     """A store whose loads commit reports, rejected rows and progress together."""

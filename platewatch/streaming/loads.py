@@ -10,6 +10,7 @@ from platewatch.plans.ingest import load_pages
 from platewatch.schemas import REPORT_IDENTITY, REPORT_VALUES
 from platewatch.sources.report_store import ReportStore
 from platewatch.sources.store import Store
+from platewatch.sources.tables import spread
 from platewatch.streaming.batches import StreamSettings, commit_batches, sightings
 
 _DISTINCT_REPORTS = """
@@ -21,9 +22,11 @@ def start_page_load(
     pages: DataFrame, store: ReportStore, settings: StreamSettings, as_of: datetime | None = None
 ) -> StreamingQuery:
     """Load pages as they land, exactly as the batch load does. The stream keeps no state."""
-    return commit_batches(
-        pages, store, settings, lambda rows, label: load_pages(rows, store, as_of, label)
-    )
+
+    def commit(rows: DataFrame, label: str) -> None:
+        load_pages(spread(rows, "fetch_id"), store, as_of, label)
+
+    return commit_batches(pages, store, settings, commit)
 
 
 def start_delivery_load(

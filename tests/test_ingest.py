@@ -80,6 +80,15 @@ def test_a_load_that_dies_in_mid_write_is_resumed_without_loss_or_doubling(spark
     assert ingest.unloaded_pages(pages, store).isEmpty()
 
 
+def test_a_load_in_several_commits_equals_one_in_a_single_commit(spark, store, tmp_path):
+    source = str(tmp_path / "pages")
+    pages_frame(spark, [GOOD, None, MIXED] * 3).write.parquet(source)
+    summary = ingest.ingest_pages(spark, source, store.path, commits=3)
+    assert summary == LoadSummary(3, saved=6, rejected=6, processed_pages=6, failed_fetches=3)
+    assert bag(store.fetches(), "load_no") == {(1,): 3, (2,): 3, (3,): 3}
+    assert_unique_ids(store.reports())
+
+
 def test_tasks_that_are_lost_and_retried_leave_each_row_once(spark, store):
     def lose_first_attempt(batches):
         yield from batches
