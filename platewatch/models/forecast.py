@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.measures import grand_total
 from platewatch.operators.trends import daily_counts
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 log = logging.getLogger(__name__)
 

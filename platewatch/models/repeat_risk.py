@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.times import day_of
 from platewatch.operators.lookups import dated_before
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.trends import slot_counts
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 _MAX_ITERATIONS = 1000
 _ATTEMPTS = 20

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.text import words
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 # The vocabulary bounds the size of the model, which every executor gets a copy of.
 VOCABULARY_SIZE = 20_000

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.measures import leader
 from platewatch.functions.text import words
 from platewatch.functions.times import wall_clock
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.measures import wide
 from platewatch.functions.text import squeeze, words
 from platewatch.operators.skew import crowded_among, salted_join
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 
 def copied_comments(reports: DataFrame, min_length: int = 30, min_plates: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from platewatch.operators.cleaning import with_region_code, with_reject_reason
 from platewatch.operators.extraction import extract_comments
 from platewatch.operators.skew import crowded_keys, salted_join, with_preceding
 from platewatch.schemas import FIRST_PAGE, LAST_PAGE, REPORT_IDENTITY
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 # Long page ranges are handled in blocks of this many pages.
 PAGES_PER_BLOCK = 4096

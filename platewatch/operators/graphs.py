@@ -13,7 +13,7 @@ from platewatch.functions.authors import is_named
 from platewatch.functions.measures import grand_total
 from platewatch.operators.skew import crowded_keys, rows_per_key, salted_join
 from platewatch.operators.vehicles import mention_links
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 # The most steps that are chained into one plan between two writes. Early passes are shorter,
 # because they shrink the tables that all later steps read.

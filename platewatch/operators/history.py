@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.times import seconds_between
 from platewatch.operators.skew import split_by_crowding, with_preceding
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 # A report stops being recent one microsecond after it is thirty days old.
 _EXPIRY = timedelta(days=30, microseconds=1)

@@ -10,7 +10,7 @@ from platewatch.functions.plates import UNKNOWN_REGION
 from platewatch.functions.times import day_of, seconds_between, wall_clock
 from platewatch.operators.regions import region_counts
 from platewatch.schemas import REPORT_COLUMNS, REPORT_IDENTITY
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 OLDEST_PLAUSIBLE_YEAR = 2020
 

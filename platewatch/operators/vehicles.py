@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.measures import leader
 from platewatch.functions.plates import plates_in, vehicle_of
 from platewatch.operators.skew import crowded_keys, salted_join
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 
 
 def with_vehicle(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators import authors, dashboard, plates, quality, regions, trends
-from platewatch.sources.scratch import materialize
+from platewatch.scratch import materialize
 from platewatch.sources.store import Store
 
 _PARALLEL_WRITES = 4

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from platewatch import schemas
 from platewatch.functions.plates import region_of
 from platewatch.operators.quality import distinct_reports
+from platewatch.scratch import materialize
 from platewatch.sources.report_store import ReportStore
-from platewatch.sources.scratch import materialize
 
 
 def write_deduplicated(reports: DataFrame, store: ReportStore) -> DataFrame:

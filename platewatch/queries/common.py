@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from platewatch.scratch import scratch_folder
 from platewatch.sources.report_store import ReportStore
-from platewatch.sources.scratch import scratch_folder
 from platewatch.sources.tables import read_table
 
 AS_OF = datetime(2024, 1, 29, 12)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.models import forecast, repeat_risk, rhythms, themes, topics
 from platewatch.operators import sketches
 from platewatch.plans.summaries import append_daily_sketches
-from platewatch.sources.scratch import scratch_folder
+from platewatch.scratch import scratch_folder
 from platewatch.sources.store import Store
 from platewatch.sources.tables import read_table, spread
 

@@ -10,8 +10,8 @@ from platewatch.plans import maintenance, summaries
 from platewatch.plans.analysis_suite import publish_analyses
 from platewatch.queries import authors, plates, quality, regions, trends
 from platewatch.queries.common import AS_OF, NOW, REJECT_REASON, copy_of_reports, sql_region
+from platewatch.scratch import scratch_folder
 from platewatch.sources.report_store import ReportStore
-from platewatch.sources.scratch import scratch_folder
 from platewatch.sources.store import Store
 from platewatch.sources.tables import read_table
 

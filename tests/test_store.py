@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from platewatch.sources.scratch import scratch_folder
+from platewatch.scratch import scratch_folder
 from platewatch.sources.store import Store
 from tests.helpers import rows_of
 
