@@ -70,7 +70,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reports_at(spark: SparkSession, path: str) -> DataFrame:
     store = ReportStore(spark, path)
-    return store.reports() if store.commits() else read_reports(spark, path)
+    return store.reports() if any(store.history()) else read_reports(spark, path)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

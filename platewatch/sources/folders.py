@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,10 +10,17 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def find(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, in descending order of name."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
+    for match in reversed(file_system.globStatus(location) or ()):
+        yield match.getPath().toString()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

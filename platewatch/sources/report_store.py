@@ -119,7 +119,7 @@ class ReportStore(Store):
 
     def _highest_id(self) -> int:
         # Ids rise from commit to commit, so the last commit with any rows has the highest.
-        for commit in reversed(self.commits("reports")):
+        for commit in self.history("reports"):
             ids = self.spark.read.schema("id bigint").parquet(commit.table_folder("reports"))
             highest = ids.agg(F.max("id")).first()[0]
             if highest is not None:

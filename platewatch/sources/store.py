@@ -47,15 +47,25 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def commits(self, table: str | None = None) -> list[Commit]:
-        """All commits, or those that wrote to a table, oldest first."""
-        pattern = f"{self.path}/commit=*" + (f"/table={table}" if table else "")
-        matches = map(_COMMIT.match, folders.find(self.spark, pattern))
-        return [Commit(int(match[1]), match[2], match[3], match[0]) for match in matches]
+    def history(self, table: str | None = None) -> Iterator[Commit]:
+        """All commits, or those that wrote to a table, newest first.
+
+        Callers stop early, so a stream's batches don't slow down as its history grows.
+        """
+        for commit in self._matching("*"):
+            if table is None or folders.exists(self.spark, commit.table_folder(table)):
+                yield commit
 
     def find(self, label: str) -> Commit | None:
         """The commit with this label, if it was made."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        return next((found for found in self._matching(f"*-{label}") if found.label == label), None)
+
+    def current_commits(self, table: str) -> Iterator[Commit]:
+        """The commits that make up a table, newest first."""
+        for commit in self.history(table):
+            yield commit
+            if commit.mode == "replace":
+                return
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A table's current rows. Given a schema, a table that was never written is empty."""
@@ -79,23 +89,27 @@ class Store:
             raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
-        earlier = self.commits()
-        if any(commit.label == label for commit in earlier):
+        if self.find(label):
             raise ValueError(f"{self.path} already has a commit labelled {label!r}")
-        number = earlier[-1].number + 1 if earlier else 1
+        number = self._last_number() + 1
         hidden = Commit(number, mode, label, f"{self.path}/_unfinished/{uuid.uuid4().hex}")
         yield hidden
-        if any(commit.number >= number for commit in self.commits()):
+        if self._last_number() >= number:
             raise RuntimeError(f"another writer changed {self.path}; run the job again")
         folders.rename(self.spark, hidden.folder, f"{self.path}/commit={number:08}-{mode}-{label}")
 
+    def _matching(self, name: str) -> Iterator[Commit]:
+        for folder in folders.find(self.spark, f"{self.path}/commit={name}"):
+            number, mode, label = _COMMIT.fullmatch(folder).groups()
+            yield Commit(int(number), mode, label, folder)
+
+    def _last_number(self) -> int:
+        return next((commit.number for commit in self.history()), 0)
+
     def _parts(self, table: str, schema: str | None) -> list[DataFrame]:
         """The last replacement and the appends since, read apart as their layouts may differ."""
-        base, appends = [], []
-        for commit in self.commits(table):
-            if commit.mode == "replace":
-                base, appends = [commit.table_folder(table)], []
-            else:
-                appends.append(commit.table_folder(table))
+        paths = {"replace": [], "append": []}
+        for commit in self.current_commits(table):
+            paths[commit.mode].append(commit.table_folder(table))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return [reader.parquet(*paths) for paths in (base, appends) if paths] or [reader.parquet()]
+        return [reader.parquet(*part) for part in paths.values() if part] or [reader.parquet()]

@@ -7,7 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from platewatch.operators.crawls import crawl_progress, page_attempts
 from platewatch.operators.skew import lookup_join
 from platewatch.sources.store import Store
-from platewatch.streaming.batches import StreamSettings, commit_batches, latest_versions, read_log
+from platewatch.streaming.batches import (
+    StreamSettings,
+    commit_batches,
+    compact_if_fragmented,
+    latest_versions,
+)
 
 _ATTEMPTS = """
     crawl_id bigint, page_num bigint, processed boolean, failed_fetches bigint,
@@ -15,7 +20,7 @@ _ATTEMPTS = """
 """
 _PROGRESS = """
     crawl_id bigint, processed_pages bigint, failed_fetches bigint, next_page bigint,
-    progress_pct double, last_fetch timestamp_ntz
+    progress_pct double, last_fetch timestamp_ntz, version int
 """
 
 
@@ -29,7 +34,9 @@ def start_crawl_progress(
     """
 
     def commit(rows: DataFrame, label: str) -> None:
-        logged = read_log(store, "page_attempts", _ATTEMPTS)
+        compact_if_fragmented(store, "page_attempts", _ATTEMPTS)
+        compact_if_fragmented(store, "crawl_progress", _PROGRESS, _latest)
+        logged = store.read("page_attempts", _ATTEMPTS)
         with store.commit("append", label) as change:
             folder = change.table_folder("page_attempts")
             page_attempts(rows).write.parquet(folder)
@@ -44,4 +51,8 @@ def start_crawl_progress(
 
 def read_crawl_progress(store: Store) -> DataFrame:
     """The latest progress of every crawl that `start_crawl_progress` has seen."""
-    return latest_versions(store.read("crawl_progress", f"{_PROGRESS}, version int"), "crawl_id")
+    return _latest(store.read("crawl_progress", _PROGRESS)).drop("version")
+
+
+def _latest(progress: DataFrame) -> DataFrame:
+    return latest_versions(progress, "crawl_id")

@@ -106,9 +106,9 @@ def test_a_repeated_merge_changes_nothing(spark, store):
     pages = pages_frame(spark, [GOOD, MIXED, MIXED], first_id=10)
     assert rows_of(ingest.merge_pages(pages, store), "license_plate", "copies") == [("JO 4", 2)]
     assert (store.reports().count(), store.quarantine().count()) == (3, 4)
-    commits = store.commits()
+    commits = list(store.history())
     assert ingest.merge_pages(pages, store).isEmpty()
-    assert store.commits() == commits
+    assert list(store.history()) == commits
     assert_unique_ids(store.reports())
 
 

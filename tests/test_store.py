@@ -29,6 +29,14 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, store):
     assert ids(store) == []
 
 
+def test_history_is_newest_first_and_labels_match_whole(spark, store):
+    labels = [f"day-{number}" for number in range(11)]
+    for label in labels:
+        store.append("numbers", spark.range(0), label)
+    assert [commit.label for commit in store.history()] == labels[::-1]
+    assert (store.find("day-1").number, store.find("1")) == (2, None)
+
+
 def test_an_interrupted_commit_leaves_no_trace(spark, store):
     with pytest.raises(KeyboardInterrupt), store.commit("append", "monday") as commit:
         spark.range(3).write.parquet(commit.table_folder("numbers"))

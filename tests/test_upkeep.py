@@ -34,7 +34,7 @@ def test_a_repair_changes_only_wrong_codes_and_only_once(spark, store):
     assert bag(store.reports().drop("region_code")) == before
     assert store.quarantine().count() == 1
     assert maintenance.repair_region_codes(store).isEmpty()
-    assert len(store.commits()) == 2
+    assert len(list(store.history())) == 2
 
 
 def test_date_lookups_skip_the_months_of_a_rewritten_table(spark, store):
