@@ -15,6 +15,8 @@ from platewatch.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
 
+LOG_ENTRY = "is_log_entry"
+
 # Where a stored row came from. A loader fills the columns that apply to it; the rest are null.
 _ORIGIN = """
     load_no int, fetch_id bigint, crawl_id bigint, page_num bigint, pos int, record_id bigint,
@@ -77,7 +79,7 @@ class ReportStore(Store):
 
         Accepted rows get `as_of` as `created_at` and ids above all earlier ones, with gaps.
         Nothing is deduplicated, but a load whose label is already stored is not made again.
-        A row with a value in a `fetched` column is no report but an entry for the log of fetches.
+        Rows that a `LOG_ENTRY` column marks are no reports and go to the log of fetches.
 
         One write routes every row to its table, so the input is computed once and not shuffled.
         """
@@ -145,7 +147,7 @@ def _with_month(reports: DataFrame) -> DataFrame:
 
 
 def _routed(rows: DataFrame) -> DataFrame:
-    logs_a_fetch = F.col("fetched").isNotNull() if "fetched" in rows.columns else F.lit(False)
+    logs_a_fetch = F.col(LOG_ENTRY) if LOG_ENTRY in rows.columns else F.lit(False)
     valid = F.col("reject_reason").isNull()
     table = F.when(logs_a_fetch, "fetches").when(valid, "reports").otherwise("quarantine")
-    return with_reject_reason(rows).withColumn("table", table)
+    return with_reject_reason(rows).withColumn("table", table).drop(LOG_ENTRY)
