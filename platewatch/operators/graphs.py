@@ -52,15 +52,15 @@ def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
         strong = degrees(judged_by, side).where(F.col("links") >= min_links).select(side)
         return salted_join(rows, strong, side, crowded[side], "left_semi")
 
-    size, steps = links.count(), 2
+    steps = 2
     while True:
         # Each step filters `links` afresh, so the plan grows by one join and doesn't double.
         kept = links
         for side in islice(cycle(_SIDES), steps - 1):
             kept = of_strong(links, side, judged_by=kept)
         links = materialize(of_strong(kept, "author", judged_by=kept))
-        size_before, size = size, links.count()
-        if size == size_before:
+        # A pass ends by pruning authors, so only plates can still be weak.
+        if degrees(links, "plate").where(F.col("links") < min_links).isEmpty():
             break
         steps = min(2 * steps, _MAX_STEPS)
 

@@ -71,6 +71,15 @@ def test_scratch_folders_lie_in_the_configured_folder():
     assert first.startswith("hdfs:///shared/rows-") and first != second
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    folder = scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+    assert folder.startswith(f"{chosen[-1]}/rows-")
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "rows")
