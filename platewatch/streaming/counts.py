@@ -12,13 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platewatch.functions.times import day_of
 from platewatch.plans.summaries import read_regional_statistics
 from platewatch.sources.store import Store
-from platewatch.streaming.batches import (
-    StreamSettings,
-    added_up,
-    commit_batches,
-    sightings,
-    upserted,
-)
+from platewatch.streaming.batches import StreamSettings, commit_batches, sightings
 
 _DAILY_ACTIVITY = """
     report_day date, daily_reports bigint, regions_active bigint, unique_plates bigint
@@ -29,16 +23,19 @@ _TRAILING_COUNTS = "window_end timestamp_ntz, report_count bigint"
 def start_regional_statistics(
     reports: DataFrame, store: Store, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep each region's number of reports and latest load time current."""
-    totals = reports.groupBy("region_code").agg(
-        F.count("*").alias("report_count"), F.max("created_at").alias("last_updated")
+    """Keep each region's number of reports and latest load time current.
+
+    The stored table is the only state, so the stream can also carry on from a rebuilt one.
+    """
+    increments = reports.select(
+        "region_code", F.lit(1).alias("report_count"), F.col("created_at").alias("last_updated")
     )
 
-    def commit(changed: DataFrame, label: str) -> None:
-        current = upserted(read_regional_statistics(store), changed, "region_code")
+    def commit(rows: DataFrame, label: str) -> None:
+        current = _folded(read_regional_statistics(store), rows, greatest="last_updated")
         store.replace("regional_statistics", current, label)
 
-    return commit_batches(totals, store, settings, commit)
+    return commit_batches(increments, store, settings, commit)
 
 
 def start_daily_activity(
@@ -55,30 +52,19 @@ def start_daily_activity(
     facts = reports.select(
         day_of("report_date").alias("report_day"), F.posexplode(values).alias("fact", "value")
     )
-    seen = sightings(facts, facts.columns, F.count("*").alias("reports"))
-
-    def commit(changed: DataFrame, label: str) -> None:
-        is_new = F.col("is_new") & F.col("value").isNotNull()
-        increments = changed.select(
-            "report_day",
-            F.when(happened, F.col("reports")).alias("daily_reports"),
-            (region & is_new).cast("long").alias("regions_active"),
-            (plate & is_new).cast("long").alias("unique_plates"),
-        )
-        # The report count is a running total, so the greatest is the latest.
-        current = (
-            read_daily_activity(store)
-            .unionByName(increments)
-            .groupBy("report_day")
-            .agg(
-                F.max("daily_reports").alias("daily_reports"),
-                F.sum("regions_active").alias("regions_active"),
-                F.sum("unique_plates").alias("unique_plates"),
-            )
-        )
+    is_new = F.col("is_new") & F.col("value").isNotNull()
+    changes = sightings(facts, facts.columns, F.count("*").alias("running_total")).select(
+        "report_day",
+        F.when(happened, F.col("running_total")).alias("daily_reports"),
+        (region & is_new).cast("long").alias("regions_active"),
+        (plate & is_new).cast("long").alias("unique_plates"),
+    )
+
+    def commit(rows: DataFrame, label: str) -> None:
+        current = _folded(read_daily_activity(store), rows, greatest="daily_reports")
         store.replace("daily_activity", current, label)
 
-    return commit_batches(seen, store, settings, commit)
+    return commit_batches(changes, store, settings, commit)
 
 
 def read_daily_activity(store: Store) -> DataFrame:
@@ -102,8 +88,7 @@ def start_trailing_counts(
         increments = per_hour.withColumn("end_hour", end_hours).select(
             window_end.alias("window_end"), F.col("count").alias("report_count")
         )
-        current = added_up(read_trailing_counts(store), increments, "window_end")
-        store.replace("trailing_counts", current, label)
+        store.replace("trailing_counts", _folded(read_trailing_counts(store), increments), label)
 
     return commit_batches(reports.select("report_date"), store, settings, commit)
 
@@ -111,3 +96,10 @@ def start_trailing_counts(
 def read_trailing_counts(store: Store) -> DataFrame:
     """The table that `start_trailing_counts` keeps."""
     return store.read("trailing_counts", _TRAILING_COUNTS)
+
+
+def _folded(stored: DataFrame, changes: DataFrame, greatest: str | None = None) -> DataFrame:
+    """Both tables combined by their first column: sums, and the maximum of `greatest`."""
+    key, *values = stored.columns
+    folds = ((F.max if name == greatest else F.sum)(name).alias(name) for name in values)
+    return stored.unionByName(changes).groupBy(key).agg(*folds)

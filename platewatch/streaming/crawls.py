@@ -7,12 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platewatch.operators.crawls import crawl_progress, page_attempts
 from platewatch.operators.skew import lookup_join
 from platewatch.sources.store import Store
-from platewatch.streaming.batches import (
-    StreamSettings,
-    commit_batches,
-    compact_if_fragmented,
-    latest_versions,
-)
+from platewatch.streaming.batches import StreamSettings, commit_batches, compact_if_fragmented
 
 _ATTEMPTS = """
     crawl_id bigint, page_num bigint, processed boolean, failed_fetches bigint,
@@ -55,4 +50,5 @@ def read_crawl_progress(store: Store) -> DataFrame:
 
 
 def _latest(progress: DataFrame) -> DataFrame:
-    return latest_versions(progress, "crawl_id")
+    newest = F.max_by(F.struct(*progress.columns), "version").alias("row")
+    return progress.groupBy("crawl_id").agg(newest).select("row.*")
