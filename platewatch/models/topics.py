@@ -51,17 +51,8 @@ def classify_topics(reports: DataFrame, labels: DataFrame, test_from: datetime)
         return TopicResult(tag_reports(reports, None), None, None, None)
 
     model = _learner().fit(_with_words(training))
-    count, topic = F.col("count"), F.col("topic")
-    accuracy, baseline = (
-        _with_guess(examples.where("held_out"), model)
-        .agg(
-            *(
-                F.sum(count * (topic == guess).cast("int")) / F.sum(count)
-                for guess in (F.col("guess"), F.lit(commonest))
-            )
-        )
-        .first()
-    )
+    tested = _with_guess(examples.where("held_out"), model)
+    accuracy, baseline = tested.agg(_accuracy(F.col("guess")), _accuracy(F.lit(commonest))).first()
     log.info("topic accuracy on held-out labels: %s, baseline: %s", accuracy, baseline)
     return TopicResult(tag_reports(reports, model), model, accuracy, baseline)
 
@@ -88,6 +79,10 @@ def _learner() -> Pipeline:
     )
 
 
+def _accuracy(guess: Column) -> Column:
+    return F.sum(F.when(F.col("topic") == guess, F.col("count")).otherwise(0)) / F.sum("count")
+
+
 def _has_comment() -> Column:
     return F.coalesce(F.col("comment_text") != "", F.lit(False))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.measures import leader
 from platewatch.functions.plates import plates_in, vehicle_of
-from platewatch.operators.skew import crowded_keys, salted_join
+from platewatch.operators.skew import crowded_keys, fits_broadcast, salted_join
 from platewatch.scratch import materialize
 
 
@@ -52,7 +52,7 @@ def plate_typo_candidates(reports: DataFrame, factor: int = 5) -> DataFrame:
         return F.overlay(vehicle, F.lit(new), cut + 1, removed)
 
     mistakes = F.array(edited("", 1), edited("?", 1), edited("?", 0))
-    favourites = (
+    favourites = materialize(
         cuts.where(F.col("report_count") >= factor)
         .withColumn("pattern", F.explode(mistakes))
         .groupBy("pattern")
@@ -61,10 +61,12 @@ def plate_typo_candidates(reports: DataFrame, factor: int = 5) -> DataFrame:
             F.max("report_count").alias("likely_count"),
         )
     )
+    # Spark sizes the other side before it is exploded, and left alone would broadcast that one.
+    favourites = favourites.hint("broadcast" if fits_broadcast(favourites) else "merge")
     fitting = F.when(cut < F.length(vehicle), edited("?", 1)).otherwise(vehicle)
     return (
         cuts.withColumn("pattern", fitting)
-        .join(materialize(favourites), "pattern")
+        .join(favourites, "pattern")
         .where(F.col("likely_count") >= F.col("report_count") * factor)
         .groupBy("vehicle", "report_count")
         .agg(

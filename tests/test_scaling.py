@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewatch import schemas
 from platewatch.operators import crawls, extraction, skew
-from platewatch.queries import authors, plates, quality, regions
+from platewatch.queries import authors, plates, quality, regions, vehicles
 from platewatch.sources.tables import read_table
 from tests.helpers import NOON, bag, frame, pages_frame, physical_plan, rows_of
 
@@ -90,6 +90,12 @@ def test_region_share_reads_one_column_once(spark, sample_dir):
     assert plan.count("ReadSchema") == plan.count("ReadSchema: struct<region_code:string>")
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BuildRight"), (0, "SortMergeJoin")])
+def test_typo_search_never_broadcasts_all_vehicles(spark, sample_dir, monkeypatch, limit, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    assert join in physical_plan(vehicles.plate_typo_candidates(spark, sample_dir))
+
+
 def test_quality_checks_share_one_scan(spark, sample_dir):
     assert physical_plan(quality.quality_checks(spark, sample_dir)).count("FileScan") == 1
 
