@@ -39,9 +39,9 @@ def extract_nearby(pages: DataFrame) -> DataFrame:
     return _record_rows(_parsed(pages), nearby_records(F.col("_page.text")), "words")
 
 
-def extract_elements(pages: DataFrame) -> DataFrame:
-    """A record for each div, p or span of the html whose only text holds a plate and a time."""
-    parsed = _parsed(pages, with_elements=True)
+def extract_elements(pages: DataFrame, markup_col: str = "html") -> DataFrame:
+    """A record for each div, p or span of the markup whose only text holds a plate and a time."""
+    parsed = _parsed(pages.withColumn("html", F.col(markup_col)), with_elements=True)
     return _record_rows(parsed, element_records(F.col("_page.elements")), "words")
 
 

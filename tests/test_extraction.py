@@ -66,6 +66,11 @@ def test_element_records(spark):
     assert extracted(spark, extraction.extract_elements, cases) == cases
 
 
+def test_elements_can_be_sought_in_another_column(spark):
+    texts = extraction.page_text(pages_frame(spark, [f"&lt;p&gt;{T} Ola saw KR 55&lt;/p&gt;"]))
+    assert rows_of(extraction.extract_elements(texts, "text"), "license_plate") == [("KR 55",)]
+
+
 def test_first_strategy_with_a_possible_time_wins(spark):
     cases = {
         f"WA 1 · {T} Jan x\nKR 55 seen {U} Ola y": [("WA 1", "Jan", "x", 1)],
