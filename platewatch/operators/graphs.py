@@ -68,13 +68,15 @@ def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
     return authors.union(plates).toDF("member_type", "member", "links")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_degree: int | None = None) -> DataFrame:
     """For edges from `source` to a different `target`: each `vertex` and its smallest `root`.
 
     Alternates large-star and small-star steps until every component is a star (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). The edges never grow in number, and a
-    chain of n vertices takes about log n passes.
+    chain of n vertices takes about log n passes. The edges of a vertex with more than
+    `max_degree`, by default `rows_per_key`, are split over several tasks.
     """
+    max_degree = max_degree or rows_per_key(edges)
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     links = materialize(
         edges.select(
@@ -94,7 +96,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not unsettled:
             return vertices.select("vertex", least.alias("root"))
         crowded = {
-            end: crowded_keys(links, end) if top_degree > rows_per_key(links) else None
+            end: crowded_keys(links, end, max_degree) if top_degree > max_degree else None
             for end in links.columns
         }
 

@@ -23,17 +23,18 @@ def rows_per_key(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
-def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFrame | None:
     """The keys with too many rows for one task and the `pieces` each needs, or `None` if none.
 
     This runs a count over the key column. The result is bounded and marked for broadcast.
+    A job whose rows are costly can give a `limit` of its own in place of `rows_per_key`.
     """
-    return crowded_among(rows.groupBy(key).count(), key)
+    return crowded_among(rows.groupBy(key).count(), key, limit)
 
 
-def crowded_among(counts: DataFrame, key: str) -> DataFrame | None:
+def crowded_among(counts: DataFrame, key: str, limit: int | None = None) -> DataFrame | None:
     """`crowded_keys` for a table that already has each key's `count`."""
-    count, limit = F.col("count"), rows_per_key(counts)
+    count, limit = F.col("count"), limit or rows_per_key(counts)
     pieces = F.least(F.ceil(count * _FINENESS / limit), F.lit(MAX_PIECES))
     crowded = (
         counts.where(count > limit)
