@@ -161,14 +161,19 @@ def _collect(counts: DataFrame) -> Table:
 
 
 def _fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic regression by damped Newton steps, with a weak pull towards the prior curve."""
+    """Logistic regression by damped Newton steps, with a weak pull towards the prior curve.
+
+    The two classes weigh the same, so the threshold doesn't move with the share of toxic labels.
+    """
+    sizes = np.bincount(labels, minlength=2)
+    importance = len(labels) / (2 * sizes[labels])
     inputs = np.column_stack([_PRIOR_SLOPE * margins, np.ones(len(margins))])
     prior = np.array([1.0, _PRIOR_INTERCEPT])
     weights = np.zeros(2)
     for _ in range(100):
         predicted = (1 + np.tanh(inputs @ weights / 2)) / 2
-        gradient = inputs.T @ (predicted - labels) + (weights - prior)
-        curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + np.eye(2)
+        gradient = inputs.T @ (importance * (predicted - labels)) + (weights - prior)
+        curvature = (inputs.T * (importance * predicted * (1 - predicted))) @ inputs + np.eye(2)
         weights -= np.linalg.solve(curvature, gradient) / 2
     # Whatever a few labels say, more toxic evidence never lowers a score.
     return _PRIOR_SLOPE * max(float(weights[0]), 0.01), float(weights[1])

@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, toxic int"
 
 def labelled_rows() -> list[tuple[int, str, int]]:
     """Toxic texts have a word of their own, or two ordinary words in an order of their own."""
-    random, endings = Random(11), ["grawlix", "go away", *["away we go", "go on, away"] * 3]
+    random, endings = Random(11), ["grawlix", "go away", *["away go", "go on, away"] * 3]
     return [(n, f"{prose(random, 30)} {endings[n % 8]}", int(n % 8 < 2)) for n in range(800)]
 
 
@@ -66,7 +66,7 @@ def test_words_and_word_order_both_count(spark, model):
 @pytest.mark.parametrize("context", ["go", "grawlix", "unheard"])
 def test_each_model_sums_to_one(model, context):
     known = bigrams_of(ragged([text for _, text, _ in labelled_rows()])).values & 0xFFFFFFFF
-    telling = bigrams_of(ragged(["grawlix go away we on"])).values & 0xFFFFFFFF
+    telling = bigrams_of(ragged(["grawlix go away on"])).values & 0xFFFFFFFF
     one_word_per_slot = np.arange(SHARED_SLOTS)
     for words in known, telling:
         one_word_per_slot[words % SHARED_SLOTS] = words
