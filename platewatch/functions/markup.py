@@ -22,13 +22,17 @@ _VOID_TAGS = frozenset(
 )
 _ASCII_SPACE = " \t\n\f\r"
 
+# An unquoted value takes a final slash with it, so that slash doesn't close the tag.
+_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+
 # Every branch may run to the end of the page, so no input makes the scan quadratic.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# A CDATA section is dropped whole, like a comment.
 _MARKUP = re.compile(
     rf"""(<(?:
-          (script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\s*\2\s*>|\Z)
-        | (/?[a-z][^\s/>]*+){_ATTRIBUTES}>?
+          (script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\s*\2\s*>|\Z)
+        | (/?[a-z][^\s/>]*+){_ATTRIBUTES}(/?)>?
         | !--.*?(?:--\s*>|\Z)
+        | !\[CDATA\[.*?(?:\]\]>|\Z)
         | [!?/][^>]*+>?
     ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -38,15 +42,15 @@ _CONTEXT_TAG = re.compile(r"<(?:pre|textarea|template)", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 
-def _split(markup: str) -> tuple[list[str], list[str], list[str | None]]:
-    """The text nodes, and between each two of them a piece of markup and its tag name, if any."""
+def _split(markup: str) -> tuple[list[str], list[str | None], list[str | None]]:
+    """The text nodes, and for the markup between each two its tag name and closing slash if any."""
     pieces = _MARKUP.split(markup)
-    nodes, sources, tags = pieces[::4], pieces[1::4], pieces[3::4]
-    if tags and tags[-1] and not sources[-1].endswith(">"):
+    nodes, tags, slashes = pieces[::5], pieces[3::5], pieces[4::5]
+    if tags and tags[-1] and not pieces[-5].endswith(">"):
         # A tag that the end of the page cuts off is text.
-        nodes[-2:] = [nodes[-2] + sources.pop()]
-        tags.pop()
-    return nodes, sources, tags
+        nodes[-2:] = [nodes[-2] + pieces[-5]]
+        del tags[-1], slashes[-1]
+    return nodes, tags, slashes
 
 
 def _node_text(node: str, verbatim: bool = False) -> str:
@@ -80,7 +84,7 @@ def read_markup(markup: str) -> tuple[str, list[str]]:
     chain, sole_text = 1, None
 
     # The end of the page acts as the end tag of a nameless element that holds everything.
-    for text, source, tag in zip_longest(*_split(markup), fillvalue="/"):
+    for text, tag, closes_itself in zip_longest(*_split(markup), fillvalue="/"):
         if text and not open_count["template"]:
             text = _node_text(text, open_count["pre"] + open_count["textarea"] > 0)
             visible.append(text)
@@ -100,7 +104,7 @@ def read_markup(markup: str) -> tuple[str, list[str]]:
                     elements.append(sole_text)
                 if closed == name:
                     break
-        elif name and name not in _VOID_TAGS and source[-2] != "/":
+        elif name and name not in _VOID_TAGS and not closes_itself:
             if sole_text is not None:
                 chain, sole_text = len(stack), None
             stack.append(name)

@@ -74,7 +74,7 @@ class TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.handle_startendtag("comment", [])
 
-    handle_decl = handle_comment
+    handle_decl = unknown_decl = handle_comment
 
 
 def parse(html: str) -> Element:

@@ -15,6 +15,9 @@ PIECES = [
     *(f"</{tag}>" for tag in TAGS),
     *["<P class=x>", "</P >", '<div title="a > b">', "<span/>", "<br>", "<br/>", "<img src='>'>"],
     *["<!-- <p> -->", "<!DOCTYPE html>", "<script>1 < 2 '</p>'</script>", "<style>p > b</style>"],
+    *(f"<{tag} href=/a/1/>" for tag in ["a", "p", "template"]),
+    *(f"<{tag} src=/js/>decoy</{tag}>" for tag in ["script", "style"]),
+    *["</a>", "<p id=x />", "<p id='x'/>", "<![CDATA[x > y]]>"],
     *["word", " ", "\n\t", "\r", "\u00a0", "\0", "< ", "<3", ">"],
     *["&amp;", "&amp ", "&#322;", "&#32;"],
 ]
@@ -34,6 +37,9 @@ PIECES = [
         ("1 < 2 <3 \r\0\u00a0", "1 < 2 <3 \r\0\u00a0"),
         ("a<script>never closed <p>b</p>", "a"),
         ("a<!-- never closed <p>b</p>", "a"),
+        ("<script src=/js/>QA 1 · 2024-01-01 10:00:00 decoy x</script>", ""),
+        ("<script src='/js/'/>a", "a"),
+        ("a<![CDATA[x > y]]>b<![CDATA[ never closed > c", "ab"),
         ("a <b c <p>d", "a d"),
         ("a <b and the page is cut", "a <b and the page is cut"),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
@@ -53,6 +59,7 @@ def test_text(html, text):
         ("<div><b></b><p>a</p></div>", ["a"]),
         ("<p>a<br></p><p>b<!-- c --></p><p>d</b>e</p>", []),
         ("<p>a<p>b", ["b"]),
+        ("<div><a href=/p/1/>QA 123 Jan hi</a></div>", ["QA 123 Jan hi"]),
     ],
 )
 def test_elements_with_one_text_node(html, elements):
