@@ -1,24 +1,30 @@
-"""Finding the recurring themes of the comments without labels."""
+"""Finding the recurring themes of the comments without labels.
 
+Comments are short, so the model is a mixture: each comment has one theme, and each theme makes some
+words likelier than they are overall. It is fitted by expectation-maximisation.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.functions.measures import leader
 from platewatch.functions.text import words
 from platewatch.scratch import materialize
 
-# The vocabulary bounds the size of the model, which every executor gets a copy of.
-VOCABULARY_SIZE = 20_000
+# Words are hashed to so many slots. That bounds the model, which every executor gets a copy of.
+WORD_SLOTS = 1 << 16
 WORDS_PER_THEME = 8
 
-# Online training makes this many updates. Their batches add up to the whole table, or to several
-# times a small one.
-_UPDATES = 20
-_MIN_BATCH = 4000
+# The theme of the comments that have no word to judge them by.
+NO_THEME = -1
+
+# Every word counts as having so many more uses that favour no theme, which calms the rare ones.
+_NEUTRAL_USES = 2.0
 
 
 @dataclass(frozen=True)
@@ -30,70 +36,58 @@ class Themes:
 
 
 def discover_themes(
-    reports: DataFrame,
-    themes: int = 8,
-    min_comments: int = 3,
-    max_share: float = 0.05,
-    seed: int = 1,
+    reports: DataFrame, themes: int = 8, max_share: float = 0.05, passes: int = 20, seed: int = 1
 ) -> Themes:
-    """Fit latent Dirichlet allocation to the comments and work out each comment's mix.
+    """Fit the themes to all comments and work out how likely each is for each comment.
 
-    No stop-word list is needed: a word counts if it is in `min_comments` comments or more, but
-    not in over `max_share` of them. Comments without such a word have no mix.
+    Each of the `passes` covers every comment, whatever their number. No word is left out and no
+    stop-word list is needed: a word that is in more than `max_share` of the comments just weighs
+    the less, the more common it is. A comment without a word has weights of zero.
     """
-    spark = reports.sparkSession
     comments = materialize(
-        reports.where(F.col("comment_text") != "").select(
-            "id", "region_code", F.array_distinct(words(F.col("comment_text"))).alias("words")
-        )
+        reports.where(F.col("comment_text") != "")
+        .select("id", "region_code", F.array_distinct(words(F.col("comment_text"))).alias("words"))
+        .withColumn("slots", F.transform("words", _slot))
     )
-    total = comments.count()
-    frequent = (
-        comments.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(min_comments, total * max_share))
-        .orderBy(F.desc("count"), "word")
-    )
-    vocabulary = [row.word for row in frequent.take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return Themes(
-            spark.createDataFrame([], "theme_id int, top_words string"),
-            spark.createDataFrame([], "id bigint, region_code string, weights array<double>"),
-        )
+    uses, names = _slot_words(comments)
+    # The words of a small table are all common, so the limit is never below that of a typical one.
+    limit = max(max_share * comments.count(), np.median(uses[uses > 0]) if names else 1)
+    damping = (limit / np.maximum(uses, limit))[:, None] ** 2
+
+    lifts = np.random.default_rng(seed).normal(0, 0.5, (WORD_SLOTS, themes))
+    for _ in range(passes if names else 1):
+        counts = _expected_counts(comments, _mixer(damping * lifts), themes)
+        sizes = (damping * counts).sum(axis=0) + 1
+        relative = counts * sizes.sum() / sizes
+        lifts = np.log((relative + _NEUTRAL_USES) / (uses[:, None] + _NEUTRAL_USES))
+
+    ranked = np.argsort(-damping * counts * lifts, axis=0, kind="stable")[:WORDS_PER_THEME].T
+    top_words = [" ".join(names[slot] for slot in slots if slot in names) for slots in ranked]
+    descriptions, mix = [(NO_THEME, ""), *enumerate(top_words)], _mixer(damping * lifts)
+
+    @F.arrow_udf("array<double>")
+    def weights(slots: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(themes * np.arange(len(slots) + 1), mix(slots).ravel())
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = counter.transform(comments)
-    learner = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_BATCH / total)),
-        learningOffset=2.0,
-        optimizeDocConcentration=False,
-    )
-    model = learner.fit(vectors)
-
-    top_words = [
-        (theme.topic, " ".join(vocabulary[index] for index in theme.termIndices))
-        for theme in model.describeTopics(WORDS_PER_THEME).take(themes)
-    ]
-    weights = vector_to_array(model.getTopicDistributionCol()).alias("weights")
-    mixes = materialize(model.transform(vectors).select("id", "region_code", weights))
     return Themes(
-        spark.createDataFrame(top_words, "theme_id int, top_words string"),
-        mixes.where(F.array_max("weights") > 0),
+        reports.sparkSession.createDataFrame(descriptions, "theme_id int, top_words string"),
+        materialize(comments.select("id", "region_code", weights("slots").alias("weights"))),
     )
 
 
 def region_theme_mix(themes: Themes) -> DataFrame:
-    """Per region and theme: the comments that it leads, and its share of the region's comments."""
-    weight = F.col("weight")
-    per_theme = themes.mixes.select("*", F.posexplode("weights").alias("theme_id", "weight"))
-    leading = F.col("theme_id") + 1 == F.array_position("weights", F.array_max("weights"))
+    """Per region and theme: the comments that it leads, and its share of the region's comments.
+
+    `NO_THEME` has a row like any other, so a region's rows account for all of its comments.
+    """
+    weight, place = F.col("weight"), F.col("place")
+    wordless = (F.array_max("weights") == 0).cast("double")
+    mixes = themes.mixes.withColumn("weights", F.array_prepend("weights", wordless))
+    per_theme = mixes.select("*", F.posexplode("weights").alias("place", "weight"))
+    leading = place + 1 == F.array_position("weights", F.array_max("weights"))
     theme = Window.partitionBy("theme_id")
     return (
-        per_theme.groupBy("region_code", "theme_id")
+        per_theme.groupBy("region_code", (place + NO_THEME).alias("theme_id"))
         .agg(
             F.count("*").alias("comments"),
             F.count_if(leading).alias("leading_comments"),
@@ -109,3 +103,46 @@ def region_theme_mix(themes: Themes) -> DataFrame:
             (F.sum(weight).over(theme) / F.sum("comments").over(theme)).alias("national_share"),
         )
     )
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), WORD_SLOTS)
+
+
+def _slot_words(comments: DataFrame) -> tuple[np.ndarray, dict[int, str]]:
+    """How often each slot is used, and the commonest word of every slot in use."""
+    vocabulary = comments.select(F.explode("words").alias("word")).groupBy("word").count()
+    slots = vocabulary.groupBy(_slot(F.col("word"))).agg(F.sum("count"), leader("word", "count"))
+    slot, uses, word = (column.to_numpy() for column in slots.toArrow().columns)
+    return np.bincount(slot, uses, WORD_SLOTS), dict(zip(slot.tolist(), word))
+
+
+def _mixer(evidence: np.ndarray) -> Callable[[pa.ListArray], np.ndarray]:
+    """A function from comments' slots to their themes' probabilities, given each slot's say."""
+
+    def mix(slots: pa.ListArray) -> np.ndarray:
+        lengths, found = slots.value_lengths().to_numpy(), evidence[slots.flatten().to_numpy()]
+        comment = np.repeat(np.arange(len(slots)), lengths)
+        scores = np.column_stack([np.bincount(comment, theme, len(slots)) for theme in found.T])
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True) * (lengths > 0)[:, None]
+
+    return mix
+
+
+def _expected_counts(comments: DataFrame, mix: Callable, themes: int) -> np.ndarray:
+    """One pass: for each slot and theme, the uses that the current model puts down to the theme."""
+    names = [f"theme_{number}" for number in range(themes)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((themes, WORD_SLOTS))
+        for slots in (batch["slots"] for batch in batches):
+            shares = np.repeat(mix(slots), slots.value_lengths().to_numpy(), axis=0)
+            counts += [np.bincount(slots.flatten(), theme, WORD_SLOTS) for theme in shares.T]
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([used, *counts[:, used]], ["slot", *names])
+
+    schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
+    totals = comments.select("slots").mapInArrow(count, schema).groupBy("slot").sum(*names)
+    slot, *sums = (column.to_numpy() for column in totals.toArrow().columns)
+    return np.column_stack([np.bincount(slot, theme, WORD_SLOTS) for theme in sums])

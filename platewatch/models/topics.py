@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,11 @@ from platewatch.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The vocabulary bounds the size of the model, which every executor gets a copy of.
-VOCABULARY_SIZE = 100_000
+# Words are hashed to so many slots. That bounds the model, which every executor gets a copy of.
+WORD_SLOTS = 1 << 16
+
+# What each slot is taken to have been seen in each topic, besides its real count.
+_SMOOTHING = 0.3
 
 
 @dataclass(frozen=True)
@@ -71,10 +74,8 @@ def _learner() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="topic", outputCol="label"),
-            CountVectorizer(
-                inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-            ),
-            NaiveBayes(weightCol="count"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True),
+            NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
         ]
     )
 
@@ -88,9 +89,7 @@ def _has_comment() -> Column:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    # The empty word is in every comment, so the vocabulary is never empty.
-    found = words(F.coalesce("comment_text", F.lit("")), min_length=1)
-    return rows.withColumn("words", F.array_append(found, ""))
+    return rows.withColumn("words", words(F.coalesce("comment_text", F.lit("")), min_length=1))
 
 
 def _with_guess(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

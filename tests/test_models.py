@@ -135,15 +135,16 @@ def test_few_distinct_profiles_get_a_cluster_each(spark):
     assert [row[2:] for row in clustered] == [(0, 0.0), (0, 0.0), (1, 0.0)]
 
 
-def test_planted_themes_are_found_and_traced_to_their_regions(spark):
+@pytest.mark.parametrize("comments_per_theme", [15, 300])
+def test_planted_themes_are_found_and_traced_to_their_regions(spark, comments_per_theme):
     dice = random.Random(1)
     vocabularies = {stem: [stem + letter for letter in "abcdefghij"] for stem in ("park", "speed")}
     rows = [
         report(region=stem, comment="the " + " ".join(dice.sample(vocabulary, 4)))
         for stem, vocabulary in vocabularies.items()
-        for _ in range(300)
+        for _ in range(comments_per_theme)
     ]
-    found = themes.discover_themes(reports_frame(spark, rows), themes=2, max_share=0.5)
+    found = themes.discover_themes(reports_frame(spark, rows), themes=2)
     main = themes.region_theme_mix(found).where("share > 0.8")
     top_words = dict(rows_of(main, "region_code", "top_words"))
     assert top_words.keys() == vocabularies.keys()
@@ -160,3 +161,14 @@ def test_themes_line_up_with_hand_labels_that_they_never_saw(spark, sample_dir):
     everyone = sum(votes.values(), Counter())
     purity = sum(max(topics.values()) for topics in votes.values()) / everyone.total()
     assert purity >= max(everyone.values()) / everyone.total() + 0.15
+
+
+@pytest.mark.parametrize("last_comment", ["solitary word", "42"])
+def test_the_mixes_account_for_every_comment(spark, last_comment):
+    comments = {"A": ["?!", "", None, "ok"], "B": [None], "C": ["!", last_comment]}
+    rows = [report(region=region, comment=text) for region in comments for text in comments[region]]
+    mix = themes.region_theme_mix(themes.discover_themes(reports_frame(spark, rows), passes=2))
+    totals = mix.groupBy("region_code").agg(F.sum("leading_comments"), F.round(F.sum("share"), 6))
+    assert sorted(rows_of(totals)) == [("A", 2, 1.0), ("C", 2, 1.0)]
+    wordless = dict(rows_of(mix.where(mix.theme_id == themes.NO_THEME), "region_code", "share"))
+    assert wordless == {"A": 1.0, "C": 1.0 if last_comment == "42" else 0.5}
