@@ -22,6 +22,11 @@ def parse_time(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def fits_time_format(text: Column) -> Column:
+    """Whether the text has the shape of an accepted format, whatever its numbers are."""
+    return F.translate(text, "0", "1").rlike(f"{_DAY_FIRST}|{_YEAR_FIRST}")
+
+
 def wall_clock(moment: datetime | None) -> Column:
     """A literal time without a zone, or the current one for `None`.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.authors import ANONYMOUS
 from platewatch.functions.plates import region_of
 from platewatch.functions.text import squeeze, strip
-from platewatch.functions.times import parse_time
+from platewatch.functions.times import fits_time_format, parse_time
 from platewatch.schemas import MAX_LENGTHS, REQUIRED_VALUES
 
 SPLIT_MODES = ("space", "words")
@@ -24,18 +24,24 @@ def with_report_date(rows: DataFrame, text_col: str = "date_text") -> DataFrame:
 
 
 def unreadable_dates(raw: DataFrame) -> DataFrame:
-    """The date texts that give no time, counted by shape, with the smallest as an example.
+    """The date texts that give no time, counted by `reason` and shape, with the least as example.
 
-    A shape has `9` for each digit and `a` for each word, so a format that the feed has newly
-    taken up shows as one large row.
+    A shape has `9` for each digit and `a` for each word. The reason `unknown_format` comes first,
+    so a format that the feed has newly taken up shows as a large row at the top. After it come
+    `impossible_value`, for dates such as 30 February in an accepted format, and `blank`.
     """
     text = F.col("date_text")
     shape = F.regexp_replace(F.regexp_replace(squeeze(text), r"\p{L}+", "a"), r"\d", "9")
+    reason = (
+        F.when(strip(text) == "", "blank")
+        .when(fits_time_format(text), "impossible_value")
+        .otherwise("unknown_format")
+    )
     return (
         raw.where(text.isNotNull() & parse_time(text).isNull())
-        .groupBy(shape.alias("shape"))
+        .groupBy(reason.alias("reason"), shape.alias("shape"))
         .agg(F.count("*").alias("records"), F.min(text).alias("example"))
-        .orderBy(F.desc("records"), "shape")
+        .orderBy(F.desc("reason"), F.desc("records"), "shape")
     )
 
 

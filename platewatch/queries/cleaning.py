@@ -47,16 +47,23 @@ FROM parsed
 
 
 def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shapes of the scraped dates that can't be read, commonest first."""
+    """The shapes of the scraped dates that can't be read, and why; unknown formats come first."""
     return cleaning.unreadable_dates(read_table(spark, data_dir, "raw_comments"))
 
 
 UNREADABLE_DATES_SQL = rf"""
-SELECT regexp_replace(regexp_replace({sql_squeeze("date_text")}, '\pL+', 'a', 'g'), '\d', '9', 'g')
-           AS shape,
-       count(*) AS records, min(date_text) AS example
-FROM ({REPORT_DATES_SQL}) WHERE date_text IS NOT NULL AND report_date IS NULL
-GROUP BY 1 ORDER BY 2 DESC, 1
+WITH shaped AS (
+    SELECT date_text, regexp_replace(
+        regexp_replace({sql_squeeze("date_text")}, '\pL+', 'a', 'g'), '\d', '9', 'g') AS shape
+    FROM ({REPORT_DATES_SQL}) WHERE date_text IS NOT NULL AND report_date IS NULL
+)
+SELECT CASE WHEN shape = '' THEN 'blank'
+            WHEN regexp_full_match(
+                shape, '(9999-99?-99?|99?(\.99?\.|-99?-|/99?/)9999)( 99?:99?:99?)?')
+                THEN 'impossible_value'
+            ELSE 'unknown_format' END AS reason,
+       shape, count(*) AS records, min(date_text) AS example
+FROM shaped GROUP BY 1, 2 ORDER BY 1 DESC, 3 DESC, 2
 """
 
 

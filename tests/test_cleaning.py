@@ -82,3 +82,14 @@ def test_rows_are_rejected_for_the_first_broken_constraint(spark):
     accepted, rejected = cleaning.validate_reports(rows)
     assert [row[1:] for row in sorted(rows_of(accepted))] == valid
     assert {row[-1]: row[1:-1] for row in rows_of(rejected)} == invalid
+
+
+def test_unreadable_dates_put_unknown_formats_first(spark):
+    texts = ["2023-02-30 10:00:00", "0000-01-01 10:00:00", "2023-02-03T10:00:00", " \u00a0"]
+    texts += ["1.2-2023", "2023-02-03 10:00:00", None]
+    assert rows_of(cleaning.unreadable_dates(frame(spark, "date_text string", zip(texts)))) == [
+        ("unknown_format", "9.9-9999", 1, "1.2-2023"),
+        ("unknown_format", "9999-99-99a99:99:99", 1, "2023-02-03T10:00:00"),
+        ("impossible_value", "9999-99-99 99:99:99", 2, "0000-01-01 10:00:00"),
+        ("blank", "", 1, " \u00a0"),
+    ]
