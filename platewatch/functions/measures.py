@@ -1,6 +1,6 @@
 """Exact ratios, grand totals and tie-broken winners."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,11 +29,17 @@ def grand_total(groups: DataFrame, count: str) -> Column:
     """The sum of a column over all rows, for use beside each of them.
 
     A scalar subquery shares the shuffle that made `groups`, and unlike a window over
-    everything it doesn't move the rows to one task.
+    everything it doesn't move the rows to one task. But it shares it only if `count` is the sole
+    measure in use; otherwise Spark scans the input again.
     """
     return groups.agg(F.sum(count)).scalar()
 
 
+def total_of_regions(count: str) -> Column:
+    """The sum of a column of a table with a row per region, of which there are at most 18,278."""
+    return F.sum(count).over(Window.partitionBy())
+
+
 def leader(name: str, count: str) -> Column:
     """Aggregate: the name with the greatest count, ties going to the smallest by code point."""
     return F.min(F.when(F.col(count).isNotNull(), F.struct(-F.col(count), name)))[name]

@@ -5,36 +5,39 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.measures import wide
 from platewatch.functions.text import squeeze, words
-from platewatch.operators.skew import crowded_among, salted_join
-from platewatch.scratch import materialize
 
 
 def copied_comments(reports: DataFrame, min_length: int = 30, min_plates: int = 3) -> DataFrame:
     """Long comments that were pasted under several plates, ignoring case and spacing.
 
-    Nearly all comments are unique. A first pass over their hashes rules those out, and only the
-    rest are grouped by their full text, so a hash collision can't change the result.
+    Each comment is normalised once and shuffled as two facts, its plate and its author. Copies are
+    combined before that, and a flood of one comment spreads over the tasks by plate and author.
     """
-    text = F.col("normalised_comment")
-    comments = (
-        # Normalising never leaves more code points than the comment had bytes.
-        reports.where(F.octet_length("comment_text") >= min_length)
-        .withColumn("normalised_comment", F.lower(squeeze(F.col("comment_text"))))
-        .select("id", "license_plate", "author_name", "report_date", text)
-        .withColumn("hash", F.xxhash64(text))
+    text, is_plate = F.col("normalised_comment"), F.col("fact") == 0
+    # Normalising never leaves more code points than the comment had bytes.
+    facts = reports.where(F.octet_length("comment_text") >= min_length).select(
+        F.lower(squeeze(F.col("comment_text"))).alias("normalised_comment"),
+        F.array("license_plate", "author_name").alias("values"),
+        "report_date",
     )
-    repeated = materialize(comments.groupBy("hash").count().where(F.col("count") >= min_plates))
     return (
-        salted_join(comments, repeated, "hash", crowded_among(repeated, "hash"))
-        .groupBy(text)
+        facts.select("*", F.posexplode("values").alias("fact", "value"))
+        .groupBy(text, "fact", "value")
         .agg(
-            F.count("*").alias("report_count"),
-            F.count_distinct("license_plate").alias("unique_plates"),
-            F.count_distinct("author_name").alias("authors"),
+            F.count("*").alias("reports"),
             F.min("report_date").alias("first_report"),
             F.max("report_date").alias("last_report"),
         )
-        .where((F.length(text) >= min_length) & (F.col("unique_plates") >= min_plates))
+        .groupBy(text)
+        .agg(
+            F.sum(F.when(is_plate, F.col("reports"))).alias("report_count"),
+            F.count(F.when(is_plate, F.col("value"))).alias("unique_plates"),
+            F.count(F.when(~is_plate, F.col("value"))).alias("authors"),
+            F.min("first_report").alias("first_report"),
+            F.max("last_report").alias("last_report"),
+        )
+        # In this form Spark can't push the length down, where it would normalise a second time.
+        .where(F.when(F.col("unique_plates") >= min_plates, F.length(text)) >= min_length)
     )
 
 

@@ -8,7 +8,14 @@ compute the totals once.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.functions.measures import grand_total, leader, percentage, ratio, wide
+from platewatch.functions.measures import (
+    grand_total,
+    leader,
+    percentage,
+    ratio,
+    total_of_regions,
+    wide,
+)
 from platewatch.operators.skew import lookup_join
 
 # Severity labels, each for report counts above its threshold, and the label for all others.
@@ -58,7 +65,7 @@ def region_extended_stats(totals: DataFrame, min_reports: int = 5) -> DataFrame:
         "report_count",
         "unique_plates",
         ratio("report_count", "unique_plates").alias("avg_reports_per_plate"),
-        percentage("report_count", grand_total(kept, "report_count")).alias("percentage_of_total"),
+        percentage("report_count", total_of_regions("report_count")).alias("percentage_of_total"),
         "first_report",
         "last_report",
     )

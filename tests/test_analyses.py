@@ -1,12 +1,27 @@
 """Hand-worked cases for the thresholds, ties and boundaries of the analyses."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from platewatch import schemas
 from platewatch.functions.measures import percentage, ratio
-from platewatch.operators import authors, bursts, dashboard, quality, regions, trends, vehicles
-from tests.helpers import NOON, report, reports_frame, rows_of
+from platewatch.operators import (
+    authors,
+    bursts,
+    comments,
+    crawls,
+    dashboard,
+    history,
+    plates,
+    quality,
+    regions,
+    trends,
+    vehicles,
+)
+from tests.helpers import NOON, frame, report, reports_frame, rows_of
+
+DAY, TICK = timedelta(days=1), timedelta(microseconds=1)
 
 
 def totals(spark, **counts):
@@ -102,3 +117,91 @@ def test_typing_errors_are_one_edit_away(spark):
     found = vehicles.plate_typo_candidates(reports_frame(spark, rows))
     expected = dict.fromkeys(["QA12", "XQA123", "QA129"], "QA123")
     assert dict(rows_of(found, "vehicle", "likely_vehicle")) == expected
+
+
+def test_the_monthly_trend_starts_at_midnight_a_year_ago(spark):
+    start = datetime(2023, 1, 29)
+    rows = [report(time=start)] * 10 + [report(time=start - TICK)] * 5 + [report(region="XE")] * 9
+    trend = trends.monthly_region_trend(reports_frame(spark, rows), NOON)
+    assert rows_of(trend) == [(datetime(2023, 1, 1), "QA", 10)]
+
+
+def test_daily_activity_starts_at_midnight_and_has_no_end(spark):
+    start, later = datetime(2023, 12, 30), datetime(2030, 1, 1)
+    rows = [report(time=time) for time in (start - TICK, start, start, later)]
+    rows.append(report("XE 2", "QA", start + DAY - TICK))
+    activity = trends.daily_activity(reports_frame(spark, rows), NOON)
+    assert rows_of(activity) == [(later.date(), 1, 1, 1), (start.date(), 3, 1, 2)]
+
+
+def test_repeat_plates_rank_by_count_then_recency_then_plate(spark):
+    times = {"A": [0, 0], "B": [-1, 1], "C": [0, 0], "D": [-9, -9, -9], "E": [5]}
+    rows = [report(plate, time=NOON + days * DAY) for plate in times for days in times[plate]]
+    ranking = plates.repeat_plates(reports_frame(spark, [*rows, report("E", "XE")]), k=3)
+    columns = "license_plate", "report_count", "days_reported"
+    assert rows_of(ranking, *columns) == [("D", 3, 1), ("B", 2, 2), ("A", 2, 1)]
+
+
+def test_hours_without_reports_are_absent(spark):
+    midnight = datetime(2023, 3, 26)
+    times = [midnight - TICK, midnight + timedelta(hours=2), midnight + timedelta(hours=3) - TICK]
+    hours = trends.hourly_distribution(reports_frame(spark, [report(time=time) for time in times]))
+    assert rows_of(hours) == [(2, 2, 66.67), (23, 1, 33.33)]
+
+
+def test_a_report_stays_recent_for_exactly_thirty_days(spark):
+    times = [NOON, NOON + 30 * DAY, NOON + 30 * DAY + TICK, NOON + 30 * DAY + TICK]
+    result = history.plate_history(reports_frame(spark, [report(time=time) for time in times]))
+    found = rows_of(result, "id", "report_no", "seconds_since_previous", "reports_in_30_days")
+    assert sorted(found) == [(1, 1, None, 1), (2, 2, 30 * 86400, 2), (3, 3, 0, 3), (4, 4, 0, 3)]
+
+
+def test_cohorts_count_calendar_months(spark):
+    new_year = datetime(2024, 1, 1)
+    rows = [report(plate, time=new_year - TICK) for plate in "ABC"]
+    rows += [report(plate, time=new_year) for plate in "AAD"]
+    assert sorted(rows_of(plates.plate_cohorts(reports_frame(spark, rows)))) == [
+        (date(2023, 12, 1), 0, 3, 3, 100.0),
+        (date(2023, 12, 1), 1, 1, 3, 33.33),
+        (date(2024, 1, 1), 0, 1, 1, 100.0),
+    ]
+
+
+def test_load_lag_takes_the_lower_median_and_sets_future_reports_aside(spark):
+    lags = [-TICK, timedelta(0), timedelta(seconds=7.9), DAY, DAY + timedelta(seconds=1)]
+    rows = [report(time=NOON - lag) for lag in lags] + [report(loaded=None)]
+    lag = quality.load_lag(reports_frame(spark, rows))
+    assert rows_of(lag) == [(NOON.date(), 5, 1, 1, 7, 86401)]
+
+
+def test_the_dashboard_history_carries_totals_over_quiet_days(spark):
+    rows = [report("XE 1", "XE", NOON - 9 * DAY), report(), report(time=NOON + DAY)]
+    first, last = date(2024, 1, 28), date(2024, 1, 29)
+    days = dashboard.dashboard_history(reports_frame(spark, rows), first, last)
+    assert sorted(rows_of(days)) == [(first, 0, 1, 1, 1, "XE", 1), (last, 1, 2, 2, 2, "QA", 1)]
+
+
+def test_an_authors_streak_and_main_region(spark):
+    visits = [("XE", 0), ("XE", 0), ("QA", 1), ("QA", 3), ("ZZ", 4), ("YY", 5)]
+    rows = [report(f"{region} 1", region, NOON + days * DAY) for region, days in visits]
+    rows += [report(author=name) for name in ("Anonim", "", None)]
+    activity = authors.author_activity(reports_frame(spark, rows))
+    assert rows_of(activity) == [("someone", 6, 4, 5, 3, NOON, NOON + 5 * DAY, "QA")]
+
+
+def test_a_copied_comment_needs_thirty_characters_and_three_plates(spark):
+    spam, short = "ż" * 15 + " " + "x" * 14, "ż" * 29
+    spellings = [("A", spam, "x"), ("B", spam.upper(), None), ("C", f" {spam}\n", "x")]
+    rows = [report(plate, comment=text, author=name) for plate, text, name in spellings * 2]
+    rows += [report(plate, comment=f"{short}  ") for plate in "ABC"]
+    rows += [report(plate, comment=f"{spam}!") for plate in "AAB"]
+    copied = comments.copied_comments(reports_frame(spark, rows))
+    assert rows_of(copied) == [(spam, 6, 3, 1, NOON, NOON)]
+
+
+def test_the_pace_counts_processed_pages_within_the_range(spark):
+    runs = frame(spark, schemas.CRAWL_RUNS, [(1, "url", 1, 5, NOON), (2, "url", 1, 3, NOON)])
+    fetches = [(1, "", 3), (1, "", 4), (2, "", 5), (3, None, 7), (6, "", 99)]
+    pages = [(at, 1, page, "url", NOON + timedelta(seconds=at), html) for page, html, at in fetches]
+    pace = crawls.crawl_pace(frame(spark, schemas.FEED_PAGES, pages), runs)
+    assert sorted(rows_of(pace)) == [(1, 2, 3, 7, 3.5, 11.0), (2, 0, 3, 0, None, None)]
