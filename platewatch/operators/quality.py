@@ -9,7 +9,7 @@ from platewatch.functions.measures import percentage
 from platewatch.functions.plates import UNKNOWN_REGION
 from platewatch.functions.times import day_of, seconds_between, wall_clock
 from platewatch.operators.regions import region_counts
-from platewatch.schemas import REPORT_COLUMNS, REPORT_IDENTITY
+from platewatch.schemas import REPORT_IDENTITY
 from platewatch.scratch import materialize
 
 OLDEST_PLAUSIBLE_YEAR = 2020
@@ -116,13 +116,15 @@ def load_lag(reports: DataFrame, late_seconds: int = 86400) -> DataFrame:
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
-    """The first-loaded row of each report, with its number of `copies`.
+    """The first-loaded row of each report, with all its columns and its number of `copies`.
 
     This is an aggregation and not a ranking, so copies are combined before the shuffle.
     """
-    first_row = F.min(F.struct("id", "region_code", "created_at")).alias("first_row")
+    reports = reports.drop("copies")
+    others = reports.drop("id", *REPORT_IDENTITY).columns
+    first_row = F.min(F.struct("id", *others)).alias("first_row")
     groups = reports.groupBy(*REPORT_IDENTITY).agg(first_row, F.count("*").alias("copies"))
-    return groups.select("*", "first_row.*").select(*REPORT_COLUMNS, "copies")
+    return groups.select("*", "first_row.*").select(*reports.columns, "copies")
 
 
 def duplicate_impact(reports: DataFrame) -> DataFrame:

@@ -1,14 +1,29 @@
-"""Rewriting the report table: removing copies, repairing codes and arranging it by month."""
+"""Rewriting the report table: removing copies, repairing codes, erasing, arranging by month."""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch import schemas
-from platewatch.functions.plates import region_of
+from platewatch.functions.plates import region_of, vehicle_of
 from platewatch.operators.quality import distinct_reports
 from platewatch.scratch import materialize
 from platewatch.sources.report_store import ReportStore
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Erasure:
+    """How many rows a takedown removed, and the superseded folders that may still hold them."""
+
+    reports: int
+    quarantined: int
+    obsolete_folders: list[str]
+
 
 def write_deduplicated(reports: DataFrame, store: ReportStore) -> DataFrame:
     """Replace the store's report table with one row per distinct report, and return it."""
@@ -33,6 +48,27 @@ def repair_region_codes(store: ReportStore) -> DataFrame:
     return repaired.select("id", "license_plate", "old_region_code", "region_code")
 
 
+def erase_reports(
+    store: ReportStore, vehicles: Sequence[str] = (), authors: Sequence[str] = ()
+) -> Erasure:
+    """Remove every report on one of the vehicles or by one of the authors, also from quarantine.
+
+    A vehicle is a plate's ASCII letters and digits in upper case; authors must match exactly. A
+    table is rewritten only if it holds such a row, and afterwards none of its files does. Earlier
+    versions of the files stay on disk until the caller deletes the folders that the result names.
+    """
+    listed = vehicle_of(F.col("license_plate")).isin(list(vehicles))
+    listed = F.coalesce(listed | F.col("author_name").isin(list(authors)), F.lit(False))
+    reports, quarantine = store.reports(), store.quarantine()
+    if erased := reports.where(listed).count():
+        store.rewrite(reports.where(~listed))
+    if quarantined := quarantine.where(listed).count():
+        store.replace("quarantine", quarantine.where(~listed))
+    log.info("%s: erased %d reports and %d quarantined rows", store.path, erased, quarantined)
+    obsolete = store.obsolete_folders("reports") + store.obsolete_folders("quarantine")
+    return Erasure(erased, quarantined, obsolete)
+
+
 def write_by_month(reports: DataFrame, store: ReportStore) -> DataFrame:
     """Replace the store's report table with one that has a folder per month, and return it.
 

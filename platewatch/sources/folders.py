@@ -1,7 +1,5 @@
 """The few file-system calls that DataFrames lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -10,23 +8,22 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
-def find(spark: SparkSession, pattern: str) -> Iterator[str]:
+def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in descending order of name."""
     file_system, location = _resolve(spark, pattern)
-    for match in reversed(file_system.globStatus(location) or ()):
-        yield match.getPath().toString()
+    matches = file_system.globStatus(location)
+    if not matches:
+        return []
+    # Fetching the paths one by one would cost several calls into the JVM for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(listing.split("\0"), reverse=True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ _QUARANTINE = f"{_REPORTS}, reject_reason string, date_text string, body string"
 _FETCHES = """
     load_no int, fetch_id bigint, crawl_id bigint, page_num bigint, fetched boolean, strategy int
 """
+_SCHEMAS = {"reports": _REPORTS, "quarantine": _QUARANTINE, "fetches": _FETCHES}
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class ReportStore(Store):
 
     def reports(self) -> DataFrame:
         """The report table, followed by where each row came from and by its `report_month`."""
-        return reduce(DataFrame.unionByName, map(_with_month, self._parts("reports", _REPORTS)))
+        return self.read("reports", _REPORTS)
 
     def quarantine(self) -> DataFrame:
         """The rows that broke a constraint, with their `reject_reason`."""
@@ -73,60 +73,91 @@ class ReportStore(Store):
         return self.reports().unionByName(self.quarantine(), allowMissingColumns=True)
 
     def load(
-        self, rows: DataFrame, as_of: datetime | None = None, label: str | None = None
+        self,
+        rows: DataFrame,
+        as_of: datetime | None = None,
+        label: str | None = None,
+        by_month: bool = False,
     ) -> LoadSummary:
         """Append the valid rows to the report table and the others to the quarantine.
 
-        Accepted rows get `as_of` as `created_at` and ids above all earlier ones, with gaps.
+        Accepted rows get `as_of` as `created_at` and ids above all that were ever given, with gaps.
         Nothing is deduplicated, but a load whose label is already stored is not made again.
         Rows that a `LOG_ENTRY` column marks are no reports and go to the log of fetches.
 
-        One write routes every row to its table, so the input is computed once and not shuffled.
+        One write routes every row to its table, so the input is computed once. It is shuffled only
+        to arrange it `by_month`, as `rewrite` describes.
         """
         if not (label and self.find(label)):
-            with self.commit("append", label) as commit:
-                new_id = F.lit(self._highest_id() + 1) + F.monotonically_increasing_id()
-                stamped = _routed(rows).withColumns(
+            with self.commit("append", label, by_month) as commit:
+                routed, is_report = _routed(rows), F.col("table") == "reports"
+                if by_month:
+                    month = F.when(is_report, month_of("report_date"))
+                    routed = _arranged(routed.withColumn("report_month", month), "table")
+                new_id = F.lit((self.highest_id() or 0) + 1) + F.monotonically_increasing_id()
+                stamped = routed.withColumns(
                     {
-                        "id": F.when(F.col("table") == "reports", new_id),
+                        "id": F.when(is_report, new_id),
                         "created_at": wall_clock(as_of),
                         "load_no": F.lit(commit.number),
                     }
                 )
-                stamped.write.partitionBy("table").parquet(commit.folder)
+                levels = ["table", "report_month"] if by_month else ["table"]
+                stamped.write.partitionBy(levels).parquet(commit.folder)
             label = commit.label
         summary = self._summarise(self.find(label))
         log.info("%s: %s, %d errors", self.path, summary, summary.errors)
         return summary
 
+    def adopt(self, reports: DataFrame) -> LoadSummary:
+        """Append finished reports by month, as they are. Their ids must be above `highest_id`."""
+        with self.commit("append", nested=True) as commit:
+            _write_reports(reports.withColumn("load_no", F.lit(commit.number)), commit)
+        return self._summarise(self.find(commit.label))
+
     def rewrite(self, reports: DataFrame, by_month: bool | None = None) -> None:
-        """Replace the report table, by default in the layout that it has.
+        """Replace the report table, by default in the layout that its oldest part has.
 
         With a folder per month, date filters skip folders, and as each file is sorted by region
-        and plate, those filters skip row groups. Rebalancing splits large months over several
-        tasks. Loads append without any of this, since it takes a shuffle.
+        and plate, those filters skip row groups. Ids of rows that go are never given out again.
         """
         if by_month is None:
-            by_month = "report_month" in self._parts("reports", _REPORTS)[0].columns
-        writer = reports.drop("report_month").write
-        if by_month:
-            writer = (
-                _with_month(reports)
-                .hint("rebalance", "report_month")
-                .sortWithinPartitions("report_month", "region_code", "license_plate")
-                .write.partitionBy("report_month")
-            )
-        with self.commit("replace") as commit:
-            writer.parquet(commit.table_folder("reports"))
-
-    def _highest_id(self) -> int:
-        # Ids rise from commit to commit, so the last commit with any rows has the highest.
-        for commit in self.history("reports"):
-            ids = self.spark.read.schema("id bigint").parquet(commit.table_folder("reports"))
-            highest = ids.agg(F.max("id")).first()[0]
-            if highest is not None:
+            by_month = any(oldest.nested for oldest in self.current_commits("reports")[-1:])
+        with self.commit("replace", nested=by_month) as commit:
+            _write_reports(reports, commit)
+            if (highest := self.highest_id()) is not None:
+                mark = self.spark.range(highest, highest + 1, numPartitions=1)
+                mark.write.parquet(commit.table_folder("highest_id"))
+
+    def merge_small_commits(self) -> None:
+        """Keep all tables in few pieces; reports that are merged are also arranged by month."""
+        for table, schema in _SCHEMAS.items():
+            self.merge_commits(table, schema)
+
+    def highest_id(self) -> int | None:
+        """The highest id that the report table has ever held, if it has held any."""
+        # Ids rise from commit to commit, and a rewrite notes how far they had come.
+        found = [self._latest_maximum(table) for table in ("reports", "highest_id")]
+        return max((highest for highest in found if highest is not None), default=None)
+
+    def _latest_maximum(self, table: str) -> int | None:
+        for commit in self.current_commits(table):
+            ids = self.spark.read.schema("id bigint").parquet(commit.table_folder(table))
+            if (highest := ids.agg(F.max("id")).first()[0]) is not None:
                 return highest
-        return 0
+        return None
+
+    def _merge(self, table: str, rows: DataFrame, since: int) -> None:
+        if table != "reports":
+            return super()._merge(table, rows, since)
+        with self.commit(f"merge{since}", nested=True) as commit:
+            _write_reports(rows, commit)
+
+    def _shaped(self, table: str, part: DataFrame) -> DataFrame:
+        part = super()._shaped(table, part)
+        if table == "reports":
+            return _with_month(part)
+        return part.drop("report_month") if table in _SCHEMAS else part
 
     def _summarise(self, commit: Commit) -> LoadSummary:
         table, fetched = F.col("table"), F.col("fetched")
@@ -146,6 +177,19 @@ def _with_month(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report_month", month_of("report_date"))
 
 
+def _arranged(rows: DataFrame, *outer_levels: str) -> DataFrame:
+    """Bring each month's rows together and sort them. Rebalancing splits the large months."""
+    order = [*outer_levels, "report_month", "region_code", "license_plate"]
+    return rows.hint("rebalance", "report_month").sortWithinPartitions(order)
+
+
+def _write_reports(reports: DataFrame, commit: Commit) -> None:
+    writer = reports.drop("report_month").write
+    if commit.nested:
+        writer = _arranged(_with_month(reports)).write.partitionBy("report_month")
+    writer.parquet(commit.table_folder("reports"))
+
+
 def _routed(rows: DataFrame) -> DataFrame:
     logs_a_fetch = F.col(LOG_ENTRY) if LOG_ENTRY in rows.columns else F.lit(False)
     valid = F.col("reject_reason").isNull()

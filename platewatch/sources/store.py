@@ -6,15 +6,17 @@ job writes to a hidden folder and renames it into place when it is done:
     store/commit=00000001-append-monday/table=reports/part-*.parquet
                                        /table=quarantine/part-*.parquet
 
-A table consists of the last commit that replaced it and the appends since. A commit's label
-tells a restarted job that its batch is already in. Nothing is ever deleted here.
+A table consists of the last commit that replaced it and the appends since. A commit in mode
+`merge7` stands in for the table's commits from number 7 on. A commit's label tells a restarted job
+that its batch is already in. Nothing is ever deleted here.
 
 A store takes one writer at a time and needs a file system that renames folders atomically.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -23,18 +25,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources import folders
 
+# A table that is in this many commits has its latest ones merged.
+MAX_PIECES = 32
+
 _LABEL = r"[\w.-]+"
-_COMMIT = re.compile(rf".*/commit=(\d+)-(append|replace)-({_LABEL})")
+_MODE = r"append|replace|merge\d+"
+_COMMIT = re.compile(rf"(.*/commit=(\d+)-({_MODE})(\.nested)?-({_LABEL}))(?:/table=\w+)?")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One change to a store, numbered from 1."""
+    """One change to a store, numbered from 1. If `nested`, its tables have partition folders."""
 
     number: int
     mode: str
     label: str
     folder: str
+    nested: bool = False
+
+    @property
+    def since(self) -> int:
+        """The number of the first commit whose rows this one stands for."""
+        return int({"append": self.number, "replace": 0}.get(self.mode, self.mode[len("merge") :]))
 
     def table_folder(self, table: str) -> str:
         return f"{self.folder}/table={table}"
@@ -48,28 +60,29 @@ class Store:
         self.path = path.rstrip("/")
 
     def history(self, table: str | None = None) -> Iterator[Commit]:
-        """All commits, or those that wrote to a table, newest first.
-
-        Callers stop early, so a stream's batches don't slow down as its history grows.
-        """
-        for commit in self._matching("*"):
-            if table is None or folders.exists(self.spark, commit.table_folder(table)):
-                yield commit
+        """All commits, or those that wrote to a table, newest first, from one listing."""
+        return self._matching(f"*/table={table}" if table else "*")
 
     def find(self, label: str) -> Commit | None:
         """The commit with this label, if it was made."""
         return next((found for found in self._matching(f"*-{label}") if found.label == label), None)
 
-    def current_commits(self, table: str) -> Iterator[Commit]:
+    def current_commits(self, table: str) -> list[Commit]:
         """The commits that make up a table, newest first."""
+        current = []
         for commit in self.history(table):
-            yield commit
-            if commit.mode == "replace":
-                return
+            if not current or commit.number < current[-1].since:
+                current.append(commit)
+        return current
+
+    def obsolete_folders(self, table: str) -> list[str]:
+        """The table's folders that later commits have superseded, and that may be deleted."""
+        current = self.current_commits(table)
+        return [old.table_folder(table) for old in self.history(table) if old not in current]
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A table's current rows. Given a schema, a table that was never written is empty."""
-        return reduce(DataFrame.unionByName, self._parts(table, schema))
+        return self._rows(table, schema, self.current_commits(table))
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table."""
@@ -81,35 +94,60 @@ class Store:
         with self.commit("replace", label) as commit:
             rows.write.parquet(commit.table_folder(table))
 
+    def merge_commits(self, table: str, schema: str) -> None:
+        """If the table is in too many pieces, rewrite its latest ones as one.
+
+        A piece joins in only if the later ones together are as large. So large, old pieces stay as
+        they are, and a row is rewritten only when the piece that it is in about doubles.
+        """
+        commits = self.current_commits(table)
+        if len(commits) < MAX_PIECES:
+            return
+        sizes = [folders.size(self.spark, commit.table_folder(table)) for commit in commits]
+        last = max(at for at, size in enumerate(sizes) if at < 2 or size <= sum(sizes[:at]))
+        self._merge(table, self._rows(table, schema, commits[: last + 1]), commits[last].since)
+
     @contextmanager
-    def commit(self, mode: str, label: str | None = None) -> Iterator[Commit]:
+    def commit(self, mode: str, label: str | None = None, nested: bool = False) -> Iterator[Commit]:
         """Yield a hidden commit to write tables into, and publish it if nothing was raised."""
         label = label or uuid.uuid4().hex
-        if mode not in ("append", "replace"):
-            raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+        if not re.fullmatch(_MODE, mode):
+            raise ValueError(f"mode must be 'append', 'replace' or a merge, not {mode!r}")
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
         if self.find(label):
             raise ValueError(f"{self.path} already has a commit labelled {label!r}")
         number = self._last_number() + 1
-        hidden = Commit(number, mode, label, f"{self.path}/_unfinished/{uuid.uuid4().hex}")
+        hidden = Commit(number, mode, label, f"{self.path}/_unfinished/{uuid.uuid4().hex}", nested)
         yield hidden
         if self._last_number() >= number:
             raise RuntimeError(f"another writer changed {self.path}; run the job again")
-        folders.rename(self.spark, hidden.folder, f"{self.path}/commit={number:08}-{mode}-{label}")
+        name = f"{number:08}-{mode}{'.nested' if nested else ''}-{label}"
+        folders.rename(self.spark, hidden.folder, f"{self.path}/commit={name}")
+
+    def _merge(self, table: str, rows: DataFrame, since: int) -> None:
+        with self.commit(f"merge{since}") as commit:
+            rows.hint("rebalance").write.parquet(commit.table_folder(table))
 
-    def _matching(self, name: str) -> Iterator[Commit]:
-        for folder in folders.find(self.spark, f"{self.path}/commit={name}"):
-            number, mode, label = _COMMIT.fullmatch(folder).groups()
-            yield Commit(int(number), mode, label, folder)
+    def _matching(self, pattern: str) -> Iterator[Commit]:
+        for path in folders.find(self.spark, f"{self.path}/commit={pattern}"):
+            folder, number, mode, nested, label = _COMMIT.fullmatch(path).groups()
+            yield Commit(int(number), mode, label, folder, bool(nested))
 
     def _last_number(self) -> int:
         return next((commit.number for commit in self.history()), 0)
 
-    def _parts(self, table: str, schema: str | None) -> list[DataFrame]:
-        """The last replacement and the appends since, read apart as their layouts may differ."""
-        paths = {"replace": [], "append": []}
-        for commit in self.current_commits(table):
-            paths[commit.mode].append(commit.table_folder(table))
+    def _rows(self, table: str, schema: str | None, commits: Iterable[Commit]) -> DataFrame:
+        """The table's rows in some commits. Spark can only read folders of one layout together."""
+        layouts = defaultdict(list)
+        for commit in commits:
+            layouts[commit.nested, commit.mode == "replace"].append(commit.table_folder(table))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return [reader.parquet(*part) for part in paths.values() if part] or [reader.parquet()]
+        if layouts:
+            reader = reader.option("basePath", self.path)
+        parts = (reader.parquet(*paths) for paths in layouts.values() or [()])
+        return reduce(DataFrame.unionByName, (self._shaped(table, part) for part in parts))
+
+    def _shaped(self, table: str, part: DataFrame) -> DataFrame:
+        """Rows of one layout, with the columns that all layouts of the table share."""
+        return part.drop("commit", "table")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from platewatch.scratch import scratch_folder
+from platewatch.sources import folders
 from platewatch.sources.store import Store
 from tests.helpers import rows_of
 
@@ -37,6 +38,25 @@ def test_history_is_newest_first_and_labels_match_whole(spark, store):
     assert (store.find("day-1").number, store.find("1")) == (2, None)
 
 
+def test_a_read_lists_the_store_once_however_many_commits_it_has(spark, store, monkeypatch):
+    for number in range(6):
+        store.append("numbers" if number % 2 else "others", spark.range(number, number + 1))
+    calls, resolve = [], folders._resolve
+    monkeypatch.setattr(folders, "_resolve", lambda *call: calls.append(call) or resolve(*call))
+    assert ids(store) == [1, 3, 5] and len(calls) == 1
+
+
+def test_small_commits_are_merged_and_a_large_one_is_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("platewatch.sources.store.MAX_PIECES", 3)
+    store.append("numbers", spark.range(50_000), "bulk")
+    for number in range(50_000, 50_005):
+        store.append("numbers", spark.range(number, number + 1), f"small-{number}")
+        store.merge_commits("numbers", "id bigint")
+    assert [commit.mode for commit in store.current_commits("numbers")] == ["merge2", "append"]
+    assert ids(store) == list(range(50_005))
+    assert store.find("small-50001").table_folder("numbers") in store.obsolete_folders("numbers")
+
+
 def test_an_interrupted_commit_leaves_no_trace(spark, store):
     with pytest.raises(KeyboardInterrupt), store.commit("append", "monday") as commit:
         spark.range(3).write.parquet(commit.table_folder("numbers"))

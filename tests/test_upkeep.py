@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch.operators.lookups import find_reports
 from platewatch.plans import maintenance, summaries
@@ -25,6 +26,50 @@ def test_a_store_can_be_deduplicated_in_place(spark, store):
     assert bag(twice.drop("copies")) == bag(once.drop("copies"))
 
 
+def test_deduplication_keeps_the_origin_and_frees_no_id(spark, store):
+    copies = reports_frame(spark, [report(), report()]).withColumn("fetch_id", F.col("id") + 70)
+    store.load(copies.coalesce(1))
+    (highest,) = max(rows_of(store.reports(), "id"))
+    for _ in range(2):
+        maintenance.write_deduplicated(store.reports(), store)
+    assert rows_of(store.reports(), "fetch_id", "load_no") == [(71, 1)]
+    store.load(reports_frame(spark, [report(plate="XE 2")]).coalesce(1))
+    assert rows_of(find_reports(store.reports(), plate="XE 2"), "id") == [(highest + 1,)]
+
+
+def test_an_erasure_takes_all_spellings_and_can_be_repeated(spark, store):
+    # The names are made up for the test.
+    staying = [report("XE 2", comment="QA 1"), report("XE 2", author=None), report("QA 11")]
+    going = [report("qa-1"), report("XE 2", author="Troll"), report("QA 1", comment="\0")]
+    store.load(reports_frame(spark, [*staying, report("XE 2", author="troll"), *going]).coalesce(1))
+    before = sorted(rows_of(store.reports()))
+    assert maintenance.erase_reports(store) == maintenance.Erasure(0, 0, [])
+
+    erasure = maintenance.erase_reports(store, ["QA1"], ["Troll"])
+    assert (erasure.reports, erasure.quarantined, len(erasure.obsolete_folders)) == (2, 1, 2)
+    assert sorted(rows_of(store.reports())) == before[:4] and store.quarantine().isEmpty()
+    assert spark.read.parquet(*store.reports().inputFiles()).count() == 4
+
+    commits = list(store.history())
+    assert maintenance.erase_reports(store, ["QA1"], ["Troll"]).reports == 0
+    assert list(store.history()) == commits
+    store.load(reports_frame(spark, [report()]).coalesce(1))
+    assert max(rows_of(store.reports(), "id")) > before[-1][:1]
+
+
+def test_lookups_skip_the_months_of_freshly_appended_rows(spark, store):
+    times = [datetime(2023, month, 1) for month in (10, 11, 12)]
+    monthly = [report(time=time) for time in times]
+    for rows in monthly, [report(plate=None)], monthly[1:2]:
+        store.load(reports_frame(spark, rows), by_month=True)
+    november = find_reports(store.reports(), "QA 1", since=times[1], until=times[2])
+    assert rows_of(november, "report_month") == [(date(2023, 11, 1),)] * 2
+    plan = physical_plan(november)
+    assert "PartitionFilters: []" not in plan and "PartitionFilters: [isnotnull(report_m" in plan
+    assert rows_of(store.quarantine(), "reject_reason") == [("null_license_plate",)]
+    assert len(bag(store.reports(), "id")) == 4
+
+
 def test_a_repair_changes_only_wrong_codes_and_only_once(spark, store):
     store.load(reports_frame(spark, [report(), report(region="qa"), report(plate="x" * 21)]))
     before = bag(store.reports().drop("region_code"))
