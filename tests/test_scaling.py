@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from platewatch import schemas
 from platewatch.operators import crawls, extraction, skew
-from platewatch.queries import authors, plates, quality, regions, vehicles
+from platewatch.plans import ingest
+from platewatch.queries import authors, loads, plates, quality, regions, vehicles
+from platewatch.sources.report_store import ReportStore
 from platewatch.sources.tables import read_table
 from tests.helpers import NOON, bag, frame, pages_frame, physical_plan, rows_of
 
@@ -108,3 +110,33 @@ def test_lookups_reach_the_scan(spark, sample_dir):
 @pytest.mark.parametrize("query", [plates.top_plates_per_region, authors.region_top_words])
 def test_candidates_are_cut_down_before_their_region_is_ranked(spark, sample_dir, query):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("query", [regions.region_extended_stats, loads.pages_to_region_ranking])
+def test_shares_beside_other_measures_need_no_second_scan(spark, sample_dir, query):
+    assert "Subquery" not in physical_plan(query(spark, sample_dir))
+
+
+def test_copied_comments_are_normalised_once_and_never_joined(spark, sample_dir):
+    plan = physical_plan(authors.copied_comments(spark, sample_dir))
+    assert "Join" not in plan and plan.count("FileScan") == plan.count("regexp_replace") == 1
+
+
+def test_a_page_is_searched_once_for_delimited_records(spark, sample_dir):
+    plan = physical_plan(extraction.extract_delimited(read_table(spark, sample_dir, "feed_pages")))
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_a_resumed_load_joins_only_late_fetches(spark, tmp_path, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", -1)
+    store = ReportStore(spark, str(tmp_path))
+    pages = pages_frame(spark, [""] * 40).withColumn("page_num", F.col("fetch_id") % 20 + 1)
+    on_time = pages.where("fetch_id != 25")
+    ingest.load_pages(on_time.where("page_num <= 10"), store)
+    for still_to_load in (20, 0):
+        rest = ingest.unloaded_pages(on_time, store)
+        assert "Join" not in physical_plan(rest) and "Exchange" not in physical_plan(rest)
+        assert ingest.load_pages(rest, store).processed_pages == still_to_load
+
+    assert ingest.load_pages(ingest.unloaded_pages(pages, store), store).processed_pages == 1
+    assert bag(store.fetches(), "fetch_id") == bag(pages, "fetch_id")
