@@ -106,7 +106,7 @@ def refetch_ranges(pages: DataFrame, runs: DataFrame) -> DataFrame:
     page, processed = F.col("page_num"), F.col("processed")
     tried = _in_range(page_attempts(pages), runs, crowded_keys(pages, "crawl_id"))
     # A success just past the end of each range closes its last gap.
-    past_end = _ranges(runs).withColumns(
+    past_end = page_ranges(runs).withColumns(
         {"page_num": F.col("end_page") + 1, "processed": F.lit(True)}
     )
     marks = tried.select(past_end.columns).unionByName(past_end)
@@ -208,12 +208,13 @@ def crawl_novelty(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _closed(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("end_page", F.coalesce("end_page", F.lit(LAST_PAGE)))
+def page_ranges(runs: DataFrame) -> DataFrame:
+    """Each crawl's first and last page."""
+    return _closed(runs).select("crawl_id", "start_page", "end_page")
 
 
-def _ranges(runs: DataFrame) -> DataFrame:
-    return _closed(runs).select("crawl_id", "start_page", "end_page")
+def _closed(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("end_page", F.coalesce("end_page", F.lit(LAST_PAGE)))
 
 
 def _expected_pages() -> Column:
@@ -222,7 +223,7 @@ def _expected_pages() -> Column:
 
 def _in_range(rows: DataFrame, runs: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """The rows whose page their crawl asked for, with that crawl's range."""
-    joined = salted_join(rows, _ranges(runs), "crawl_id", crowded)
+    joined = salted_join(rows, page_ranges(runs), "crawl_id", crowded)
     return joined.where(F.col("page_num").between(F.col("start_page"), F.col("end_page")))
 
 

@@ -4,51 +4,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewatch.operators.crawls import crawl_progress, page_attempts
-from platewatch.operators.skew import lookup_join
+from platewatch.functions.measures import percentage
+from platewatch.operators.crawls import page_ranges
+from platewatch.operators.skew import fits_broadcast
 from platewatch.sources.store import Store
-from platewatch.streaming.batches import StreamSettings, commit_batches, compact_if_fragmented
+from platewatch.streaming.batches import StreamSettings, append_batches
+from platewatch.streaming.state import (
+    combine_in_tasks,
+    fold_by_key,
+    from_micros,
+    merge_spans,
+    to_micros,
+)
 
-_ATTEMPTS = """
-    crawl_id bigint, page_num bigint, processed boolean, failed_fetches bigint,
-    last_fetch timestamp_ntz
-"""
 _PROGRESS = """
     crawl_id bigint, processed_pages bigint, failed_fetches bigint, next_page bigint,
     progress_pct double, last_fetch timestamp_ntz, version int
 """
 
+# If the crawls are too many to broadcast, the fetches of each are spread over so many tasks.
+_SALTS = 32
+
 
 def start_crawl_progress(
     pages: DataFrame, runs: DataFrame, store: Store, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep each crawl's progress and restart page current.
 
-    Every batch adds its attempts per page to a log, and in the same commit adds a new progress
-    row for the crawls that it touched. Other crawls are left alone.
+    A crawl's state is its counters and its runs of processed pages, which close up as the gaps are
+    filled. A batch appends a new row for each crawl that it touches, and reads no earlier one.
     """
+    page, start, end = F.col("page_num"), F.col("start_page"), F.col("end_page")
+    fetches = pages.select(
+        "crawl_id",
+        page,
+        F.isnotnull("html").cast("long").alias("succeeded"),
+        F.isnull("html").cast("long").alias("failed"),
+        to_micros(F.col("fetched_at")).alias("time"),
+    )
+    ranges, folds = page_ranges(runs), {"succeeded": "sum", "failed": "sum", "time": "max"}
+    requested = _with_ranges(fetches, ranges).where(page.between(start, end))
+    counters = fold_by_key(
+        combine_in_tasks(requested, [*ranges.columns, "page_num"], folds),
+        ranges.columns,
+        state_schema="firsts array<long>, lasts array<long>, failed long, time long, version int",
+        output_schema="processed long, first long, last long, failed long, time long, version int",
+        step=_advance,
+    )
 
-    def commit(rows: DataFrame, label: str) -> None:
-        compact_if_fragmented(store, "page_attempts", _ATTEMPTS)
-        compact_if_fragmented(store, "crawl_progress", _PROGRESS, _latest)
-        logged = store.read("page_attempts", _ATTEMPTS)
-        with store.commit("append", label) as change:
-            folder = change.table_folder("page_attempts")
-            page_attempts(rows).write.parquet(folder)
-            arrived = store.spark.read.schema(_ATTEMPTS).parquet(folder)
-            touched = arrived.select("crawl_id").distinct()
-            attempts = lookup_join(logged, touched, "crawl_id", "left_semi").unionByName(arrived)
-            progress = crawl_progress(attempts, runs).withColumn("version", F.lit(change.number))
-            progress.write.parquet(change.table_folder("crawl_progress"))
-
-    return commit_batches(pages, store, settings, commit)
+    has_begun = (F.col("processed") > 0) & (F.col("first") == start)
+    next_page = F.when(has_begun, F.col("last") + 1).otherwise(start)
+    progress = counters.select(
+        "crawl_id",
+        F.col("processed").alias("processed_pages"),
+        F.col("failed").alias("failed_fetches"),
+        F.when(next_page <= end, next_page).alias("next_page"),
+        percentage("processed", end - start + 1).alias("progress_pct"),
+        from_micros(F.col("time")).alias("last_fetch"),
+        "version",
+    )
+    return append_batches(progress, store, settings, "crawl_progress")
 
 
 def read_crawl_progress(store: Store) -> DataFrame:
     """The latest progress of every crawl that `start_crawl_progress` has seen."""
-    return _latest(store.read("crawl_progress", _PROGRESS)).drop("version")
+    progress = store.read("crawl_progress", _PROGRESS)
+    newest = F.max_by(F.struct(*progress.columns), "version").alias("row")
+    return progress.groupBy("crawl_id").agg(newest).select("row.*").drop("version")
 
 
-def _latest(progress: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*progress.columns), "version").alias("row")
-    return progress.groupBy("crawl_id").agg(newest).select("row.*")
+def _with_ranges(fetches: DataFrame, ranges: DataFrame) -> DataFrame:
+    if fits_broadcast(ranges):
+        return fetches.join(F.broadcast(ranges), "crawl_id")
+    salted = fetches.withColumn("salt", F.pmod(F.hash("page_num", "time"), _SALTS))
+    copied = ranges.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(copied, ["crawl_id", "salt"])
+
+
+def _advance(known: tuple | None, attempts: list[list]) -> tuple[tuple, list[tuple]]:
+    """The crawl's new state, and a row with its counters and its first run of processed pages."""
+    firsts, lasts, failed, latest, version = known or ([], [], 0, attempts[0][-1], 0)
+    pages, successes, failures, times = zip(*attempts)
+    processed = [(page, page, 0) for page, succeeded in zip(pages, successes) if succeeded]
+    runs = merge_spans([(*run, 0) for run in zip(firsts, lasts)] + processed, max_gap=1)
+    firsts, lasts = [run[0] for run in runs], [run[1] for run in runs]
+
+    counters = failed + sum(failures), max(latest, *times), version + 1
+    count, first_run = sum(lasts) - sum(firsts) + len(runs), runs[0][:2] if runs else (0, 0)
+    return (firsts, lasts, *counters), [(count, *first_run, *counters)]

@@ -1,4 +1,4 @@
-"""Streams that append reports to a store."""
+"""Streams that append reports to a store, and merge the small commits that they leave."""
 
 from datetime import datetime
 
@@ -11,7 +11,7 @@ from platewatch.schemas import REPORT_IDENTITY, REPORT_VALUES
 from platewatch.sources.report_store import ReportStore
 from platewatch.sources.store import Store
 from platewatch.sources.tables import spread
-from platewatch.streaming.batches import StreamSettings, commit_batches, sightings
+from platewatch.streaming.batches import StreamSettings, append_batches, commit_batches, sightings
 
 _DISTINCT_REPORTS = """
     license_plate string, report_date timestamp_ntz, author_name string, comment_text string
@@ -25,6 +25,7 @@ def start_page_load(
 
     def commit(rows: DataFrame, label: str) -> None:
         load_pages(spread(rows, "fetch_id"), store, as_of, label)
+        store.merge_small_commits()
 
     return commit_batches(pages, store, settings, commit)
 
@@ -35,9 +36,12 @@ def start_delivery_load(
     """Send each delivery to the report table or the quarantine, ignoring redeliveries."""
     values = (F.first(name).alias(name) for name in REPORT_VALUES)
     deliveries = sightings(staged, ["staged_id"], *values).where("is_new").drop("is_new")
-    return commit_batches(
-        deliveries, store, settings, lambda rows, label: store.load(rows, as_of, label)
-    )
+
+    def commit(rows: DataFrame, label: str) -> None:
+        store.load(rows, as_of, label)
+        store.merge_small_commits()
+
+    return commit_batches(deliveries, store, settings, commit)
 
 
 def start_deduplication(
@@ -45,9 +49,7 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Store each report when it is first seen and never again."""
     unseen = sightings(reports, REPORT_IDENTITY).where("is_new").drop("is_new")
-    return commit_batches(
-        unseen, store, settings, lambda rows, label: store.append("distinct_reports", rows, label)
-    )
+    return append_batches(unseen, store, settings, "distinct_reports")
 
 
 def read_distinct_reports(store: Store) -> DataFrame:
