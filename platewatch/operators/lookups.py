@@ -27,6 +27,22 @@ def find_reports(
     return reports
 
 
+def run_lookups(
+    reports: DataFrame,
+    plate: str | None,
+    region: str | None,
+    since: datetime | None,
+    until: datetime | None,
+) -> dict[str, DataFrame]:
+    """By name, the reports of the plate, of the region, of the period, and of all three."""
+    return {
+        "plate": find_reports(reports, plate=plate),
+        "region": find_reports(reports, region=region),
+        "period": find_reports(reports, since=since, until=until),
+        "combined": find_reports(reports, plate, region, since, until),
+    }
+
+
 def dated_from(reports: DataFrame, start: Column) -> DataFrame:
     """The reports at or after a time. A table stored by month skips the earlier months."""
     if "report_month" in reports.columns:

@@ -25,10 +25,10 @@ REJECT_REASON = """CASE
 END"""
 
 
-def copy_of_reports(spark: SparkSession, data_dir: str) -> ReportStore:
+def copy_of_reports(spark: SparkSession, data_dir: str, by_month: bool = False) -> ReportStore:
     """A new store that holds the dataset's reports, for jobs that change the table."""
     store = ReportStore(spark, scratch_folder(spark, "reports"))
-    store.rewrite(read_table(spark, data_dir, "reports"))
+    store.rewrite(read_table(spark, data_dir, "reports"), by_month)
     return store
 
 

@@ -7,30 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.operators import bursts, history, plates
+from platewatch.operators.lookups import run_lookups
 from platewatch.queries.common import sql_percentage, sql_seconds
 from platewatch.schemas import REPORT_COLUMNS
 from platewatch.sources.tables import read_reports, read_table, table_path
 
+# What the lookups ask for unless they are told otherwise.
+PLATE, REGION, SINCE, UNTIL = "QA 707XQJ", "QA", datetime(2023, 11, 1), datetime(2023, 12, 1)
+
 
 def scan_reports(
     spark: SparkSession,
     data_dir: str,
-    plate: str | None = "QA 707XQJ",
-    region: str | None = "QA",
-    since: datetime | None = datetime(2023, 11, 1),
-    until: datetime | None = datetime(2023, 12, 1),
+    plate: str | None = PLATE,
+    region: str | None = REGION,
+    since: datetime | None = SINCE,
+    until: datetime | None = UNTIL,
 ) -> DataFrame:
     """The reports of a plate, of a region, of a period, and of all three together."""
-    lookups = {
-        "plate": {"plate": plate},
-        "region": {"region": region},
-        "period": {"since": since, "until": until},
-        "combined": {"plate": plate, "region": region, "since": since, "until": until},
-    }
-    path = table_path(data_dir, "reports")
+    reports = read_reports(spark, table_path(data_dir, "reports"))
     results = (
-        read_reports(spark, path, **conditions).select(F.lit(name).alias("lookup"), *REPORT_COLUMNS)
-        for name, conditions in lookups.items()
+        found.select(F.lit(name).alias("lookup"), *REPORT_COLUMNS)
+        for name, found in run_lookups(reports, plate, region, since, until).items()
     )
     return reduce(DataFrame.unionByName, results)
 

@@ -9,7 +9,15 @@ from platewatch.functions.times import wall_clock
 from platewatch.plans import maintenance, summaries
 from platewatch.plans.analysis_suite import publish_analyses
 from platewatch.queries import authors, plates, quality, regions, trends
-from platewatch.queries.common import AS_OF, NOW, REJECT_REASON, copy_of_reports, sql_region
+from platewatch.queries.common import (
+    AS_OF,
+    NOW,
+    REJECT_REASON,
+    copy_of_reports,
+    sql_region,
+    sql_vehicle,
+)
+from platewatch.schemas import REPORT_COLUMNS
 from platewatch.scratch import scratch_folder
 from platewatch.sources.report_store import ReportStore
 from platewatch.sources.store import Store
@@ -121,6 +129,24 @@ FROM checked WHERE region_code <> old_region_code
 """
 
 
+def erase_reports(
+    spark: SparkSession,
+    data_dir: str,
+    vehicles: tuple[str, ...] = ("QA707XQJ", "XE31QQV"),
+    authors: tuple[str, ...] = ("vexilo_patrol",),
+) -> DataFrame:
+    """The report table after a takedown request for some vehicles and authors."""
+    store = copy_of_reports(spark, data_dir)
+    maintenance.erase_reports(store, vehicles, authors)
+    return store.reports().select(*REPORT_COLUMNS)
+
+
+REMAINING_REPORTS_SQL = f"""
+FROM reports WHERE {sql_vehicle("license_plate")} NOT IN ('QA707XQJ', 'XE31QQV')
+               AND author_name IS DISTINCT FROM 'vexilo_patrol'
+"""
+
+
 def partition_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month holds once the report table is stored by month for faster date lookups."""
     store = ReportStore(spark, scratch_folder(spark, "reports"))
