@@ -1,22 +1,31 @@
 """The command line: `python -m platewatch COMMAND ...`."""
 
 import argparse
+import inspect
 import logging
+import os
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.plans import ingest
+from platewatch.operators.lookups import find_reports
+from platewatch.plans import ingest, maintenance, transfers
 from platewatch.plans.analysis_suite import publish_analyses
 from platewatch.queries.catalogue import all_queries
-from platewatch.schemas import FEED_PAGES, FIRST_PAGE, LAST_PAGE
+from platewatch.schemas import FEED_PAGES, FIRST_PAGE, LAST_PAGE, REPORT_COLUMNS
 from platewatch.session import build_session
-from platewatch.sources.report_store import ReportStore
+from platewatch.sources.database import Database, read_database_reports
+from platewatch.sources.report_store import LoadSummary, ReportStore
 from platewatch.sources.tables import read_pages, read_reports
 from platewatch.streaming.batches import StreamSettings, read_landing_folder
 from platewatch.streaming.loads import start_page_load
 
+# The password is not an option, because every user of a machine can read its command lines.
+PASSWORD_VARIABLE = "PLATEWATCH_DB_PASSWORD"
+
+_LOOKUP_OPTIONS = ("plate", "region", "since", "until")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -38,7 +47,25 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         source_format=options.format,
         commits=options.commits,
     )
-    print(f"{summary.processed_pages} pages, {summary.saved} reports, {summary.errors} errors")
+    _print_summary(summary)
+
+
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    summary = transfers.pages_to_database(
+        spark,
+        options.source,
+        _database(options.url, options),
+        options.refusals,
+        options.start_page,
+        options.end_page,
+        options.format,
+    )
+    _print_summary(summary)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    summary = transfers.import_reports(spark, _database(options.url, options), options.target)
+    print(f"{summary.saved} new reports")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,23 +81,58 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     start_page_load(pages, store, settings, options.as_of).awaitTermination()
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = ReportStore(spark, options.store)
+    erasure = maintenance.erase_reports(store, options.vehicle, options.author)
+    print(f"{erasure.reports} reports and {erasure.quarantined} quarantined rows erased")
+    if erasure.obsolete_folders:
+        print("Delete these earlier versions to finish:", *erasure.obsolete_folders, sep="\n")
+
+
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
-    reports = _reports_at(spark, options.reports)
-    publish_analyses(reports, options.output, options.as_of).show(truncate=False)
+    publish_analyses(_reports(spark, options), options.output, options.as_of).show(truncate=False)
+
+
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    found = find_reports(_reports(spark, options), **_lookup(options))
+    _deliver(found.select(*REPORT_COLUMNS), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    _reports_at(spark, options.reports).createOrReplaceTempView("reports")
+    _reports(spark, options).createOrReplaceTempView("reports")
     _deliver(spark.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+    query, arguments = all_queries()[options.name], _lookup(options)
+    parameters = inspect.signature(query).parameters
+    if unknown := sorted(arguments.keys() - parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unknown[0]}")
+    if "as_of" in parameters:
+        arguments["as_of"] = options.as_of or datetime.now()
+    _deliver(query(spark, options.data_dir, **arguments), options)
+
+
+def _lookup(options: argparse.Namespace) -> dict:
+    given = vars(options)
+    return {name: given[name] for name in _LOOKUP_OPTIONS if given[name] is not None}
+
+
+def _database(url: str, options: argparse.Namespace) -> Database:
+    login = {"user": options.db_user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    properties = {name: value for name, value in login.items() if value is not None}
+    return Database(url, options.db_table, properties, options.db_connections)
+
+
+def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.reports.startswith("jdbc:"):
+        return read_database_reports(spark, _database(options.reports, options))
+    store = ReportStore(spark, options.reports)
+    return store.reports() if any(store.history()) else read_reports(spark, options.reports)
 
 
-def _reports_at(spark: SparkSession, path: str) -> DataFrame:
-    store = ReportStore(spark, path)
-    return store.reports() if any(store.history()) else read_reports(spark, path)
+def _print_summary(summary: LoadSummary) -> None:
+    print(f"{summary.processed_pages} pages, {summary.saved} reports, {summary.errors} errors")
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -81,48 +143,74 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    timed = argparse.ArgumentParser(add_help=False)
+    def shared(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False, parents=parents)
+
+    timed = shared()
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="the time to take as now")
-    loading = argparse.ArgumentParser(add_help=False, parents=[timed])
-    loading.add_argument("source", help="where the downloaded pages are")
-    loading.add_argument("target", help="the report store; it is created if it is missing")
-    ranged = argparse.ArgumentParser(add_help=False, parents=[loading])
+    paged = shared()
+    paged.add_argument("source", help="where the downloaded pages are")
+    ranged = shared(paged)
     ranged.add_argument("--start-page", type=int, default=FIRST_PAGE)
     ranged.add_argument("--end-page", type=int, default=LAST_PAGE)
     ranged.add_argument("--format", choices=("parquet", "html"), default="parquet")
-    asking = argparse.ArgumentParser(add_help=False)
+    storing = shared()
+    storing.add_argument("target", help="the report store; it is created if it is missing")
+    login = shared()
+    login.add_argument("--db-user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
+    login.add_argument("--db-table", default=Database.table)
+    login.add_argument("--db-connections", type=int, default=Database.max_connections)
+    connected = shared(login)
+    connected.add_argument("url", help="a JDBC address such as jdbc:postgresql://host/name")
+    reading = shared(login)
+    reading.add_argument("reports", help="a report store, a Parquet table or a JDBC address")
+    asking = shared()
     asking.add_argument("--output", help="write the result to this new Parquet folder")
     asking.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+    narrowed = shared(asking)
+    narrowed.add_argument("--plate")
+    narrowed.add_argument("--region")
+    narrowed.add_argument("--since", type=datetime.fromisoformat, help="inclusive")
+    narrowed.add_argument("--until", type=datetime.fromisoformat, help="exclusive")
 
     parser = argparse.ArgumentParser(prog="platewatch")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", parents=[ranged], help="append a range of pages")
+    def command(name: str, run, purpose: str, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=purpose)
+        added.set_defaults(run=run)
+        return added
+
+    load = command("load", _load, "append a range of pages", ranged, storing, timed)
     load.add_argument("--resume", action="store_true", help="skip fetches that are already loaded")
     load.add_argument("--commits", type=int, default=1, help="save progress this many times")
-    load.set_defaults(run=_load)
 
-    merge = commands.add_parser("merge", parents=[ranged], help="insert only unknown reports")
-    merge.set_defaults(run=_merge)
+    command("merge", _merge, "insert only unknown reports", ranged, storing, timed)
 
-    follow = commands.add_parser("follow", parents=[loading], help="load pages as they land")
+    follow = command("follow", _follow, "load pages as they land", paged, storing, timed)
     follow.add_argument("checkpoint", help="the folder that keeps the stream's progress")
     follow.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
     follow.add_argument("--max-batch-bytes", type=int)
-    follow.set_defaults(run=_follow)
 
-    analyse = commands.add_parser("analyse", parents=[timed], help="publish the standard analyses")
-    analyse.add_argument("reports", help="a report store or a Parquet table")
+    insert = command("load-db", _load_database, "append pages to a database", ranged, connected)
+    insert.add_argument("refusals", help="the store that keeps refused records and their reasons")
+
+    command("import", _import, "copy a database's new reports to a store", connected, storing)
+
+    erase = command("erase", _erase, "remove the reports on some vehicles or by some authors")
+    erase.add_argument("store", help="the report store")
+    erase.add_argument("--vehicle", action="append", default=[], help="capitals and digits only")
+    erase.add_argument("--author", action="append", default=[], help="the exact name")
+
+    analyse = command("analyse", _analyse, "publish the standard analyses", reading, timed)
     analyse.add_argument("output", help="the store for the results")
-    analyse.set_defaults(run=_analyse)
 
-    sql = commands.add_parser("sql", parents=[asking], help="run Spark SQL on the view `reports`")
-    sql.add_argument("reports", help="a report store or a Parquet table")
+    command("find", _find, "look up reports by plate, region and time", reading, narrowed)
+
+    sql = command("sql", _sql, "run Spark SQL on the view `reports`", reading, asking)
     sql.add_argument("statement")
-    sql.set_defaults(run=_sql)
 
-    query = commands.add_parser("query", parents=[asking], help="run a named query on a dataset")
+    query = command("query", _query, "run a named query on a dataset", narrowed, timed)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
-    query.set_defaults(run=_query)
     return parser
