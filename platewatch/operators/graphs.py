@@ -1,7 +1,8 @@
 """Networks in the reports: vehicles tied by mentions, and authors tied to plates.
 
 The algorithms repeat joins and aggregations until nothing changes. Each pass is written to the
-shared folder, which keeps plans short and lets a lost executor cost one pass at most.
+shared folder, which keeps plans short and lets a lost executor cost one pass at most. The passes
+are removed once the result is written.
 """
 
 from itertools import cycle, islice
@@ -13,7 +14,7 @@ from platewatch.functions.authors import is_named
 from platewatch.functions.measures import grand_total
 from platewatch.operators.skew import crowded_keys, rows_per_key, salted_join
 from platewatch.operators.vehicles import mention_links
-from platewatch.scratch import materialize
+from platewatch.scratch import drops_intermediates, materialize, materialize_narrow
 
 # The most steps that are chained into one plan between two writes. Early passes are shorter,
 # because they shrink the tables that all later steps read.
@@ -36,6 +37,7 @@ def mention_rank(reports: DataFrame, damping: float = 0.85) -> DataFrame:
     return page_rank(_mention_edges(reports), damping).toDF("vehicle", "mentioned_by", "score")
 
 
+@drops_intermediates
 def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
     """The largest set of named authors and plates in which each has `min_links` to the other kind.
 
@@ -68,6 +70,7 @@ def reporting_rings(reports: DataFrame, min_links: int = 3) -> DataFrame:
     return authors.union(plates).toDF("member_type", "member", "links")
 
 
+@drops_intermediates
 def connected_components(edges: DataFrame, max_degree: int | None = None) -> DataFrame:
     """For edges from `source` to a different `target`: each `vertex` and its smallest `root`.
 
@@ -78,7 +81,7 @@ def connected_components(edges: DataFrame, max_degree: int | None = None) -> Dat
     """
     max_degree = max_degree or rows_per_key(edges)
     high, low, least = F.col("high"), F.col("low"), F.col("least")
-    links = materialize(
+    links = materialize_narrow(
         edges.select(
             F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
         ).distinct()
@@ -108,9 +111,10 @@ def connected_components(edges: DataFrame, max_degree: int | None = None) -> Dat
         least_of_high = moved.groupBy(high).agg(F.min(low).alias("least"))
         moved = salted_join(moved, least_of_high, "high", crowded["high"])
         leaf = F.when(low == least, high).otherwise(low)
-        links = materialize(moved.select(leaf.alias("high"), least.alias("low")).distinct())
+        links = materialize_narrow(moved.select(leaf.alias("high"), least.alias("low")).distinct())
 
 
+@drops_intermediates
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0008) -> DataFrame:
     """For distinct edges from `source` to `target`: each `vertex`, its `in_degree` and `score`.
 

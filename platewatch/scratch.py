@@ -4,14 +4,21 @@ What is kept there outlives any executor, so losing one never repeats finished w
 """
 
 import tempfile
-import uuid
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.sources.folders import OwnFolders
+
+# The tables of the innermost running function that `drops_intermediates`.
+_intermediates: ContextVar[OwnFolders] = ContextVar("intermediates")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the session's shared folder."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return OwnFolders().new_path(spark, _shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,9 +27,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells Spark its true size, which join planning relies
     on, and later readers can skip columns.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    path = _intermediates.get(OwnFolders()).new_path(spark, _shared_folder(spark), "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """`materialize` for narrow rows: a file per core, not a tiny one per shuffle partition."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def drops_intermediates[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Write a job's narrow result, and then remove the tables that it materialized on the way."""
+
+    @wraps(job)
+    def tidy_job(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        tables = OwnFolders()
+
+        def run() -> DataFrame:
+            _intermediates.set(tables)
+            return job(*arguments, **options)
+
+        try:
+            return materialize_narrow(copy_context().run(run))
+        finally:
+            tables.remove_all()
+
+    return tidy_job
 
 
 def _shared_folder(spark: SparkSession) -> str:

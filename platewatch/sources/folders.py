@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +35,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     if not file_system.rename(_resolve(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
+
+
+class OwnFolders:
+    """Hands out new paths, and can remove the folders at these paths, and no others, again."""
+
+    def __init__(self):
+        self._made: list[tuple[SparkSession, str]] = []
+
+    def new_path(self, spark: SparkSession, parent: str, purpose: str) -> str:
+        self._made.append((spark, f"{parent}/{purpose}-{uuid.uuid4().hex}"))
+        return self._made[-1][1]
+
+    def remove_all(self) -> None:
+        while self._made:
+            file_system, location = _resolve(*self._made.pop())
+            file_system.delete(location, True)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from platewatch.scratch import scratch_folder
+from platewatch.scratch import drops_intermediates, materialize, scratch_folder
 from platewatch.sources import folders
 from platewatch.sources.store import Store
 from tests.helpers import rows_of
@@ -80,6 +80,20 @@ def test_used_and_unsafe_labels_are_refused(spark, store, label):
         store.append("numbers", spark.range(1), label)
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    given, files = materialize(spark.range(3)), []
+
+    @drops_intermediates
+    def shifted(numbers, times):
+        step = materialize(numbers.selectExpr("id + 1 AS id"))
+        result = shifted(step, times - 1) if times > 1 else step
+        files.extend(step.inputFiles() + result.inputFiles())
+        return result
+
+    assert sorted(rows_of(shifted(given, 2).union(given))) == [(0,), (1,), (2,), (2,), (3,), (4,)]
+    assert files and not any(folders.find(spark, file) for file in files)
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
