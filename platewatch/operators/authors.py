@@ -27,37 +27,43 @@ def author_types(reports: DataFrame) -> DataFrame:
 
 
 def author_activity(reports: DataFrame) -> DataFrame:
-    """Per named author: reports, plates, active days, longest daily streak and usual region."""
-    named = reports.where(is_named(F.col("author_name")))
+    """Per named author: reports, plates, active days, longest daily streak and usual region.
+
+    One scan gives three facts per report. Once an author's plates are summed up in one row, the
+    calendar and the region codes bound the rows that the author has.
+    """
+    day, time = F.col("day"), F.col("report_date")
+    sets = [["author_name", fact] for fact in ("day", "region_code", "license_plate")]
+    total = F.sum("reports").alias("reports")
     first = F.min("first_report").alias("first_report")
     last = F.max("last_report").alias("last_report")
-    days = named.groupBy("author_name", day_of("report_date").alias("day")).agg(
-        F.min("report_date").alias("first_report"), F.max("report_date").alias("last_report")
+    facts = (
+        reports.where(is_named(F.col("author_name")))
+        .withColumns({"day": day_of(time), "first_report": time, "last_report": time})
+        .groupingSets(sets, "author_name", "day", "region_code", "license_plate")
+        .agg(F.count("*").alias("reports"), first, last)
+        .groupBy("author_name", day, "region_code")
+        .agg(total, F.count("license_plate").alias("plates"), first, last)
     )
     # Along consecutive days, the day minus its number stays the same.
-    day_number = F.row_number().over(Window.partitionBy("author_name").orderBy("day"))
-    calendar = (
-        days.withColumn("streak", F.unix_date("day") - day_number)
-        .groupBy("author_name", "streak")
-        .agg(F.count("*").alias("days"), first, last)
+    day_number = F.row_number().over(Window.partitionBy("author_name").orderBy(day))
+    in_region = F.when(F.col("region_code").isNotNull(), F.col("reports"))
+    return (
+        facts.withColumn("streak", F.unix_date(day) - day_number)
+        .groupBy("author_name", "streak", "region_code")
+        .agg(total, F.sum("plates").alias("plates"), F.count(day).alias("days"), first, last)
+        .withColumn("in_region", in_region)
         .groupBy("author_name")
         .agg(
+            F.call_function("div", F.sum("reports"), F.lit(len(sets))).alias("report_count"),
+            F.sum("plates").alias("unique_plates"),
             F.sum("days").alias("active_days"),
             F.max("days").alias("longest_streak_days"),
             first,
             last,
+            leader("region_code", "in_region").alias("main_region"),
         )
     )
-    volume = named.groupBy("author_name").agg(
-        F.count("*").alias("report_count"), F.count_distinct("license_plate").alias("unique_plates")
-    )
-    regions = (
-        named.groupBy("author_name", "region_code")
-        .count()
-        .groupBy("author_name")
-        .agg(leader("region_code", "count").alias("main_region"))
-    )
-    return volume.join(calendar, "author_name").join(regions, "author_name")
 
 
 def author_plate_targeting(reports: DataFrame, min_days: int = 3) -> DataFrame:

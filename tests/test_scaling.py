@@ -98,8 +98,9 @@ def test_typo_search_never_broadcasts_all_vehicles(spark, sample_dir, monkeypatc
     assert join in physical_plan(vehicles.plate_typo_candidates(spark, sample_dir))
 
 
-def test_quality_checks_share_one_scan(spark, sample_dir):
-    assert physical_plan(quality.quality_checks(spark, sample_dir)).count("FileScan") == 1
+@pytest.mark.parametrize("query", [quality.quality_checks, authors.author_activity])
+def test_all_measures_share_one_scan(spark, sample_dir, query):
+    assert physical_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
 def test_lookups_reach_the_scan(spark, sample_dir):
