@@ -53,10 +53,10 @@ def train_toxicity_model(
     At most `max_labels` are used, chosen by a hash of `doc_id`. Four fifths of them give the
     counts, in which a bigram counts once per document, and the rest calibrate the score. An
     expression is telling if it is `min_ratio` times as frequent in one class, and its G statistic
-    reaches `min_evidence`; the default stands for p = 0.001.
+    reaches `min_evidence`; the default stands for p = 0.001. It must also follow varied words.
 
     Labels with a null are skipped, and of several for one id, toxic wins. Without labels of both
-    kinds the two models are equal, and every text gets the same score.
+    kinds the two models are equal, and all texts with words get the same score.
     """
     toxic, draw = (F.col("toxic").cast("int") > 0).cast("int"), F.xxhash64("doc_id")
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -77,8 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `score` from 0 to 1, and the two log-likelihoods per word that it compares.
 
     Words are separated by ASCII other than letters and digits, with A to Z in lower case. A null
-    or wordless text has log-likelihoods of 0, and so the score of a text with no evidence either
-    way. All rows and other columns stay; nothing is shuffled.
+    or wordless text has 0 for all three. All rows and other columns stay; nothing is shuffled.
     """
     open_models = ship(docs.sparkSession, model.classes)
 
@@ -87,7 +86,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     weighed = annotate(docs, "ordinary_log_likelihood double, toxic_log_likelihood double", weigh)
     logit = model.slope * _margin() + model.intercept
-    return weighed.withColumn("score", 1 / (1 + F.exp(-logit)))
+    has_words = F.col("ordinary_log_likelihood") < 0
+    return weighed.withColumn("score", F.when(has_words, 1 / (1 + F.exp(-logit))).otherwise(0.0))
 
 
 def _margin() -> Column:
@@ -96,10 +96,12 @@ def _margin() -> Column:
 
 def _count_models(labelled: DataFrame, min_evidence: float, min_ratio: float) -> ClassModels:
     key, sums = F.col("key"), [F.sum(name).alias(name) for name in _CLASSES]
-    counted = map_batches(labelled, "key long, ordinary long, toxic long", _count_bigrams)
-    bigrams = materialize(counted.groupBy(key).agg(*sums))
-    telling = bigrams.where(_is_telling(_totals(bigrams), min_evidence, min_ratio))
-    telling_bigrams = _collect(telling)
+    schema = "key long, ordinary long, toxic long, before long"
+    counted = map_batches(labelled, schema, _count_bigrams).groupBy(key)
+    bigrams = materialize(counted.agg(*sums, F.bit_count(F.bit_or("before")).alias("variety")))
+    # A bigram that owes its count to copies of one text always comes after the same few words.
+    varied = bigrams.where(2 * F.col("variety") >= F.least(sum(map(F.col, _CLASSES)), F.lit(64)))
+    telling_bigrams = _collect(varied.where(_is_telling(_totals(varied), min_evidence, min_ratio)))
 
     context = F.shiftright(key, 32).alias("key")
     needed = pa.table({"key": np.unique(telling_bigrams.keys >> 32)})
@@ -121,17 +123,19 @@ def _count_models(labelled: DataFrame, min_evidence: float, min_ratio: float) ->
 
 
 def _count_bigrams(batches: Batches) -> Iterator[Columns]:
-    """For each bigram of a batch, the number of documents of each class that have it."""
+    """Each bigram of a batch, its documents of each class, and a bit for each word before it."""
     for batch in by_bytes(batches, limit=4 << 20):
         bigrams = bigrams_of(Ragged.from_binary(batch["text"]))
-        for row in bigrams:
-            row.sort()
-        once = group_offsets(bigrams.values, bigrams.rows())[:-1]
-        is_toxic = np.repeat(batch["toxic"].to_numpy() == 1, bigrams.lengths)[once]
-        keys, documents = np.unique(bigrams.values[once], return_counts=True)
-        toxic = np.searchsorted(keys, bigrams.values[once[is_toxic]])
-        toxic = np.bincount(toxic, minlength=len(keys))
-        yield keys, documents - toxic, toxic
+        before = np.append(0, bigrams.values >> 32)
+        before[bigrams.offsets] = 0
+        order = np.argsort(bigrams.values, kind="stable")
+        keys, rows = bigrams.values[order], bigrams.rows()[order]
+
+        once = np.zeros(len(keys), np.int64)
+        once[group_offsets(keys, rows)[:-1]] = 1
+        toxic, starts = once * batch["toxic"].to_numpy()[rows], group_offsets(keys)[:-1]
+        counts = (np.add.reduceat(documents, starts) for documents in (once - toxic, toxic))
+        yield keys[starts], *counts, np.bitwise_or.reduceat(1 << before[order] % 64, starts)
 
 
 def _totals(counts: DataFrame) -> np.ndarray:

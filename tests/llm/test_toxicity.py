@@ -63,6 +63,15 @@ def test_words_and_word_order_both_count(spark, model):
     assert [score >= 0.5 for (score,) in scores] == [True, True, False, False]
 
 
+def test_a_third_of_toxic_copies_does_not_taint_their_ordinary_words(spark):
+    rows = labelled_rows()
+    copied = rows[0][1]
+    model = train_toxicity_model(*tables(spark, rows + [(1000 + n, copied, 1) for n in range(400)]))
+    docs = documents(spark, [(0, copied), (1, copied.removesuffix("grawlix"))])
+    [(with_insult,), (without,)] = rows_of(score_toxicity(docs, model), "score")
+    assert without < 0.5 < with_insult
+
+
 @pytest.mark.parametrize("context", ["go", "grawlix", "unheard"])
 def test_each_model_sums_to_one(model, context):
     known = bigrams_of(ragged([text for _, text, _ in labelled_rows()])).values & 0xFFFFFFFF
@@ -80,7 +89,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
     found = rows_of(result, "doc_id", "text", "toxic", "score")
     assert [row[:3] for row in found] == [(*row, "mine") for row in rows]
     assert all(0 <= score < 0.5 for *_, score in found)
-    assert len({score for _, text, _, score in found if not (text or "").strip()}) == 1
+    assert {score for _, text, _, score in found if not (text or "").strip()} == {0}
     assert "Exchange" not in physical_plan(result)
 
 
