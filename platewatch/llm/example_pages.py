@@ -63,7 +63,7 @@ class _Page:
         return f"<html><body>{''.join([*top, article, *bottom, footer])}</body></html>"
 
     def _article(self) -> str:
-        parts = [self._main("h1", 1, 14)]
+        parts = [self._main(self._random.choice(["h1", "h2", "h2"]), 1, 14)]
         for _ in self._times(1, 12):
             kind = self._random.choices(range(6), weights=[12, 4, 2, 1, 1, 1])[0]
             if kind == 1:

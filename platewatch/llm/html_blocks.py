@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 BLOCKS = (
@@ -36,20 +37,35 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
+_BODY_WORDS = _ARTICLE_WORDS | _MAIN_WORDS | set("area blog body container text wrapper".split())
 _STATE_WORDS = frozenset("has is no with without category tag".split())
 
+_PAGE_TAGS = ("", "html", "body")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MARKUP_START = re.compile(r"<[A-Za-z!/?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class _Place(NamedTuple):
-    """An open element, and what it and the elements around it say about their text.
+class Block(NamedTuple):
+    """A stretch of text that no block element interrupts.
 
-    `article` is 2 in an article, 1 elsewhere in the main area, and else 0.
+    `article` is 2 in an article, 1 elsewhere in the main area, and else 0. `from_article` says by
+    how much that falls short of the highest value on the page.
     """
 
+    text: str
+    words: int
+    link_density: float
+    heading: int
+    article: int
+    furniture: int
+    from_article: int = 0
+
+
+class _Place(NamedTuple):
+    """An open element, and what it and the elements around it say about their text."""
+
     tag: str = ""
     unseen: bool = False
     link: bool = False
@@ -57,25 +73,43 @@ class _Place(NamedTuple):
     article: int = 0
     furniture: bool = False
     only_form: bool = False
+    first_block: int = 0
 
 
-def flatten(html: str) -> list[tuple]:
-    """The page's blocks with text, in order, as rows of the type `BLOCKS`.
-
-    `from_article` says by how much a block's `article` falls short of the highest on its page.
-    """
+def flatten(html: str) -> list[Block]:
+    """The page's blocks with text, in order, as rows of the type `BLOCKS`."""
     parser = _Flattener()
     # The parser would take this for the start of a section that only XML has.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
-    best = max((article for *_, article, furniture in parser.blocks if not furniture), default=0)
-    return [(*block, max(best - block[-2], 0)) for block in parser.blocks]
+    blocks = parser.blocks
+    best = max((block.article for block in blocks if not block.furniture), default=0)
+    if not best:
+        for number in _main_area(blocks, parser.titled):
+            blocks[number], best = blocks[number]._replace(article=1), 1
+    return [block._replace(from_article=max(best - block.article, 0)) for block in blocks]
+
+
+def _main_area(blocks: list[Block], titled: list[range]) -> range:
+    """Where nothing is marked: an element that starts with a title and has much of the prose."""
+    prose = (0 if block.furniture else block.words * (1 - block.link_density) for block in blocks)
+    totals = list(accumulate(prose, initial=0))
+    sizes = {
+        area: totals[area.stop] - totals[area.start + 1]
+        for area in titled
+        if area and blocks[area.start].heading
+    }
+    largest = max(sizes, key=sizes.get, default=range(0))
+    return largest if 3 * sizes.get(largest, 0) > totals[-1] else range(0)
 
 
 class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple] = []
+        self.blocks: list[Block] = []
+        # The blocks of each element that has a title, an `h1`, directly inside it.
+        self.titled: list[range] = []
+        self._title_depths: set[int] = set()
         self._open, self._open_tags = [_Place()], Counter()
         self._block_depths = [0]
         self._parts: list[tuple[str, _Place]] = []
@@ -95,12 +129,14 @@ class _Flattener(HTMLParser):
             ended = ("p", *_ENDED_BY.get(tag, ()))
             while (outer := self._open[self._block_depths[-1]].tag) in ended:
                 self._close(outer)
+            if tag == "h1" and outer not in _PAGE_TAGS:
+                self._title_depths.add(self._block_depths[-1])
         elif tag == "a":
             self._close(tag)
         if tag not in _VOID:
             if _is_block(tag):
                 self._block_depths.append(len(self._open))
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            self._open.append(_enter(self._open[-1], tag, dict(attrs), len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -123,7 +159,7 @@ class _Flattener(HTMLParser):
             _, place = max(sized)
             context = int(place.heading), place.article, int(place.furniture)
             density = linked / sum(size for size, _ in sized)
-            self.blocks.append((" ".join(words), len(words), density, *context))
+            self.blocks.append(Block(" ".join(words), len(words), density, *context))
 
     def _break_line(self) -> None:
         """One line break is white space, and two in a row part blocks."""
@@ -135,7 +171,11 @@ class _Flattener(HTMLParser):
     def _close(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(remaining, 0):
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if len(self._open) in self._title_depths:
+                self._title_depths.remove(len(self._open))
+                self.titled.append(range(closed.first_block, len(self.blocks)))
             if self._block_depths[-1] == len(self._open):
                 self._block_depths.pop()
 
@@ -144,10 +184,13 @@ def _is_block(tag: str) -> bool:
     return tag not in _INLINE and tag not in _UNSEEN
 
 
-def _enter(outer: _Place, tag: str, attrs: dict[str, str | None]) -> _Place:
-    names = _name_words(attrs) if attrs and tag not in ("html", "body") else set()
-    is_article = tag == "article" or not names.isdisjoint(_ARTICLE_WORDS)
-    is_main = tag == "main" or not names.isdisjoint(_MAIN_WORDS)
+def _enter(outer: _Place, tag: str, attrs: dict[str, str | None], first_block: int) -> _Place:
+    split_names = _split_names(attrs) if attrs and tag not in _PAGE_TAGS else []
+    names = set().union(*split_names)
+    # `post-body` marks an article, but `post-tags` doesn't.
+    body_names = set().union(*filter(_BODY_WORDS.issuperset, split_names))
+    is_article = tag == "article" or not body_names.isdisjoint(_ARTICLE_WORDS)
+    is_main = tag == "main" or not body_names.isdisjoint(_MAIN_WORDS)
     is_site_header = outer.article < 2 and not is_article and (tag == "header" or "header" in names)
     is_furniture = tag in _FURNITURE_TAGS or is_site_header or bool(names & _FURNITURE_WORDS)
     # Some sites wrap the whole page in a form, or name a wrapper after its sidebar.
@@ -161,11 +204,12 @@ def _enter(outer: _Place, tag: str, attrs: dict[str, str | None]) -> _Place:
         article=max(outer.article, 2 * is_article, int(is_main)),
         furniture=is_furniture or (outer.furniture and not escapes),
         only_form=not outer.furniture if tag == "form" else outer.only_form and not is_furniture,
+        first_block=first_block,
     )
 
 
-def _name_words(attrs: dict[str, str | None]) -> set[str]:
-    """The words of an element's names, except from names such as `has-sidebar`."""
+def _split_names(attrs: dict[str, str | None]) -> list[list[str]]:
+    """The words of each of an element's names, except names such as `has-sidebar`."""
     names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
     split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in split if _STATE_WORDS.isdisjoint(words) for word in words}
+    return list(filter(_STATE_WORDS.isdisjoint, split))

@@ -31,6 +31,8 @@ DESIGNS = [
     <div id="content">{BODY}</div><div class="sidebar">{CHATTER}</div></div>
     <div class="comment-list"><div class="comment-content">{CHATTER}</div></div>""",
     f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>",
+    f"<div>{CHATTER}</div>{MENU}<div>{BODY}</div><div><div><a href=u>Ann</a><p>{CHATTER}",
+    f"<div><h1>Site</h1>{MENU}</div>{BODY}{MENU}<div class=post-tags>Tagged</div>",
     f"<form><nav>{MENU}</nav><article>{BODY}<p hidden>{CHATTER}</article></form>",
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{MENU}</table>",
 ]
