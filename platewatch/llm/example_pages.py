@@ -10,32 +10,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # For each way of marking a page, the start tags of its parts. Any other part is a plain `div`.
+_BY_ELEMENTS = {
+    "header": "header",
+    "menu": "nav",
+    "sidebar": "aside",
+    "footer": "footer",
+    "advert": "div class=ad",
+    "notice": "div class=cookie-notice",
+    "comments": "section id=comments",
+}
+_BY_NAMES = {
+    "header": "div id=header",
+    "menu": "div class=menu",
+    "sidebar": "div class=sidebar",
+    "footer": "div id=footer",
+    "advert": "div class=sponsored",
+    "comments": "div class=comments",
+}
 _MARKINGS = (
-    {
-        "header": "header",
-        "menu": "nav",
-        "article": "article",
-        "sidebar": "aside",
-        "footer": "footer",
-        "advert": "div class=ad",
-        "notice": "div class=cookie-notice",
-        "comments": "section id=comments",
-    },
-    {
-        "header": "div id=header",
-        "menu": "div class=menu",
-        "article": "div id=content",
-        "sidebar": "div class=sidebar",
-        "footer": "div id=footer",
-        "advert": "div class=sponsored",
-        "comments": "div class=comments",
-    },
+    _BY_ELEMENTS | {"article": "article"},
+    _BY_NAMES | {"article": "div id=content"},
+    _BY_ELEMENTS,
     {"article": "article"},
     {},
 )
 
 
-def example_pages(spark: SparkSession, count: int = 160, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 200, seed: int = 0) -> DataFrame:
     """Pages with their `html` and the `main_text` that should be extracted."""
     random = Random(seed)
     pages = [_Page(random, _MARKINGS[number % len(_MARKINGS)]) for number in range(count)]
@@ -51,10 +52,10 @@ class _Page:
     def html(self) -> str:
         top = [self._part("header", self._filler(1, 6)), self._part("menu", self._links(1, 3))]
         bottom = [self._part("sidebar", f"<h3>{self._filler(1, 3)}</h3>{self._links(3, 12)}")]
-        # Long boilerplate can only be told from the article where that is marked.
-        if "article" in self._marking:
-            top += [self._part("notice", self._filler(8, 40)), self._advert()]
-            comments = "".join(f"<p>{self._filler(3, 70)}</p>" for _ in self._times(0, 4))
+        # Long boilerplate can only be told from the article where one of the two is marked.
+        if self._marking:
+            top += [self._part("notice", self._filler(8, 90)), self._advert()]
+            comments = "".join(f"<p>{self._filler(3, 150)}</p>" for _ in self._times(0, 4))
             bottom.append(self._part("comments", comments))
             self._random.shuffle(top)
             self._random.shuffle(bottom)
@@ -94,7 +95,8 @@ class _Page:
         return f"<{start_tag}>{inner}</{start_tag.split()[0]}>"
 
     def _advert(self) -> str:
-        return self._part("advert", self._filler(3, 30))
+        markup = self._random.choice(["{}", "<a href=x>{}</a>"])
+        return self._part("advert", markup.format(self._filler(3, 30)))
 
     def _links(self, fewest: int, most: int) -> str:
         items = (f"<li><a href=x>{self._filler(fewest, most)}</a></li>" for _ in self._times(3, 6))

@@ -40,6 +40,9 @@ _MAIN_WORDS = frozenset("content main".split())
 _BODY_WORDS = _ARTICLE_WORDS | _MAIN_WORDS | set("area blog body container text wrapper".split())
 _STATE_WORDS = frozenset("has is no with without category tag".split())
 
+# A site's name may be an `h1` too, but the text that goes with it is no longer than this.
+_MASTHEAD_WORDS = 50
+
 _PAGE_TAGS = ("", "html", "body")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MARKUP_START = re.compile(r"<[A-Za-z!/?]")
@@ -100,7 +103,7 @@ def _main_area(blocks: list[Block], titled: list[range]) -> range:
         if area and blocks[area.start].heading
     }
     largest = max(sizes, key=sizes.get, default=range(0))
-    return largest if 3 * sizes.get(largest, 0) > totals[-1] else range(0)
+    return largest if sizes.get(largest, 0) > min(totals[-1] / 3, _MASTHEAD_WORDS) else range(0)
 
 
 class _Flattener(HTMLParser):

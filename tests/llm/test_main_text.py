@@ -15,7 +15,7 @@ from tests.helpers import frame, physical_plan, rows_of, table_rows
 from tests.llm.corpora import with_clashes
 
 LONG = "A sentence that goes on for long enough to be a paragraph. " * 4 + "End."
-CHATTER = "A reader has a great deal to say about all of this, at length. " * 4
+CHATTER = "A reader has a great deal to say about all of this, at length. " * 15
 MENU = "<ul>" + "<li><a href=/>Section</a>" * 5 + "</ul>"
 BODY = f"<h1>Title</h1><p>{LONG}<p>Short.</p><h2>Part two</h2><p>See <a href=x>this</a>. {LONG}</p>"
 ARTICLE = "\n\n".join(["Title", LONG, "Short.", "Part two", f"See this. {LONG}"])
@@ -33,6 +33,7 @@ DESIGNS = [
     f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>",
     f"<div>{CHATTER}</div>{MENU}<div>{BODY}</div><div><div><a href=u>Ann</a><p>{CHATTER}",
     f"<div><h1>Site</h1>{MENU}</div>{BODY}{MENU}<div class=post-tags>Tagged</div>",
+    f"<aside>{CHATTER}</aside>{BODY}<form>{CHATTER}</form><footer>Small print</footer>",
     f"<form><nav>{MENU}</nav><article>{BODY}<p hidden>{CHATTER}</article></form>",
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{MENU}</table>",
 ]
