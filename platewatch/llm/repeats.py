@@ -40,7 +40,7 @@ from platewatch.llm.frames import (
     whole_groups,
 )
 from platewatch.llm.winnowing import fingerprints, winnow
-from platewatch.scratch import materialize
+from platewatch.scratch import materialize_narrow
 
 SPANS = "array<struct<start: long, length: long>>"
 
@@ -91,8 +91,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """
     seeds = map_batches(docs.select(*text_key(), text_bytes()), _SEEDS, partial(_seeds, search))
     anchors = seeds.groupBy("anchor").agg(F.sum("copies").alias("count"))
-    shared = materialize(anchors.where(F.col("count") > 1))
-    suspects = materialize(join_counted(seeds, shared, "anchor").drop("count"))
+    shared = materialize_narrow(anchors.where(F.col("count") > 1))
+    suspects = materialize_narrow(join_counted(seeds, shared, "anchor").drop("count"))
 
     # Every join below takes these same columns, so that Spark shuffles the texts only once.
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.drop("text").columns]
@@ -118,8 +118,9 @@ def spans_of(removed: Ragged) -> pa.Array:
 
 def _unique_windows(texts: DataFrame, suspects: DataFrame, search: RepeatSearch) -> DataFrame:
     """The runs of the suspects' windows, from `first` to `stop`, that occur only once."""
-    segments = materialize(_count_copies(suspects, "segment"))
-    segments = join_counted(segments, materialize(segments.groupBy("anchor").count()), "anchor")
+    segments = materialize_narrow(_count_copies(suspects, "segment"))
+    anchors = materialize_narrow(segments.groupBy("anchor").count())
+    segments = join_counted(segments, anchors, "anchor")
 
     def located(condition: Column) -> DataFrame:
         return _with_notes(texts, segments.where(condition).drop("segment", "count"))
