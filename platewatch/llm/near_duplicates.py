@@ -9,7 +9,7 @@ pair in every bucket would give, but no bucket is ever expanded into its pairs:
 2. Only buckets that still span several components stay open. They are cut into tiles of bounded
    size, in which the nodes outside the largest component meet the rest. An exact bound on
    similarity rules out most pairs there, and each node proposes its most promising partners.
-3. Step 2 repeats with a larger allowance until no node has a partner left to propose.
+3. Step 2 repeats with a larger allowance while a node has partners in a component it hasn't joined.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.llm.arrays import Ragged, ranges
+from platewatch.llm.arrays import Ragged, group_offsets, ranges
 from platewatch.llm.frames import (
     CROWD,
     KEY,
@@ -46,7 +46,7 @@ from platewatch.llm.minhash import (
 )
 from platewatch.operators.graphs import connected_components
 from platewatch.operators.skew import crowded_keys, salted_join
-from platewatch.scratch import materialize
+from platewatch.scratch import drops_intermediates, materialize, materialize_narrow
 
 # A tile holds two blocks of a bucket, each with about so many nodes.
 _BLOCK_NODES = 200
@@ -54,6 +54,11 @@ _BLOCK_NODES = 200
 _FIRST_ALLOWANCE = 16
 _ALLOWANCE_GROWTH = 16
 
+# Stands for the components in which a node has partners but could not propose even one.
+_UNVISITED = -1
+
+_ENDS = ["node", "other"]
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, banding: Banding = Banding()
@@ -79,7 +84,7 @@ def drop_near_duplicates(
     """Exactly one row of each group of `near_duplicate_groups`, with its own columns."""
     grouped = _grouped(docs, shingle_words, min_percent, banding)
     verdicts, leads = grouped.groupBy(*KEY, "leads").count(), F.col("leads")
-    exceptions = materialize(verdicts.where(~leads | (F.col("count") > 1)).drop("count"))
+    exceptions = materialize_narrow(verdicts.where(~leads | (F.col("count") > 1)).drop("count"))
 
     rows = docs.select(*text_key(), F.struct("*").alias("row"))
     single = rows.join(broadcast_if_small(exceptions), KEY, "left_anti").select("row")
@@ -91,6 +96,7 @@ def drop_near_duplicates(
     return single.select("row.*")
 
 
+@drops_intermediates
 def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, banding: Banding) -> DataFrame:
     """Each row's key, `doc_id`, `n_shingles`, `component_id`, and whether it `leads` its group."""
     texts = docs.select(F.col("doc_id").cast("long"), *text_key(), text_bytes())
@@ -103,11 +109,12 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, banding: Ban
         signed.where(filled)
         .groupBy("digest")
         .agg(count, F.min(identity).alias("leader"), F.first("halves").alias("halves"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _bucket_members(nodes)
     wanted = nodes.join(members.select("node").distinct(), "node")
-    wanted = materialize(wanted.select("node", "leader.id", "leader.check"))
+    wanted = materialize_narrow(wanted.select("node", "leader.id", "leader.check"))
     fetched = texts.join(broadcast_if_small(wanted), KEY).select(*KEY, "node", "text").distinct()
     schema = "node long, size long, shingles binary, bitmap binary"
     sets = materialize(map_batches(fetched, schema, partial(_describe_sets, shingle_words)))
@@ -115,15 +122,16 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, banding: Ban
     rooted = _with_roots(nodes.drop("halves"), _link(members, sets, min_percent))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"), count)
     led = rooted.select("root", "digest", F.col("count").alias("copies"))
-    led = join_counted(led, materialize(leaders), "root")
-    led = materialize(led.select("digest", "leader", F.col("copies").alias("count")))
+    led = join_counted(led, materialize_narrow(leaders), "root")
+    led = materialize_narrow(led.select("digest", "leader", F.col("copies").alias("count")))
 
     rows = signed.select("doc_id", *KEY, "n_shingles", "digest")
     rows = join_counted(rows.where(filled), led, "digest").unionByName(
         rows.where(~filled).withColumn("leader", identity), allowMissingColumns=True
     )
     component_id = F.when(~F.col("leader.unnamed"), F.col("leader.id"))
-    return rows.withColumns({"component_id": component_id, "leads": F.col("leader") == identity})
+    verdict = {"component_id": component_id, "leads": F.col("leader") == identity}
+    return rows.withColumns(verdict).select("doc_id", *KEY, "n_shingles", *verdict)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -133,14 +141,15 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     Buckets with the same nodes, as a pair of near copies has in most tables, are merged into one.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1))
+    shared = materialize_narrow(halves.groupBy("half").count().where(F.col("count") > 1))
     collections = [
         F.collect_list(F.when(F.pmod("half", 2) == side, F.col("half"))).alias(name)
         for side, name in enumerate(["lefts", "rights"])
     ]
-    keyed = materialize(join_counted(halves, shared, "half").groupBy("node").agg(*collections))
+    keyed = join_counted(halves, shared, "half").groupBy("node").agg(*collections)
     keys = (
-        keyed.select("node", F.explode("lefts").alias("left"), "rights")
+        materialize_narrow(keyed)
+        .select("node", F.explode("lefts").alias("left"), "rights")
         .select("node", "left", F.explode("rights").alias("right"))
         .select("node", F.xxhash64("left", "right").alias("key"))
     )
@@ -150,54 +159,57 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         F.xxhash64(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("bucket"),
     )
     buckets = buckets.where(F.col("count") > 1).groupBy("bucket", "first", "count")
-    buckets = materialize(buckets.agg(F.min("key").alias("key")))
-    return materialize(join_counted(keys, buckets, "key").drop("key"))
+    buckets = materialize_narrow(buckets.agg(F.min("key").alias("key")))
+    return materialize_narrow(join_counted(keys, buckets, "key").drop("key"))
 
 
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Each linked `node` with the `root` of its component."""
     stars = members.where(F.col("node") != F.col("first")).select("node", "first").distinct()
-    tried = materialize(stars.toDF("node", "other"))
-    roots = _components(_confirmed(tried, sets, min_percent))
+    roots = _components(_compared(stars.toDF(*_ENDS), sets, min_percent).where("similar"))
 
     members, allowance = members.where(F.col("count") > 2), _FIRST_ALLOWANCE
     while True:
         members = _open_buckets(members.select("bucket", "node"), roots)
         if members.isEmpty():
             return roots
-        proposed = materialize(_proposals(members, sets, min_percent, allowance))
-        pairs = proposed.select("node", "other")
-        links = materialize(_confirmed(materialize(pairs.subtract(tried)), sets, min_percent))
+        proposed = _proposals(members, sets, min_percent, allowance)
+        compared = materialize_narrow(_compared(proposed, sets, min_percent))
+        links = compared.where("similar").select(_ENDS)
         if not links.isEmpty():
             roots = _components(links.union(roots.where(F.col("node") != F.col("root"))))
-        if proposed.where("has_more").isEmpty():
+        # Partners that were held back no longer matter once their component has been reached.
+        waiting = compared.dropna(subset="held_back").groupBy("node", "held_back")
+        reached = F.bool_or("similar") & (F.col("held_back") != _UNVISITED)
+        if waiting.agg(reached.alias("reached")).where("NOT reached").isEmpty():
             return roots
-        tried, allowance = tried.union(pairs), allowance * _ALLOWANCE_GROWTH
+        allowance *= _ALLOWANCE_GROWTH
 
 
 def _components(links: DataFrame) -> DataFrame:
-    components = connected_components(links.toDF("source", "target"), max_degree=CROWD)
-    return materialize(components.toDF("node", "root"))
+    edges = links.select(_ENDS).toDF("source", "target")
+    return connected_components(edges, max_degree=CROWD).toDF("node", "root")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of `node` and `other` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Add whether the full sets of `node` and `other` are `similar` enough."""
+    joined = pairs = materialize_narrow(pairs)
+    columns = pairs.columns
 
-    def confirm(batches: Batches) -> Iterator[Columns]:
+    def compare(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            both = (Ragged.from_binary(batch[f"{end}_set"], np.uint64) for end in ends)
+            both = (Ragged.from_binary(batch[f"{end}_set"], np.uint64) for end in _ENDS)
             similar = [is_similar(one, other, min_percent) for one, other in zip(*both)]
-            yield batch.select(ends).filter(pa.array(similar, pa.bool_())).columns
+            yield *batch.select(columns).columns, similar
 
-    ends, joined = ["node", "other"], pairs
-    for end in ends:
+    for end in _ENDS:
         shingles = sets.select("node", "shingles").toDF(end, f"{end}_set")
         joined = salted_join(joined, shingles, end, crowded_keys(pairs, end, CROWD))
-    return map_batches(joined, "node long, other long", confirm)
+    return map_batches(joined, f"{pairs.schema.toDDL()}, similar boolean", compare)
 
 
 def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -210,12 +222,12 @@ def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     buckets = parts.groupBy("bucket").agg(
         F.sum("size").alias("count"), F.max(F.struct("size", "root")).alias("core")
     )
-    buckets = materialize(buckets.where(F.col("core.size") < F.col("count")))
-    return materialize(join_counted(rooted, buckets, "bucket"))
+    buckets = materialize_narrow(buckets.where(F.col("core.size") < F.col("count")))
+    return materialize_narrow(join_counted(rooted, buckets, "bucket"))
 
 
 def _proposals(members: DataFrame, sets: DataFrame, min_percent: int, allowance: int) -> DataFrame:
-    """Pairs that may link two components, and whether their `node` `has_more` to propose.
+    """Pairs that may link two components, and the root in which `node` has `held_back` partners.
 
     The blocks outside a bucket's core come first and meet all blocks. Those in it never meet.
     """
@@ -235,7 +247,7 @@ def _proposals(members: DataFrame, sets: DataFrame, min_percent: int, allowance:
         .sortWithinPartitions("tile", "side", "node")
     )
     propose = partial(_propose, min_percent, allowance)
-    return map_batches(tiles, "node long, other long, has_more boolean", propose).distinct()
+    return map_batches(tiles, "node long, other long, held_back long", propose).distinct()
 
 
 def _sign(shingle_words: int, banding: Banding, batches: Batches) -> Iterator[Columns]:
@@ -263,8 +275,30 @@ def _propose(min_percent: int, allowance: int, batches: Batches) -> Iterator[Col
             bounds = similarity_bounds(bitmaps[start:stop], size, probes)
             possible = (100 * bounds >= min_percent - 1e-9) & (root[:probes, None] != root)
             one, other = np.nonzero(np.triu(possible & (side >= 0), 1))
-            other = other[np.lexsort((-bounds[one, other], one))]
-            counts = np.bincount(one)
-            best = ranges(0, counts) < allowance
-            found.append((node[one[best]], node[other[best]], counts[one[best]] > allowance))
-        yield [np.concatenate(parts) for parts in zip(*found)]
+            found.append(_best_partners(one, other, bounds[one, other], node, root, allowance))
+        one, other, held_back, has_more = (np.concatenate(parts) for parts in zip(*found))
+        yield one, other, pa.array(held_back, mask=~has_more)
+
+
+def _best_partners(
+    one: np.ndarray,
+    other: np.ndarray,
+    bounds: np.ndarray,
+    node: np.ndarray,
+    root: np.ndarray,
+    allowance: int,
+) -> Columns:
+    """Each probe's first `allowance` partners, taking the best of every component in turn.
+
+    Returns the two nodes, the component to note if partners are held back, and whether any are.
+    """
+    other = other[np.lexsort((-bounds, root[other], one))]
+    sizes = np.diff(group_offsets(one, root[other]))
+    turn, part = ranges(0, sizes), np.repeat(np.arange(len(sizes)), sizes)
+    taken = np.empty(len(one), bool)
+    taken[np.lexsort((turn, one))] = ranges(0, np.bincount(one)) < allowance
+
+    missed_one = np.bincount(one, ~taken & (turn == 0))[one] > 0
+    has_more = missed_one | (np.bincount(part, ~taken)[part] > 0)
+    held_back = np.where(missed_one, _UNVISITED, root[other])
+    return node[one[taken]], node[other[taken]], held_back[taken], has_more[taken]
