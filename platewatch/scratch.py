@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources.folders import OwnFolders
 
+_PARTITIONS_PER_NARROW_FILE = 32
+
 # The tables of the innermost running function that `drops_intermediates`.
 _intermediates: ContextVar[OwnFolders] = ContextVar("intermediates")
 
@@ -34,8 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_narrow(rows: DataFrame) -> DataFrame:
-    """`materialize` for narrow rows: a file per core, not a tiny one per shuffle partition."""
-    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+    """`materialize` for narrow rows, which would make a tiny file of every shuffle partition."""
+    return materialize(rows.repartition(narrow_file_count(rows.sparkSession)))
+
+
+def narrow_file_count(spark: SparkSession) -> int:
+    """A file per core, or more where the number of shuffle partitions speaks of a large input."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions // _PARTITIONS_PER_NARROW_FILE)
 
 
 def drops_intermediates[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
