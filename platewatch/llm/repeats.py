@@ -147,9 +147,9 @@ def _count_copies(rows: DataFrame, fingerprint: str) -> DataFrame:
 
 
 def _with_notes(texts: DataFrame, notes: DataFrame) -> DataFrame:
-    """Give each text the list of its `notes`, which is never longer than the text."""
+    """Give each text its distinct `notes`, whose number its own length bounds."""
     note = F.struct(*notes.drop(*KEY).columns)
-    return texts.join(notes.groupBy(*KEY).agg(F.collect_list(note).alias("notes")), KEY, "left")
+    return texts.join(notes.groupBy(*KEY).agg(F.collect_set(note).alias("notes")), KEY, "left")
 
 
 def _seeds(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
