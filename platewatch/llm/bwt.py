@@ -2,7 +2,7 @@
 
 See Bauer, Cox and Rosone, "Lightweight Algorithms for Constructing and Inverting the BWT of String
 Collections", 2013, and Cox et al., "Lightweight LCP Construction for Very Large Collections of
-Strings", 2016. After pass j, two files list the suffixes of up to j symbols in sorted order: for
+Strings", 2016. Two files list the suffixes that have been inserted so far, in sorted order: for
 each, the symbol before it (BWT) and the length of the prefix that it shares with the row above
 (LCP). A pass copies the files from front to back, inserts one more symbol of every string on the
 way, and works out where the next symbols belong. It holds one block of the files at a time.
@@ -47,16 +47,18 @@ def transform(
     go to a new folder inside `folder`, which may be any URI that PyArrow can write to.
     """
     text = np.insert(strings.values, strings.offsets[:-1], BOUNDARY)
-    lcp_type, rows = np.min_scalar_type(max_lcp), np.arange(len(strings))
-    edits, size = _Edits(rows, np.zeros(len(rows), lcp_type), strings.offsets[1:] + rows + 1), 0
+    lengths, ends = strings.lengths, offsets_of(strings.lengths + 1)[1:]
+    passes, lcp_type = lengths.max(initial=0) + 1, np.min_scalar_type(max_lcp)
 
     with _own_folder(folder) as files:
         # The first pass starts from two empty files.
         with _opened(files.open_output_stream, 0):
-            passes = strings.lengths.max(initial=0) + 1
+            scan, size = _Scan(max_lcp), 0
         for number in range(passes):
-            size += np.count_nonzero(edits.cursors)
-            scan = _Scan(max_lcp)
+            # Short strings join late, so that all end together and the files stay small for longer.
+            joining = lengths == passes - 1 - number
+            edits = scan.edits((ends * joining)[lengths >= passes - 1 - number], lcp_type)
+            scan, size = _Scan(max_lcp), size + np.count_nonzero(edits.cursors)
             with (
                 _opened(files.open_input_stream, number) as sources,
                 _opened(files.open_output_stream, number + 1) as (bwt_file, lcp_file),
@@ -67,7 +69,6 @@ def transform(
                     bwt_file.write(bwt)
                     lcp_file.write(lcp)
                     scan.add(bwt, lcp, inserted, cursors)
-            edits = scan.edits(len(strings), lcp_type)
             for name in _file_names(number):
                 files.delete_file(name)
 
@@ -140,12 +141,14 @@ class _Scan:
         self._least[present] = _minima(lcp, after_last, np.full(len(present), len(lcp)))
         self._seen += np.diff(bounds)
 
-    def edits(self, strings: int, lcp_type: np.dtype) -> _Edits:
+    def edits(self, empty_suffixes: np.ndarray, lcp_type: np.dtype) -> _Edits:
+        """`empty_suffixes` has a cursor for each string that joins now, and 0 for earlier ones."""
         symbols, ranks, lcp, cursors = map(np.concatenate, zip(*self._found))
-        rows = strings + offsets_of(self._seen)[symbols] + ranks
-        lcp = np.minimum(lcp, self._max_lcp).astype(lcp_type)
-        order = np.argsort(symbols, kind="stable")
-        return _Edits(rows[order], lcp[order], cursors[order])
+        rows = len(empty_suffixes) + offsets_of(self._seen)[symbols] + ranks
+        order, joining = np.argsort(symbols, kind="stable"), np.flatnonzero(empty_suffixes)
+        lcp = np.append(np.zeros_like(joining), np.minimum(lcp[order], self._max_lcp))
+        cursors = np.append(empty_suffixes[joining], cursors[order])
+        return _Edits(np.append(joining, rows[order]), lcp.astype(lcp_type), cursors)
 
 
 def _merge(

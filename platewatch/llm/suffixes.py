@@ -10,19 +10,21 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from platewatch.llm.arrays import Ragged, offsets_of
+from platewatch.llm.arrays import Ragged, covered, mix, octets, offsets_of, ranges
 from platewatch.llm.bwt import repeated_suffixes
 from platewatch.llm.frames import Columns
 from platewatch.llm.repeats import SPANS, RepeatSearch, remove_repeats, spans_of
 from platewatch.scratch import scratch_folder
 
+_PROBE_BYTES, _PROBE_SPACING = 8, 16
+
 
 def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 200,
     anchor_bytes: int = 48,
     max_group: int = 512,
-    collection_bytes: int = 8 << 20,
+    collection_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Cut out of `text` every string of `min_bytes` or more bytes that also starts anywhere else.
 
@@ -52,9 +54,34 @@ class SuffixSort(RepeatSearch):
         return texts
 
     def match(self, segments: Ragged, groups: np.ndarray, leads: np.ndarray) -> np.ndarray:
-        return repeated_suffixes(segments, self.window, self.folder)
+        starts, stops = Ragged(self._may_repeat(segments, groups, leads), segments.offsets).runs()
+        lengths, repeated = stops - starts + self.window - 1, np.zeros(len(segments.values), bool)
+        if len(starts):
+            found = repeated_suffixes(segments.excerpts(starts, lengths), self.window, self.folder)
+            repeated[ranges(starts, lengths)[found]] = True
+        return repeated
 
     def cut(self, texts: Ragged, removed: Ragged) -> Columns:
         n_removed = removed.sums()
         kept = Ragged(texts.values[~removed.values], offsets_of(texts.lengths - n_removed))
         return kept.to_binary(), texts.lengths, n_removed, spans_of(removed)
+
+    def _may_repeat(self, segments: Ragged, groups: np.ndarray, leads: np.ndarray) -> np.ndarray:
+        """The windows worth sorting, as the cost of a string grows with the square of its length.
+
+        Equal windows have their anchor in the same place. So a window is unique if it holds a
+        probe that no other segment of its group has at the same distance from the anchor.
+        """
+        skipped = leads % _PROBE_SPACING
+        counts = np.maximum((segments.lengths - skipped - _PROBE_BYTES) // _PROBE_SPACING + 1, 0)
+        row = np.repeat(np.arange(len(segments)), counts)
+        origins, places = segments.offsets[row], skipped[row] + _PROBE_SPACING * ranges(0, counts)
+        spot = (np.repeat(groups[:-1], np.diff(groups))[row] << 32) + places - leads[row]
+        probes = octets(segments.values)[origins + places] ^ mix(spot)
+        _, kind, sightings = np.unique(probes, return_inverse=True, return_counts=True)
+
+        origins, places = origins[sightings[kind] == 1], places[sightings[kind] == 1]
+        firsts = origins + np.maximum(places + _PROBE_BYTES - self.window, 0)
+        stops, ends = np.maximum(origins + places + 1, firsts), segments.offsets[1:]
+        tails = ends - self.window + 1
+        return ~covered(len(segments.values), np.append(firsts, tails), np.append(stops, ends))
