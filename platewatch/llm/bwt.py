@@ -52,8 +52,9 @@ def transform(
 
     with _own_folder(folder) as files:
         # The first pass starts from two empty files.
-        with _opened(files.open_output_stream, 0):
-            scan, size = _Scan(max_lcp), 0
+        for name in _file_names(0):
+            files.open_output_stream(name).close()
+        scan, size = _Scan(max_lcp), 0
         for number in range(passes):
             # Short strings join late, so that all end together and the files stay small for longer.
             joining = lengths == passes - 1 - number

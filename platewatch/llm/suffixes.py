@@ -15,6 +15,7 @@ from platewatch.llm.bwt import repeated_suffixes
 from platewatch.llm.frames import Columns
 from platewatch.llm.repeats import SPANS, RepeatSearch, remove_repeats, spans_of
 from platewatch.scratch import scratch_folder
+from platewatch.sources import folders
 
 _PROBE_BYTES, _PROBE_SPACING = 8, 16
 
@@ -38,7 +39,7 @@ def remove_repeated_bytes(
     even if its `doc_id` is null or reused, so repeated rows repeat each other. Other columns are
     kept, unless a result column takes their name.
     """
-    folder = scratch_folder(docs.sparkSession, "suffixes")
+    folder = folders.uri(docs.sparkSession, scratch_folder(docs.sparkSession, "suffixes"))
     search = SuffixSort(min_bytes, anchor_bytes, max_group, collection_bytes, folder=folder)
     return remove_repeats(docs, search)
 
