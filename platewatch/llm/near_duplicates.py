@@ -6,10 +6,11 @@ pair in every bucket would give, but no bucket is ever expanded into its pairs:
 
 1. Each node is compared with the first node of each of its buckets. That joins a group of near
    copies of any size with a few comparisons per member.
-2. Only buckets that still span several components stay open. They are cut into tiles of bounded
-   size, in which the nodes outside the largest component meet the rest. An exact bound on
-   similarity rules out most pairs there, and each node proposes its most promising partners.
-3. Step 2 repeats with a larger allowance while a node has partners in a component it hasn't joined.
+2. Where a bucket still spans several components, the nodes outside its largest one meet the rest,
+   in tiles of bounded size. An exact bound on similarity rules out most pairs there, and each
+   node proposes its most promising partners, up to an allowance.
+3. A node that has held back partners in a component, and has not joined it, gets a larger
+   allowance, until there is no such node.
 """
 
 from collections.abc import Iterator
@@ -46,11 +47,19 @@ from platewatch.llm.minhash import (
 )
 from platewatch.operators.graphs import connected_components
 from platewatch.operators.skew import crowded_keys, salted_join
-from platewatch.scratch import drops_intermediates, materialize, materialize_narrow
+from platewatch.scratch import (
+    drops_intermediates,
+    materialize,
+    materialize_narrow,
+    narrow_file_count,
+)
 
-# A tile holds two blocks of a bucket, each with about so many nodes.
+# A tile holds two blocks, each with about so many nodes.
 _BLOCK_NODES = 200
 
+# The share of a component from which a bucket holds a tight group, and not a stretch of a chain.
+_TIGHT_SHARE = 1 / 512
+
 _FIRST_ALLOWANCE = 16
 _ALLOWANCE_GROWTH = 16
 
@@ -109,7 +118,7 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, banding: Ban
         signed.where(filled)
         .groupBy("digest")
         .agg(count, F.min(identity).alias("leader"), F.first("halves").alias("halves"))
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        .repartition(narrow_file_count(docs.sparkSession))
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _bucket_members(nodes)
@@ -165,89 +174,121 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Each linked `node` with the `root` of its component."""
-    stars = members.where(F.col("node") != F.col("first")).select("node", "first").distinct()
-    roots = _components(_compared(stars.toDF(*_ENDS), sets, min_percent).where("similar"))
-
-    members, allowance = members.where(F.col("count") > 2), _FIRST_ALLOWANCE
-    while True:
-        members = _open_buckets(members.select("bucket", "node"), roots)
-        if members.isEmpty():
-            return roots
-        proposed = _proposals(members, sets, min_percent, allowance)
-        compared = materialize_narrow(_compared(proposed, sets, min_percent))
-        links = compared.where("similar").select(_ENDS)
+    stars = members.where(F.col("node") != F.col("first")).select("node", "first")
+    roots = _components(_confirmed(stars.toDF(*_ENDS), sets, min_percent))
+
+    meetings, allowance = _meetings(members.where("count > 2"), roots), _FIRST_ALLOWANCE
+    while not meetings.isEmpty():
+        proposed = materialize_narrow(_proposals(meetings, sets, min_percent, allowance))
+        links = materialize_narrow(_confirmed(proposed.select(_ENDS), sets, min_percent))
         if not links.isEmpty():
             roots = _components(links.union(roots.where(F.col("node") != F.col("root"))))
         # Partners that were held back no longer matter once their component has been reached.
-        waiting = compared.dropna(subset="held_back").groupBy("node", "held_back")
-        reached = F.bool_or("similar") & (F.col("held_back") != _UNVISITED)
-        if waiting.agg(reached.alias("reached")).where("NOT reached").isEmpty():
-            return roots
-        allowance *= _ALLOWANCE_GROWTH
+        waiting = proposed.dropna(subset="held_back")
+        reached = waiting.where(F.col("held_back") != _UNVISITED).join(links, _ENDS, "left_semi")
+        waiting = materialize_narrow(waiting.join(reached, ["node", "held_back"], "left_anti"))
+        if waiting.isEmpty():
+            break
+        meetings, allowance = _resumed(meetings, waiting, roots), allowance * _ALLOWANCE_GROWTH
+    return roots
 
 
 def _components(links: DataFrame) -> DataFrame:
-    edges = links.select(_ENDS).toDF("source", "target")
-    return connected_components(edges, max_degree=CROWD).toDF("node", "root")
+    return connected_components(links.toDF("source", "target"), CROWD).toDF("node", "root")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Add whether the full sets of `node` and `other` are `similar` enough."""
-    joined = pairs = materialize_narrow(pairs)
-    columns = pairs.columns
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The distinct pairs of `node` and `other` whose full sets are similar enough."""
 
-    def compare(batches: Batches) -> Iterator[Columns]:
+    def confirm(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             both = (Ragged.from_binary(batch[f"{end}_set"], np.uint64) for end in _ENDS)
             similar = [is_similar(one, other, min_percent) for one, other in zip(*both)]
-            yield *batch.select(columns).columns, similar
+            yield batch.select(_ENDS).filter(pa.array(similar, pa.bool_())).columns
 
+    joined = pairs = materialize_narrow(pairs.distinct())
     for end in _ENDS:
         shingles = sets.select("node", "shingles").toDF(end, f"{end}_set")
         joined = salted_join(joined, shingles, end, crowded_keys(pairs, end, CROWD))
-    return map_batches(joined, f"{pairs.schema.toDDL()}, similar boolean", compare)
+    return map_batches(joined, "node long, other long", confirm)
 
 
-def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, with the `root` of each.
+def _meetings(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Who still has to meet whom, for the buckets that span several components.
 
-    A bucket has `count` nodes, and its `core` is the size and root of its largest component.
+    A bucket's core is its largest component. In a `meeting` with nodes `inside` a core, the others
+    meet those. In a meeting without any, they meet each other. A tight group is the core of a
+    bucket in nearly every table, and all those buckets share one meeting, so it is sent only once.
     """
-    rooted = _with_roots(members, roots)
+    rooted, core_size = _with_roots(members.select("bucket", "node"), roots), F.col("core.size")
     parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("count"), F.max(F.struct("size", "root")).alias("core")
+        F.count("*").alias("parts"),
+        F.sum("size").alias("nodes"),
+        F.max(F.struct("size", "root")).alias("core"),
+    )
+    buckets = buckets.where(F.col("parts") > 1).withColumn("root", F.col("core.root"))
+    sizes = materialize_narrow(roots.groupBy("root").count())
+    is_tight = core_size >= _TIGHT_SHARE * F.col("count")
+    venue = F.when(is_tight, F.xxhash64("root")).otherwise(F.xxhash64("bucket", "root"))
+    buckets = join_counted(buckets, sizes, "root", "left").select(
+        "bucket",
+        "parts",
+        F.col("nodes").alias("count"),
+        F.when(core_size > 1, F.struct("root", venue.alias("meeting"))).alias("core"),
+    )
+
+    inside = F.col("root").eqNullSafe(F.col("core.root"))
+    has_peers = ~inside & (F.col("core").isNull() | (F.col("parts") > 2))
+    meetings = F.array_compact(F.array("core.meeting", F.when(has_peers, F.col("bucket"))))
+    return materialize_narrow(
+        join_counted(rooted, materialize_narrow(buckets), "bucket")
+        .select(F.explode(meetings).alias("meeting"), "node", "root", inside.alias("inside"))
+        .distinct()
     )
-    buckets = materialize_narrow(buckets.where(F.col("core.size") < F.col("count")))
-    return materialize_narrow(join_counted(rooted, buckets, "bucket"))
 
 
-def _proposals(members: DataFrame, sets: DataFrame, min_percent: int, allowance: int) -> DataFrame:
-    """Pairs that may link two components, and the root in which `node` has `held_back` partners.
+def _resumed(meetings: DataFrame, waiting: DataFrame, roots: DataFrame) -> DataFrame:
+    """The meetings in which nodes are waiting; only these nodes now look for partners."""
+    probes = waiting.select("meeting", "node", F.lit(False).alias("inside"))
+    sizes = materialize_narrow(meetings.groupBy("meeting").count().join(probes, "meeting", "semi"))
+    partners = join_counted(meetings, sizes, "meeting").select("meeting", "node", F.lit(True))
+    return materialize_narrow(_with_roots(probes.union(partners).distinct(), roots))
 
-    The blocks outside a bucket's core come first and meet all blocks. Those in it never meet.
+
+def _proposals(meetings: DataFrame, sets: DataFrame, min_percent: int, allowance: int) -> DataFrame:
+    """Pairs that may link two components.
+
+    If `node` has more partners, a row also names the root that is `held_back`, and the `meeting`.
+    A meeting is cut into blocks, first those outside its core, and a tile is a pair of blocks.
     """
-    inside, draw, block = F.col("root") == F.col("core.root"), F.hash("node"), F.col("block")
-    outer = F.ceil((F.col("count") - F.col("core.size")) / _BLOCK_NODES)
-    inner = F.ceil(F.col("core.size") / _BLOCK_NODES)
+    inside, draw, block = F.col("inside"), F.hash("node"), F.col("block")
+    outer, inner = F.col("outer"), F.col("inner")
+    blocks = meetings.groupBy("meeting").agg(
+        F.count("*").alias("count"),
+        F.ceil(F.count_if(~inside) / _BLOCK_NODES).alias("outer"),
+        F.ceil(F.count_if(inside) / _BLOCK_NODES).alias("inner"),
+    )
     own = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
+    partners = F.when(~inside & (inner > 0), F.sequence(outer, outer + inner - 1))
+    partners = partners.otherwise(F.sequence(F.lit(0), outer - 1))
+    tile = F.xxhash64("meeting", F.least(block, "partner"), F.greatest(block, "partner"))
     tiles = (
-        members.join(sets.select("node", "size", "bitmap"), "node")
+        join_counted(meetings, materialize_narrow(blocks), "meeting")
+        .join(sets.select("node", "size", "bitmap"), "node")
         .withColumn("block", own)
         .withColumn("partner", F.explode(partners))
         .withColumns({"tile": tile, "side": F.signum(block - F.col("partner")).cast("int")})
-        .select("tile", "side", "node", "root", "size", "bitmap")
+        .select("tile", "side", "meeting", "node", "root", "size", "bitmap")
         .repartition("tile")
         .sortWithinPartitions("tile", "side", "node")
     )
-    propose = partial(_propose, min_percent, allowance)
-    return map_batches(tiles, "node long, other long, held_back long", propose).distinct()
+    schema = "node long, other long, held_back long, meeting long"
+    return map_batches(tiles, schema, partial(_propose, min_percent, allowance)).distinct()
 
 
 def _sign(shingle_words: int, banding: Banding, batches: Batches) -> Iterator[Columns]:
@@ -268,29 +309,28 @@ def _propose(min_percent: int, allowance: int, batches: Batches) -> Iterator[Col
     """In a tile, side -1 probes side 1. A block that meets itself is side 0."""
     for batch, tiles in whole_groups(batches, "tile", "bitmap"):
         bitmaps = list(Ragged.from_binary(batch["bitmap"], np.uint64))
-        columns, found = numbers(batch, "side", "node", "root", "size"), []
+        (sides, roots, sizes), found = numbers(batch, "side", "root", "size"), []
         for start, stop in pairwise(tiles.tolist()):
-            side, node, root, size = (column[start:stop] for column in columns)
+            side, root = sides[start:stop], roots[start:stop]
             probes = np.count_nonzero(side <= 0)
-            bounds = similarity_bounds(bitmaps[start:stop], size, probes)
+            bounds = similarity_bounds(bitmaps[start:stop], sizes[start:stop], probes)
             possible = (100 * bounds >= min_percent - 1e-9) & (root[:probes, None] != root)
             one, other = np.nonzero(np.triu(possible & (side >= 0), 1))
-            found.append(_best_partners(one, other, bounds[one, other], node, root, allowance))
-        one, other, held_back, has_more = (np.concatenate(parts) for parts in zip(*found))
-        yield one, other, pa.array(held_back, mask=~has_more)
+            pairs = one + start, other + start, bounds[one, other]
+            found.append(_best_partners(*pairs, roots, allowance))
+
+        one, other, held_back, is_done = (np.concatenate(parts) for parts in zip(*found))
+        nodes, meetings = numbers(batch, "node", "meeting")
+        notes = (pa.array(note, mask=is_done) for note in (held_back, meetings[one]))
+        yield nodes[one], nodes[other], *notes
 
 
 def _best_partners(
-    one: np.ndarray,
-    other: np.ndarray,
-    bounds: np.ndarray,
-    node: np.ndarray,
-    root: np.ndarray,
-    allowance: int,
+    one: np.ndarray, other: np.ndarray, bounds: np.ndarray, root: np.ndarray, allowance: int
 ) -> Columns:
     """Each probe's first `allowance` partners, taking the best of every component in turn.
 
-    Returns the two nodes, the component to note if partners are held back, and whether any are.
+    Returns the two rows, the root to note if partners are held back, and whether none is.
     """
     other = other[np.lexsort((-bounds, root[other], one))]
     sizes = np.diff(group_offsets(one, root[other]))
@@ -301,4 +341,4 @@ def _best_partners(
     missed_one = np.bincount(one, ~taken & (turn == 0))[one] > 0
     has_more = missed_one | (np.bincount(part, ~taken)[part] > 0)
     held_back = np.where(missed_one, _UNVISITED, root[other])
-    return node[one[taken]], node[other[taken]], held_back[taken], has_more[taken]
+    return one[taken], other[taken], held_back[taken], ~has_more[taken]

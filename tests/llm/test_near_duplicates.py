@@ -53,6 +53,22 @@ def test_bitmaps_bound_the_similarity_closely():
     assert np.all(bounds >= np.array(exact) - 1e-12) and np.all(bounds < np.array(exact) + 0.12)
 
 
+@pytest.mark.parametrize(
+    "allowance, expected",
+    [
+        (1, {2: -1}),
+        (2, {2: 7, 4: None}),
+        (3, {2: 7, 3: 7, 4: None}),
+        (4, {1: None, 2: None, 3: None, 4: None}),
+    ],
+)
+def test_every_partner_that_is_held_back_leaves_a_note(allowance, expected):
+    bounds, roots = np.array([0.8, 0.95, 0.9, 0.81]), np.array([0, 7, 7, 7, 8])
+    pairs = np.zeros(4, int), np.arange(1, 5)
+    _, *proposed = near_duplicates._best_partners(*pairs, bounds, roots, allowance)
+    assert {other: None if done else root for other, root, done in zip(*proposed)} == expected
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     texts = [numbered_words(start, start + 90) for start in (20, 10, 0, 31)]
     texts += ["ONE Word", "one\n word", "one", "ONE", "É", "é"]
