@@ -46,7 +46,7 @@ from platewatch.llm.minhash import (
     similarity_bounds,
 )
 from platewatch.operators.graphs import connected_components
-from platewatch.operators.skew import crowded_keys, salted_join
+from platewatch.operators.skew import crowded_keys, fits_broadcast, salted_join
 from platewatch.scratch import (
     drops_intermediates,
     materialize,
@@ -210,10 +210,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
             similar = [is_similar(one, other, min_percent) for one, other in zip(*both)]
             yield batch.select(_ENDS).filter(pa.array(similar, pa.bool_())).columns
 
-    joined = pairs = materialize_narrow(pairs.distinct())
-    for end in _ENDS:
-        shingles = sets.select("node", "shingles").toDF(end, f"{end}_set")
-        joined = salted_join(joined, shingles, end, crowded_keys(pairs, end, CROWD))
+    pairs = materialize_narrow(pairs.distinct())
+    ones, others = (sets.select("node", "shingles").toDF(end, f"{end}_set") for end in _ENDS)
+    if fits_broadcast(pairs):
+        # Then only the sets that are compared have to be shuffled.
+        joined = ones.join(F.broadcast(pairs), "node")
+        others = others.join(F.broadcast(pairs), "other", "left_semi")
+    else:
+        joined = salted_join(pairs, ones, "node", crowded_keys(pairs, "node", CROWD))
+    joined = salted_join(joined, others, "other", crowded_keys(pairs, "other", CROWD))
     return map_batches(joined, "node long, other long", confirm)
 
 
