@@ -1,5 +1,6 @@
 """Published tokenizers, and the places where a text can be cut without changing its tokens."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from itertools import chain
@@ -17,6 +18,9 @@ from platewatch.llm.words import SPACE
 # How SentencePiece spells a space.
 _WORD_MARK = "▁"
 
+# An added token in which no safe cut can fall.
+_UNCUT_TOKEN = re.compile(r"[\w<>|/\[\]-]+", re.ASCII)
+
 # The libraries are fastest on strings of about this many bytes.
 _STRING_BYTES = 2048
 
@@ -42,8 +46,8 @@ class Encoder(ABC):
         """
         borders = np.zeros(len(texts.values) + 1, bool)
         if self.splittable:
-            cuts = safe_cuts(texts.values)
-            borders[cuts[group_offsets(cuts // size)[:-1]]] = True
+            cuts = self._cuts(texts.values)
+            borders[cuts[group_offsets(cuts // size)[:-1]] if size > 1 else cuts] = True
             # A lone space at the end of a text would look like an empty text to SentencePiece.
             borders[texts.offsets - 1] = False
         borders[texts.offsets] = True
@@ -53,6 +57,9 @@ class Encoder(ABC):
         continued[of_texts] = False
         return segments, continued[:-1], of_texts
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return safe_cuts(data)
+
 
 class SentencePieceEncoder(Encoder):
     """A `.model` file of the sentencepiece library."""
@@ -87,8 +94,7 @@ class TokenizersEncoder(Encoder):
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
-            and all(token.content.isascii() for token in added)
+            and all(_UNCUT_TOKEN.fullmatch(token.content) and not token.rstrip for token in added)
         )
         # A byte-level vocabulary spells every byte with one character.
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
@@ -99,7 +105,7 @@ class TokenizersEncoder(Encoder):
             return self._encode_each(segments)
         # A call costs as much as several words, so segments that meet at a safe cut share one.
         borders = segments.offsets
-        apart = ~np.isin(borders, safe_cuts(segments.values))
+        apart = ~np.isin(borders, self._cuts(segments.values))
         apart[group_offsets(borders // _STRING_BYTES)[:-1]] = True
         ids = self._encode_each(Ragged(segments.values, borders[apart])).values
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), borders))
@@ -107,6 +113,15 @@ class TokenizersEncoder(Encoder):
     def spellings(self) -> list[str]:
         return [self._model.decode([token]) for token in range(len(self._token_bytes))]
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Byte-level tokens also end before a line feed, and before a stop after a word."""
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")) | (data[1:] == 0x0A))
+        before = data[marks]
+        after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+        ends_line = (data[marks + 1] == 0x0A) & (before > SPACE) & (before < 0x7F)
+        cuts = np.append(safe_cuts(data), marks[after_letter | ends_line] + 1)
+        return np.sort(cuts, kind="stable")
+
     def _encode_each(self, segments: Ragged) -> Ragged:
         # Batches of one string keep the library to the single core that a task has been given.
         encode = self._model.encode_batch_fast

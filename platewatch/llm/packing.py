@@ -9,7 +9,7 @@ import math
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.llm.arrays import Ragged, group_offsets, offsets_of, ranges
+from platewatch.llm.arrays import Ragged, balanced_slices, group_offsets, offsets_of, ranges
 from platewatch.llm.encoders import Encoder, ship_encoder
 from platewatch.llm.frames import Batches, Columns, by_bytes, map_batches, text_bytes
 
@@ -35,8 +35,12 @@ _SAMPLES_PER_SHARD = 16
 _MAX_SAMPLES = 2_000_000
 
 _TASK_BYTES = 40 << 20
-_BLOCK_BYTES = 3 << 20
-_MAX_REMEMBERED_WORDS = 1_000_000
+
+# A task splits so many bytes at a time, shares a dictionary among so many of these batches, and
+# gives the tokenizer so many bytes at a time.
+_BLOCK_BYTES = 1 << 18
+_BATCHES_PER_RUN = 192
+_ENCODED_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -92,12 +96,10 @@ def pack_documents(
         return pa.array(shard_of(doc_ids) * tasks // shards, pa.int32())
 
     def encoded(batches: Batches) -> Iterator[tuple[int, pa.Array, Ragged]]:
-        words = _WordMemory(open_encoder())
-        for batch in by_bytes(batches, limit=_BLOCK_BYTES):
-            ids = _terminated(words.encode(Ragged.from_binary(batch["text"])), separator_id)
-            shard = shard_of(batch["doc_id"])
+        for doc_ids, ids in _encode_by_words(open_encoder(), by_bytes(batches, limit=_BLOCK_BYTES)):
+            ids, shard = _terminated(ids, separator_id), shard_of(doc_ids)
             for start, stop in pairwise(group_offsets(shard).tolist()):
-                yield int(shard[start]), batch["doc_id"][start:stop], ids[start:stop]
+                yield int(shard[start]), doc_ids[start:stop], ids[start:stop]
 
     def pack(batches: Batches) -> Iterator[Columns]:
         for shard, blocks in groupby(encoded(batches), itemgetter(0)):
@@ -220,36 +222,40 @@ class _Backlog:
         return columns
 
 
-class _WordMemory:
-    """Encodes texts word by word, and asks the tokenizer only about words it has not yet met."""
-
-    def __init__(self, encoder: Encoder):
-        self._encoder = encoder
-        self._forget()
-
-    def encode(self, texts: Ragged) -> Ragged:
-        if len(self._words) > _MAX_REMEMBERED_WORDS or self._words.nbytes > _TASK_BYTES:
-            self._forget()
-        segments, continued, of_texts = self._encoder.split(texts)
-        words, known = segments.to_binary(), len(self._words)
-        coded = pa.concat_arrays([self._words, words.filter(continued)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = self._extended(self._words[known:], continued=True)
-
-        # A text's first word may be spelt in another way, so these go after the remembered ones.
-        entries = np.cumsum(~continued) + len(self._words) - 1
-        entries[continued] = coded.indices[known:].to_numpy()
-        ids = self._extended(words.filter(~continued), continued=False).take(entries)
-        return Ragged(ids.values, ids.offsets[of_texts])
-
-    def _extended(self, words: pa.Array, continued: bool) -> Ragged:
-        added = self._encoder.encode(Ragged.from_binary(words), np.full(len(words), continued))
-        offsets = np.append(self._ids.offsets, added.offsets[1:] + len(self._ids.values))
-        return Ragged(np.append(self._ids.values, added.values), offsets)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+def _encode_by_words(encoder: Encoder, batches: Batches) -> Iterator[tuple[pa.Array, Ragged]]:
+    """Each batch's `doc_id` and ids. The tokenizer sees a word once for a whole run of batches."""
+    splits = (_split(encoder, batch) for batch in batches)
+    while run := list(islice(splits, _BATCHES_PER_RUN)):
+        coded = pa.chunked_array([words for _, words, _ in run]).dictionary_encode()
+        table = _encode_all(encoder, coded.chunk(0).dictionary, continued=True)
+        sizes = table.lengths
+        for (doc_ids, words, of_texts), codes in zip(run, coded.chunks, strict=True):
+            # A text's first word may be spelt in another way, so it is encoded on its own.
+            firsts = np.unique(of_texts)[:-1]
+            openings = _encode_all(encoder, words.take(firsts), continued=False)
+            entries = codes.indices.to_numpy()
+            starts, lengths = table.offsets[entries], sizes[entries]
+            starts[firsts], lengths[firsts] = 0, openings.lengths
+            ids = table.values.take(ranges(starts, lengths), mode="clip")
+            offsets = offsets_of(lengths)
+            ids[ranges(offsets[firsts], openings.lengths)] = openings.values
+            yield doc_ids, Ragged(ids[: offsets[-2]], offsets[of_texts])
+
+
+def _split(encoder: Encoder, batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Copies of a batch's ids and words, which let the batch go, and each text's first word."""
+    words, _, of_texts = encoder.split(Ragged.from_binary(batch["text"]))
+    # Arrow would skip a chunk without words, so each ends with one that belongs to no text.
+    words = pa.concat_arrays([words.to_binary().cast(pa.binary()), pa.array([b" spare"])])
+    return pa.concat_arrays([batch["doc_id"]]), words, of_texts
+
+
+def _encode_all(encoder: Encoder, words: pa.Array, continued: bool) -> Ragged:
+    rows = Ragged.from_binary(words)
+    parts = [rows[part] for part in balanced_slices(rows.offsets, _ENCODED_BYTES)] or [rows]
+    encoded = [encoder.encode(part, np.full(len(part), continued)) for part in parts]
+    lengths = np.concatenate([ids.lengths for ids in encoded])
+    return Ragged(np.concatenate([ids.values for ids in encoded]), offsets_of(lengths))
 
 
 def _terminated(docs: Ragged, separator_id: int) -> Ragged:

@@ -17,7 +17,7 @@ from tests.helpers import bag, physical_plan, rows_of, table_rows
 from tests.llm.corpora import documents, odd_rows, ragged, with_clashes
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*" \n\r\t  　\u0085▁é漢😀.'s1", " ", " ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t  　\u0085▁é漢😀.,'s1", " ", " ", "the", "'ll", "<|endoftext|>"]
 
 
 @cache
