@@ -6,8 +6,10 @@ which is a run of windows with one anchor, only has to meet the other segments o
 A `RepeatSearch` says what the units are and finds the repeats among the segments that meet.
 
 No group can grow with the corpus. Copies of a segment are counted, and one stands for them all.
-If an anchor still has too many different segments, as at the edge of a very common passage, it
-is lengthened to the whole window, and counting copies then settles every window exactly.
+If an anchor still has too many different segments, as at the edge of a very common passage, they
+are cut into strips of a few windows, and the anchor is lengthened to the core that a strip's
+windows share. A core that only one strip has settles all its windows at once. The windows of the
+other strips are settled by counting their copies. Both ways are exact.
 
 Anchors, segments and words are told apart by 64-bit fingerprints. Those of segments and words
 are only compared under the same anchor, so the risk of a collision stays that of a small table.
@@ -17,6 +19,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 from typing import ClassVar
 
 import numpy as np
@@ -49,7 +52,7 @@ SPANS = "array<struct<start: long, length: long>>"
 _PLACE = "id long, check int, first int"
 _SEEDS = f"anchor long, segment long, copies long, {_PLACE}, windows int, lead int"
 _SEGMENTS = f"anchor long, units binary, copies long, {_PLACE}, lead int"
-_WINDOWS = f"anchor long, window long, copies long, {_PLACE}"
+_STRIPS = f"anchor long, core long, windows array<long>, copies long, {_PLACE}"
 
 
 @dataclass(frozen=True)
@@ -133,9 +136,26 @@ def _unique_windows(texts: DataFrame, suspects: DataFrame, search: RepeatSearch)
     unmatched = map_batches(groups, f"{_PLACE}, stop long", partial(_unmatched, search))
 
     crowded = located(variants > max(search.max_group, 1))
-    windows = _count_copies(map_batches(crowded, _WINDOWS, partial(_windows, search)), "window")
-    lone = windows.where(F.col("copies") == 1).select(*KEY, "first", F.col("first") + 1)
-    return unmatched.union(lone)
+    strips = map_batches(crowded, _STRIPS, partial(_strips, search)).distinct()
+    return unmatched.union(_unique_in_strips(strips))
+
+
+def _unique_in_strips(strips: DataFrame) -> DataFrame:
+    """The runs of the strips' windows that occur only once."""
+    place, first, once = [*KEY, "first"], F.col("first"), F.col("copies") == 1
+    cores = strips.groupBy("anchor", "core").agg(
+        F.sum("copies").alias("copies"),
+        *(F.first(name).alias(name) for name in place),
+        F.first(first + F.size("windows")).alias("stop"),
+    )
+    whole = cores.where(once).select(*place, "stop")
+
+    # Joined by place and not by core, the strips of a common core stay spread over the tasks.
+    doubtful = _count_copies(strips.drop("core").join(whole, place, "left_anti"), "windows")
+    # An inner explode would add a filter to this use of the strips, and have them made twice.
+    windows = doubtful.select("*", F.posexplode_outer("windows").alias("skipped", "window"))
+    windows = windows.withColumn("first", first + F.col("skipped")).drop("windows", "skipped")
+    return whole.union(_count_copies(windows, "window").where(once).select(*place, first + 1))
 
 
 def _count_copies(rows: DataFrame, fingerprint: str) -> DataFrame:
@@ -191,13 +211,26 @@ def _segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
         yield notes["anchor"], segments.to_binary(), notes["copies"], *place, notes["lead"]
 
 
-def _windows(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
+def _strips(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
+    """Cut each segment where the lead of its windows passes a multiple of the strips' width.
+
+    Equal windows have the same lead, so their strips have the same core. The width makes the
+    strips of a full segment about as many as the windows of a strip.
+    """
+    width = isqrt(search.window - search.anchor + 1)
     for notes, keys, segments in _noted_segments(search, batches):
-        anchor, copies, first, windows = numbers(notes, "anchor", "copies", "first", "windows")
+        anchor, copies, first = numbers(notes, "anchor", "copies", "first")
+        windows, lead = numbers(notes, "windows", "lead")
         owner, skipped = np.repeat(np.arange(len(segments)), windows), ranges(0, windows)
-        window = fingerprints(segments.values, segments.offsets[owner] + skipped, search.window)
+        starts = segments.offsets[owner] + skipped
+        band, before_core = np.divmod(lead[owner] - skipped, width)
+        cuts = group_offsets(owner, band)
+        strips = Ragged(fingerprints(segments.values, starts, search.window), cuts)
+
+        owner, skipped, cores = (each[cuts[:-1]] for each in (owner, skipped, starts + before_core))
+        core = fingerprints(segments.values, cores, search.window - width + 1)
         place = (*keys.take(owner).columns, first[owner] + skipped)
-        yield anchor[owner], window, copies[owner], *place
+        yield anchor[owner], core, strips.to_list(), copies[owner], *place
 
 
 def _unmatched(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
