@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from platewatch.llm.arrays import Ragged, balanced_slices, group_offsets
 from platewatch.operators.skew import crowded_among, fits_broadcast, salted_join
+from platewatch.session import limit_transfers
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -21,10 +22,6 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 # Bytes of text that a task works on at a time. Its working arrays are some tens of times larger.
 BATCH_BYTES = 1 << 20
 
-# Spark hands Python up to 64 MB at a time, and both sides keep several buffers of that size.
-_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TRANSFER_BYTES = 4 << 20
-
 # Rows of one key that a task may get in a join. It is low because a row may hold a whole text.
 CROWD = 200
 
@@ -66,7 +63,7 @@ def annotate(
 
     The batches hold about equally many bytes. No other column leaves the JVM.
     """
-    _limit_transfers(rows.sparkSession)
+    limit_transfers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -86,7 +83,7 @@ def map_batches(
     rows: DataFrame, schema: str, process: Callable[[Batches], Iterable[Columns]]
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
-    _limit_transfers(rows.sparkSession)
+    limit_transfers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -151,12 +148,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _limit_transfers(spark: SparkSession) -> None:
-    """Give the session smaller Arrow batches, unless its owner has chosen a size."""
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
-
-
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
