@@ -51,3 +51,7 @@ def test_a_large_batch_is_parsed_in_short_runs():
 
 def test_a_load_takes_a_few_pages_at_a_time(session, source, tmp_path):
     assert ingest.ingest_pages(session, source, str(tmp_path)).saved == PAGES
+
+
+def test_elements_are_extracted_a_few_pages_at_a_time(session, source):
+    assert extraction.extract_elements(session.read.parquet(source)).count() == PAGES
