@@ -9,7 +9,7 @@ from platewatch import schemas
 from platewatch.functions import markup
 from platewatch.operators import extraction
 from platewatch.plans import ingest
-from tests.helpers import NOON, arrow_table
+from tests.helpers import NOON, arrow_table, rows_of
 
 PAGE = f"<p>QA 1 · 2024-01-01 00:00:00 Jan text</p><!--{'x' * (1 << 18)}-->"
 PAGES = 48
@@ -55,3 +55,8 @@ def test_a_load_takes_a_few_pages_at_a_time(session, source, tmp_path):
 
 def test_elements_are_extracted_a_few_pages_at_a_time(session, source):
     assert extraction.extract_elements(session.read.parquet(source)).count() == PAGES
+
+
+def test_a_ranking_loads_a_few_pages_at_a_time(session, source, tmp_path):
+    ranking = ingest.load_and_rank(session, source, str(tmp_path))
+    assert rows_of(ranking) == [("QA", PAGES, PAGES, 100.0)]
