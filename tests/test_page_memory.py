@@ -60,3 +60,7 @@ def test_elements_are_extracted_a_few_pages_at_a_time(session, source):
 def test_a_ranking_loads_a_few_pages_at_a_time(session, source, tmp_path):
     ranking = ingest.load_and_rank(session, source, str(tmp_path))
     assert rows_of(ranking) == [("QA", PAGES, PAGES, 100.0)]
+
+
+def test_comments_are_extracted_a_few_pages_at_a_time(session, source):
+    assert extraction.extract_comments(session.read.parquet(source)).count() == PAGES
