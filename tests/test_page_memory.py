@@ -9,6 +9,9 @@ from platewatch import schemas
 from platewatch.functions import markup
 from platewatch.operators import extraction
 from platewatch.plans import ingest
+from platewatch.sources.report_store import ReportStore
+from platewatch.streaming.batches import StreamSettings, read_landing_folder
+from platewatch.streaming.loads import start_page_load
 from tests.helpers import NOON, arrow_table, rows_of
 
 PAGE = f"<p>QA 1 · 2024-01-01 00:00:00 Jan text</p><!--{'x' * (1 << 18)}-->"
@@ -64,3 +67,10 @@ def test_a_ranking_loads_a_few_pages_at_a_time(session, source, tmp_path):
 
 def test_comments_are_extracted_a_few_pages_at_a_time(session, source):
     assert extraction.extract_comments(session.read.parquet(source)).count() == PAGES
+
+
+def test_a_stream_loads_a_few_pages_at_a_time(session, source, tmp_path):
+    pages = read_landing_folder(session, source, schemas.FEED_PAGES)
+    store = ReportStore(session, str(tmp_path / "store"))
+    start_page_load(pages, store, StreamSettings(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert store.reports().count() == PAGES
