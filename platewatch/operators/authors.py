@@ -1,11 +1,12 @@
 """Who writes the reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.authors import author_type, is_named
 from platewatch.functions.measures import leader, percentage, ratio
 from platewatch.functions.times import day_of
+from platewatch.operators.skew import split_by_crowding
 
 
 def author_types(reports: DataFrame) -> DataFrame:
@@ -27,10 +28,83 @@ def author_types(reports: DataFrame) -> DataFrame:
 
 
 def author_activity(reports: DataFrame) -> DataFrame:
-    """Per named author: reports, plates, active days, longest daily streak and usual region.
+    """Per named author: reports, plates, active days, longest daily streak and usual region."""
+    named = reports.where(is_named(F.col("author_name")))
+    rows = named.select("author_name", "license_plate", "region_code", "report_date")
+    return split_by_crowding(rows, "author_name", _activity_from_reports, _activity_from_facts)
 
-    One scan gives three facts per report. Once an author's plates are summed up in one row, the
-    calendar and the region codes bound the rows that the author has.
+
+def author_plate_targeting(reports: DataFrame, min_days: int = 3) -> DataFrame:
+    """The plates that owe over half their reports to one named author, on `min_days` or more."""
+    pairs = reports.groupBy("license_plate", "author_name").agg(
+        F.count("*").alias("author_reports"),
+        F.count_distinct(day_of("report_date")).alias("days_reported"),
+    )
+    persistent = is_named(F.col("author_name")) & (F.col("days_reported") >= min_days)
+    # Whoever has a majority also has the maximum, so no join back to the plate's total is needed.
+    keenest = F.max(F.when(persistent, F.struct("author_reports", "author_name", "days_reported")))
+    plates = pairs.groupBy("license_plate").agg(
+        keenest.alias("keenest"), F.sum("author_reports").alias("plate_reports")
+    )
+    return plates.where(F.col("keenest.author_reports") * 2 > F.col("plate_reports")).select(
+        "license_plate",
+        "keenest.author_name",
+        "keenest.author_reports",
+        "keenest.days_reported",
+        "plate_reports",
+        percentage("keenest.author_reports", "plate_reports").alias("percentage"),
+    )
+
+
+def _activity_from_reports(reports: DataFrame) -> DataFrame:
+    """An ordinary author's reports are few and hardly combine, so they are shuffled as they are."""
+    authors = (
+        reports.repartition("author_name")
+        .groupBy("author_name")
+        .agg(
+            F.count("*").alias("report_count"),
+            F.collect_set("license_plate").alias("plates"),
+            F.collect_set(F.unix_date(day_of("report_date"))).alias("days"),
+            F.collect_list("region_code").alias("regions"),
+            F.min("report_date").alias("first_report"),
+            F.max("report_date").alias("last_report"),
+        )
+    )
+    # Along consecutive days, the day minus its number stays the same.
+    streaks = F.transform(F.sort_array("days"), lambda day, number: day - number)
+    return authors.withColumns({"streaks": streaks, "regions": F.sort_array("regions")}).select(
+        "author_name",
+        "report_count",
+        F.size("plates").cast("long").alias("unique_plates"),
+        F.size("days").cast("long").alias("active_days"),
+        _longest_run("streaks", "int")["length"].cast("long").alias("longest_streak_days"),
+        "first_report",
+        "last_report",
+        _longest_run("regions", "string")["value"].alias("main_region"),
+    )
+
+
+def _longest_run(values: str, value_type: str) -> Column:
+    """The `value` and `length` of an array's longest run of equal values, the first in a tie."""
+
+    def step(seen: Column, value: Column) -> Column:
+        run = F.when(value == seen["last"], seen["run"] + 1).otherwise(1)
+        best = F.when(run > seen["length"], value).otherwise(seen["value"])
+        return state(value, run, best, F.greatest(run, seen["length"]))
+
+    def state(*fields: Column) -> Column:
+        names = ("last", "run", "value", "length")
+        return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+
+    nothing, zero = F.lit(None).cast(value_type), F.lit(0)
+    return F.aggregate(values, state(nothing, zero, nothing, zero), step)
+
+
+def _activity_from_facts(reports: DataFrame) -> DataFrame:
+    """A prolific author's reports give three facts each, which combine before they are shuffled.
+
+    Once the author's plates are summed up in one row, the calendar and the region codes bound the
+    rows that the author has.
     """
     day, time = F.col("day"), F.col("report_date")
     sets = [["author_name", fact] for fact in ("day", "region_code", "license_plate")]
@@ -38,8 +112,7 @@ def author_activity(reports: DataFrame) -> DataFrame:
     first = F.min("first_report").alias("first_report")
     last = F.max("last_report").alias("last_report")
     facts = (
-        reports.where(is_named(F.col("author_name")))
-        .withColumns({"day": day_of(time), "first_report": time, "last_report": time})
+        reports.withColumns({"day": day_of(time), "first_report": time, "last_report": time})
         .groupingSets(sets, "author_name", "day", "region_code", "license_plate")
         .agg(F.count("*").alias("reports"), first, last)
         .groupBy("author_name", day, "region_code")
@@ -64,25 +137,3 @@ def author_activity(reports: DataFrame) -> DataFrame:
             leader("region_code", "in_region").alias("main_region"),
         )
     )
-
-
-def author_plate_targeting(reports: DataFrame, min_days: int = 3) -> DataFrame:
-    """The plates that owe over half their reports to one named author, on `min_days` or more."""
-    pairs = reports.groupBy("license_plate", "author_name").agg(
-        F.count("*").alias("author_reports"),
-        F.count_distinct(day_of("report_date")).alias("days_reported"),
-    )
-    persistent = is_named(F.col("author_name")) & (F.col("days_reported") >= min_days)
-    # Whoever has a majority also has the maximum, so no join back to the plate's total is needed.
-    keenest = F.max(F.when(persistent, F.struct("author_reports", "author_name", "days_reported")))
-    plates = pairs.groupBy("license_plate").agg(
-        keenest.alias("keenest"), F.sum("author_reports").alias("plate_reports")
-    )
-    return plates.where(F.col("keenest.author_reports") * 2 > F.col("plate_reports")).select(
-        "license_plate",
-        "keenest.author_name",
-        "keenest.author_reports",
-        "keenest.days_reported",
-        "plate_reports",
-        percentage("keenest.author_reports", "plate_reports").alias("percentage"),
-    )

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 from itertools import accumulate
 
 import pytest
@@ -9,11 +10,21 @@ from pyspark.sql import functions as F
 
 from platewatch import schemas
 from platewatch.operators import crawls, extraction, skew
+from platewatch.operators.authors import author_activity
 from platewatch.plans import ingest
 from platewatch.queries import authors, loads, plates, quality, regions, vehicles
 from platewatch.sources.report_store import ReportStore
 from platewatch.sources.tables import read_table
-from tests.helpers import NOON, bag, frame, pages_frame, physical_plan, rows_of
+from tests.helpers import (
+    NOON,
+    bag,
+    frame,
+    pages_frame,
+    physical_plan,
+    report,
+    reports_frame,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -141,3 +152,23 @@ def test_a_resumed_load_joins_only_late_fetches(spark, tmp_path, no_broadcasts,
 
     assert ingest.load_pages(ingest.unloaded_pages(pages, store), store).processed_pages == 1
     assert bag(store.fetches(), "fetch_id") == bag(pages, "fetch_id")
+
+
+def test_ordinary_authors_reports_are_shuffled_once_and_never_multiplied(spark, sample_dir):
+    plan = physical_plan(authors.author_activity(spark, sample_dir))
+    assert "Expand" not in plan and plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.partition("Exchange")[2]
+
+
+@pytest.mark.parametrize("rows_per_key", [1, 3, 100])
+def test_an_author_has_the_same_profile_whether_crowded_or_not(spark, rows_per_key):
+    session, days = spark.newSession(), [NOON + timedelta(days=n) for n in (0, 2, 3, 3, 4, 9)]
+    session.conf.set(skew.ROWS_PER_KEY_SETTING, str(rows_per_key))
+    rows = [report(*row, author="busy") for row in zip("ABABCa", ["é", "Z", "a"] * 2, days)]
+    rows += [report(None, None, None, author=name) for name in ("blank", "some", "some", "Anonim")]
+    rows += [report(author="some")]
+    assert sorted(rows_of(author_activity(reports_frame(session, rows)))) == [
+        ("blank", 1, 0, 0, 0, None, None, None),
+        ("busy", 6, 4, 5, 3, days[0], days[-1], "Z"),
+        ("some", 3, 1, 1, 1, NOON, NOON, "QA"),
+    ]
